@@ -1,0 +1,201 @@
+"""Independent SQL statements of what several queries return, for DuckDB over the same tables.
+
+Each constant is a complete query over tables registered under their own names (``reviews``,
+``stop_lines``, ``review_lines``, ``count_lines``, ``report_lines``). Tests run them in DuckDB and
+compare the rows with the Spark jobs. They share the building blocks below.
+"""
+
+# Unicode White_Space characters, as an RE2 character class.
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _strip(expr: str) -> str:
+    return rf"regexp_replace({expr}, '\A{_WS}+|{_WS}+\z', '', 'g')"
+
+
+STOP_DEFAULT = f"""stop AS (
+  SELECT DISTINCT {_strip('value')} AS term FROM stop_lines
+  WHERE list_name = 'default' AND {_strip('value')} <> ''
+)"""
+
+STOP_DEFAULT_AND_PRODUCTS = f"""stop AS (
+  SELECT DISTINCT {_strip('value')} AS term FROM stop_lines
+  WHERE list_name IN ('default', 'products') AND {_strip('value')} <> ''
+)"""
+
+_TOKENS = "list_transform(regexp_extract_all(text, '[A-Za-z]+'), lambda t: lower(t))"
+
+CORPUS = """corpus AS (
+  SELECT review_id, coalesce(category, '') AS category, coalesce(review_text, '') AS text
+  FROM reviews
+)"""
+
+
+def _doc_pairs(min_length: int = 1) -> str:
+    length = f" AND length(term) >= {min_length}" if min_length > 1 else ""
+    return f"""doc_terms AS (
+  SELECT category, unnest(list_distinct({_TOKENS})) AS term FROM corpus
+),
+doc_pairs AS (
+  SELECT category, term, count(*) AS a FROM doc_terms
+  WHERE term NOT IN (SELECT term FROM stop){length}
+  GROUP BY category, term
+)"""
+
+
+OCC_PAIRS = f"""occ_terms AS (
+  SELECT category, unnest({_TOKENS}) AS term FROM corpus
+),
+occ_pairs AS (
+  SELECT category, term, count(*) AS a FROM occ_terms
+  WHERE term NOT IN (SELECT term FROM stop)
+  GROUP BY category, term
+)"""
+
+
+def _cells(pairs: str, sizes: str, n: str = "(SELECT count(*) FROM corpus)") -> str:
+    return f"""abc AS (
+  SELECT p.category, p.term, p.a,
+         CAST(sum(p.a) OVER (PARTITION BY p.term) - p.a AS BIGINT) AS b,
+         CAST(s.m - p.a AS BIGINT) AS c,
+         CAST({n} AS BIGINT) AS n
+  FROM {pairs} p JOIN {sizes} s USING (category)
+),
+cells AS (SELECT category, term, a, b, c, n - a - b - c AS d, n FROM abc)"""
+
+
+DOC_SIZES = """doc_sizes AS (SELECT category, count(*) AS m FROM corpus GROUP BY category)"""
+OCC_SIZES = """occ_sizes AS (SELECT category, sum(a) AS m FROM occ_pairs GROUP BY category)"""
+
+SCORES = """parts AS (
+  SELECT *, CAST(CAST(a AS HUGEINT) * d - CAST(b AS HUGEINT) * c AS DOUBLE) AS x,
+         CAST(a + b AS DOUBLE) * (a + c) * (b + d) * (c + d) AS den
+  FROM cells
+),
+scores AS (
+  SELECT category, term, CASE WHEN x = 0 OR den = 0 THEN 0.0 ELSE n * x * x / den END AS chi2
+  FROM parts
+)"""
+
+
+def _ranked(k: int) -> str:
+    return f"""ranked AS (
+  SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY chi2 DESC, term) AS INTEGER) AS rank,
+         term, chi2
+  FROM scores
+  QUALIFY rank <= {k}
+)"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",\n".join(parts) + "\n"
+
+
+_DOC_BASE = (STOP_DEFAULT, CORPUS, _doc_pairs(), DOC_SIZES, _cells("doc_pairs", "doc_sizes"))
+_OCC_BASE = (STOP_DEFAULT, CORPUS, OCC_PAIRS, OCC_SIZES, _cells("occ_pairs", "occ_sizes"))
+
+COUNT_REVIEWS = "SELECT CAST(count(*) AS BIGINT) AS n FROM reviews"
+
+PROJECT_CORPUS = _with(CORPUS) + "SELECT review_id, category, text FROM corpus"
+
+TOKENIZE_REVIEWS = _with(CORPUS) + f"SELECT review_id, category, {_TOKENS} AS tokens FROM corpus"
+
+KEPT_TERMS = _with(STOP_DEFAULT, CORPUS) + f"""
+, toks AS (SELECT review_id, category, {_TOKENS} AS tokens FROM corpus),
+pos_terms AS (
+  SELECT review_id, category, CAST(generate_subscripts(tokens, 1) - 1 AS INTEGER) AS pos,
+         unnest(tokens) AS term
+  FROM toks
+)
+SELECT review_id, category, pos, term FROM pos_terms WHERE term NOT IN (SELECT term FROM stop)"""
+
+LOAD_STOP_LIST = f"""SELECT DISTINCT list_name, {_strip('value')} AS term FROM stop_lines
+WHERE {_strip('value')} <> ''"""
+
+TERM_COUNTS = _with(STOP_DEFAULT, CORPUS, OCC_PAIRS) + "SELECT category, term, CAST(a AS BIGINT) AS a FROM occ_pairs"
+
+DOCUMENT_FREQUENCY = _with(STOP_DEFAULT, CORPUS, _doc_pairs()) + (
+    "SELECT category, term, CAST(a AS BIGINT) AS a FROM doc_pairs"
+)
+
+CATEGORY_TOTALS = _with(STOP_DEFAULT, CORPUS, OCC_PAIRS, DOC_SIZES, OCC_SIZES) + """
+SELECT d.category, CAST(d.m AS BIGINT) AS docs, CAST(coalesce(o.m, 0) AS BIGINT) AS tokens
+FROM doc_sizes d LEFT JOIN occ_sizes o USING (category)"""
+
+CATEGORY_PROFILE = _with(STOP_DEFAULT, CORPUS, _doc_pairs()) + """
+SELECT category, term, CAST(a AS BIGINT) AS a,
+       CAST(sum(a) OVER (PARTITION BY term) - a AS BIGINT) AS b
+FROM doc_pairs"""
+
+CONTINGENCY_TABLE = _with(*_DOC_BASE) + "SELECT category, term, a, b, c, d, n FROM cells"
+
+CONTINGENCY_TABLE_OCCURRENCE = _with(*_OCC_BASE) + "SELECT category, term, a, b, c, d, n FROM cells"
+
+CONTINGENCY_TABLE_SUPPLIED_N = _with(
+    STOP_DEFAULT, CORPUS, _doc_pairs(), DOC_SIZES, _cells("doc_pairs", "doc_sizes", n="1000000")
+) + "SELECT category, term, a, b, c, d, n FROM cells"
+
+CHI_SQUARE_SCORES = _with(*_DOC_BASE, SCORES) + "SELECT category, term, chi2 FROM scores"
+
+CHI_SQUARE_SCORES_OCCURRENCE = _with(*_OCC_BASE, SCORES) + "SELECT category, term, chi2 FROM scores"
+
+TOP_TERMS = _with(*_DOC_BASE, SCORES, _ranked(75)) + "SELECT category, rank, term, chi2 FROM ranked"
+
+TOP_TERMS_OCCURRENCE = _with(*_OCC_BASE, SCORES, _ranked(75)) + (
+    "SELECT category, rank, term, chi2 FROM ranked"
+)
+
+TOP_TERMS_MIN_LENGTH = _with(
+    STOP_DEFAULT, CORPUS, _doc_pairs(2), DOC_SIZES, _cells("doc_pairs", "doc_sizes"), SCORES, _ranked(75)
+) + "SELECT category, rank, term, chi2 FROM ranked"
+
+TOP_TERMS_CUSTOM_STOP_LIST = _with(
+    STOP_DEFAULT_AND_PRODUCTS, CORPUS, _doc_pairs(), DOC_SIZES, _cells("doc_pairs", "doc_sizes"),
+    SCORES, _ranked(75),
+) + "SELECT category, rank, term, chi2 FROM ranked"
+
+TERM_POSTINGS = _with(STOP_DEFAULT, CORPUS, _doc_pairs()) + """
+SELECT term,
+       list(struct_pack(category := category, a := CAST(a AS BIGINT)) ORDER BY category) AS postings,
+       CAST(sum(a) AS BIGINT) AS df
+FROM doc_pairs GROUP BY term"""
+
+GLOBAL_TERM_TOTALS = _with(STOP_DEFAULT, CORPUS, _doc_pairs(), OCC_PAIRS) + """
+SELECT d.term, CAST(d.docs AS BIGINT) AS docs, CAST(o.occ AS BIGINT) AS occurrences,
+       CAST(d.cats AS BIGINT) AS categories
+FROM (SELECT term, sum(a) AS docs, count(*) AS cats FROM doc_pairs GROUP BY term) d
+JOIN (SELECT term, sum(a) AS occ FROM occ_pairs GROUP BY term) o USING (term)"""
+
+SELECTED_VOCABULARY = _with(*_DOC_BASE, SCORES, _ranked(75)) + (
+    "SELECT term, CAST(count(DISTINCT category) AS BIGINT) AS categories FROM ranked GROUP BY term"
+)
+
+DICTIONARY_LINE = _with(*_DOC_BASE, SCORES, _ranked(75)) + """
+SELECT string_agg(term, ', ' ORDER BY term) AS line
+FROM (SELECT DISTINCT term FROM ranked) HAVING count(*) > 0"""
+
+_TWO_DECIMALS = "printf('%.2f', floor(chi2 * 100 + 0.5) / 100 + 0.0)"
+
+FORMAT_REPORT = _with(*_DOC_BASE, SCORES, _ranked(75)) + f"""
+SELECT category,
+       '<' || category || '>' || string_agg(' ' || term || ':' || {_TWO_DECIMALS}, '' ORDER BY rank) AS line
+FROM ranked GROUP BY category"""
+
+TERM_REPORT_JOB = _with(*_DOC_BASE, SCORES, _ranked(75)) + f"""
+SELECT 0 AS section, category,
+       '<' || category || '>' || string_agg(' ' || term || ':' || {_TWO_DECIMALS}, '' ORDER BY rank) AS line
+FROM ranked GROUP BY category
+UNION ALL
+SELECT 1 AS section, NULL AS category, string_agg(term, ', ' ORDER BY term) AS line
+FROM (SELECT DISTINCT term FROM ranked) HAVING count(*) > 0"""
+
+SELECTED_TERM_OVERLAP = _with(*_DOC_BASE, SCORES, _ranked(75)) + """
+, sel AS (SELECT DISTINCT category AS cat, term FROM ranked),
+sizes AS (SELECT cat, count(*) AS size FROM sel GROUP BY cat),
+shared AS (
+  SELECT x.cat AS cat_a, y.cat AS cat_b, count(*) AS shared
+  FROM sel x JOIN sel y ON x.term = y.term AND x.cat < y.cat GROUP BY 1, 2
+)
+SELECT cat_a, cat_b, CAST(shared AS BIGINT) AS shared,
+       shared / (sa.size + sb.size - shared) AS jaccard
+FROM shared JOIN sizes sa ON sa.cat = cat_a JOIN sizes sb ON sb.cat = cat_b"""
