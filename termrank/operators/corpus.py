@@ -14,18 +14,20 @@ def project_corpus(
     label_col: str = "category",
     text_col: str = "review_text",
     id_col: str | None = "review_id",
+    extra_cols: tuple[str, ...] = (),
 ) -> DataFrame:
     """Keep the id, the label and the text that scoring uses; missing values become ``''``.
 
     No trimming or case change: labels compare byte for byte and ``''`` is a real label.
-    Repeated rows stay, each a record of its own. Output: ``review_id, category, text``.
+    Repeated rows stay, each a record of its own. Output: ``review_id, category, text``,
+    followed by ``extra_cols`` passed through unchanged.
     """
     cols = []
     if id_col is not None:
         cols.append(F.col(id_col).alias("review_id"))
     cols.append(F.coalesce(F.col(label_col).cast("string"), F.lit("")).alias("category"))
     cols.append(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    return reviews.select(*cols)
+    return reviews.select(*cols, *extra_cols)
 
 
 def tokenize_reviews(corpus: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def document_terms(corpus: DataFrame, stop: DataFrame, min_length: int = 1) -> D
     Duplicates inside a record are removed before the explode, so document counting never
     needs a record id and repeated records each count.
     """
-    keep = [c for c in corpus.columns if c not in ("text", "review_id")]
+    keep = [c for c in corpus.columns if c != "text"]
     exploded = corpus.select(*keep, F.explode(F.array_distinct(tokenize("text"))).alias("term"))
     kept = drop_stop_words(exploded, stop)
     if min_length > 1:
@@ -66,7 +68,7 @@ def document_terms(corpus: DataFrame, stop: DataFrame, min_length: int = 1) -> D
 
 def occurrence_terms(corpus: DataFrame, stop: DataFrame, min_length: int = 1) -> DataFrame:
     """One row per kept token occurrence without positions: ``category, term`` plus extras."""
-    keep = [c for c in corpus.columns if c not in ("text", "review_id")]
+    keep = [c for c in corpus.columns if c != "text"]
     exploded = corpus.select(*keep, F.explode(tokenize("text")).alias("term"))
     kept = drop_stop_words(exploded, stop)
     if min_length > 1:

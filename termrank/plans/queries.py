@@ -407,3 +407,76 @@ def term_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
         "review_time",
     )
     return profile.term_first_seen(corpus, _stop(spark, data_dir))
+
+
+# Sketches --------------------------------------------------------------------------------------
+
+
+def approx_distinct_terms_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated vocabulary size of each label (HyperLogLog++, 1% relative standard error)."""
+    from termrank.operators.sketches import approx_distinct_terms
+
+    return approx_distinct_terms(_corpus(spark, data_dir), _stop(spark, data_dir))
+
+
+def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of record length in tokens, per label."""
+    from termrank.operators.sketches import approx_length_quantiles
+
+    return approx_length_quantiles(_corpus(spark, data_dir))
+
+
+def approx_term_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count-min estimates of per-label record counts of every observed term."""
+    from termrank.operators.sketches import approx_term_document_counts as estimate
+
+    return estimate(_corpus(spark, data_dir), _stop(spark, data_dir))
+
+
+# Classifiers -----------------------------------------------------------------------------------
+
+
+def naive_bayes_term_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multinomial naive Bayes over the selected vocabulary: log-probabilities and priors."""
+    from termrank.operators.classify import naive_bayes_model
+
+    corpus = _corpus(spark, data_dir)
+    stop = _stop(spark, data_dir)
+    return naive_bayes_model(corpus, stop, _top(spark, data_dir, corpus=corpus, stop=stop))
+
+
+def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted label of every distinct review under the naive Bayes model."""
+    from termrank.operators.classify import naive_bayes_predict
+
+    model = naive_bayes_term_model(spark, data_dir)
+    deduped = corpus_ops.project_corpus(profile.dedupe_reviews(read_table(spark, data_dir, "reviews")))
+    return naive_bayes_predict(model, deduped, _stop(spark, data_dir))
+
+
+def naive_bayes_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-label recall and precision of the naive Bayes predictions on the training reviews."""
+    from termrank.operators.classify import classification_quality
+
+    return classification_quality(naive_bayes_predictions(spark, data_dir))
+
+
+def logistic_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out quality of a regularised multinomial logistic model on selected-term counts."""
+    from termrank.operators.classify import logistic_category_classifier as train_and_score
+
+    corpus = _corpus(spark, data_dir)
+    stop = _stop(spark, data_dir)
+    deduped = corpus_ops.project_corpus(profile.dedupe_reviews(read_table(spark, data_dir, "reviews")))
+    return train_and_score(deduped, stop, _top(spark, data_dir, corpus=corpus, stop=stop))
+
+
+def incremental_term_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every daily arrival batch not yet applied to the stored term document counts."""
+    import hashlib
+
+    from termrank.plans.incremental import apply_daily_batches
+
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    root = work_path(spark, "incremental_term_counts", key)
+    return apply_daily_batches(spark, _reviews(spark, data_dir), _stop(spark, data_dir), root)
