@@ -1,0 +1,73 @@
+"""Each query against an independent SQL statement of its result, run in DuckDB on the same tables."""
+
+import os
+
+import duckdb
+import pytest
+
+from termrank.plans import queries, reference_sql
+
+from .conftest import rows
+
+TABLES = ["reviews", "review_lines", "stop_lines", "count_lines", "report_lines"]
+
+CHECKED = [
+    ("count_reviews", reference_sql.COUNT_REVIEWS),
+    ("project_corpus", reference_sql.PROJECT_CORPUS),
+    ("tokenize_reviews", reference_sql.TOKENIZE_REVIEWS),
+    ("kept_terms", reference_sql.KEPT_TERMS),
+    ("load_stop_list", reference_sql.LOAD_STOP_LIST),
+    ("term_counts", reference_sql.TERM_COUNTS),
+    ("document_frequency", reference_sql.DOCUMENT_FREQUENCY),
+    ("category_totals", reference_sql.CATEGORY_TOTALS),
+    ("category_profile", reference_sql.CATEGORY_PROFILE),
+    ("contingency_table", reference_sql.CONTINGENCY_TABLE),
+    ("contingency_table_occurrence", reference_sql.CONTINGENCY_TABLE_OCCURRENCE),
+    ("contingency_table_supplied_n", reference_sql.CONTINGENCY_TABLE_SUPPLIED_N),
+    ("chi_square_scores", reference_sql.CHI_SQUARE_SCORES),
+    ("chi_square_scores_occurrence", reference_sql.CHI_SQUARE_SCORES_OCCURRENCE),
+    ("top_terms", reference_sql.TOP_TERMS),
+    ("top_terms_occurrence", reference_sql.TOP_TERMS_OCCURRENCE),
+    ("top_terms_min_length", reference_sql.TOP_TERMS_MIN_LENGTH),
+    ("top_terms_custom_stop_list", reference_sql.TOP_TERMS_CUSTOM_STOP_LIST),
+    ("global_term_totals", reference_sql.GLOBAL_TERM_TOTALS),
+    ("selected_vocabulary", reference_sql.SELECTED_VOCABULARY),
+    ("dictionary_line", reference_sql.DICTIONARY_LINE),
+    ("format_report", reference_sql.FORMAT_REPORT),
+    ("term_report_job", reference_sql.TERM_REPORT_JOB),
+    ("selected_term_overlap", reference_sql.SELECTED_TERM_OVERLAP),
+]
+
+
+def _duck(data_dir):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    return con
+
+
+def _norm_duck(values, ndigits=9):
+    def norm(v):
+        if isinstance(v, float):
+            return round(v, ndigits)
+        if isinstance(v, dict):
+            return tuple(norm(x) for x in v.values())
+        if isinstance(v, (list, tuple)):
+            return tuple(norm(x) for x in v)
+        return v
+
+    return sorted((norm(tuple(r)) for r in values), key=repr)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    data_dir = os.path.join(data_root, request.param)
+    return data_dir, _duck(data_dir)
+
+
+@pytest.mark.parametrize("name,sql", CHECKED, ids=[n for n, _ in CHECKED])
+def test_query_matches_sql(spark, tables, name, sql):
+    data_dir, con = tables
+    got = rows(getattr(queries, name)(spark, data_dir), ndigits=6)
+    expected = _norm_duck(con.execute(sql).fetchall(), ndigits=6)
+    assert got == expected
