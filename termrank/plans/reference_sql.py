@@ -199,3 +199,246 @@ shared AS (
 SELECT cat_a, cat_b, CAST(shared AS BIGINT) AS shared,
        shared / (sa.size + sb.size - shared) AS jaccard
 FROM shared JOIN sizes sa ON sa.cat = cat_a JOIN sizes sb ON sb.cat = cat_b"""
+
+_BLANK = f"{_strip('value')} = ''"
+
+QUARANTINE_REVIEW_LINES = f"""
+SELECT line_id, file_name, line_no, status,
+       CASE WHEN status = 'ok' THEN coalesce(
+         CASE WHEN json_type(value, '$.category') = 'VARCHAR' THEN json_extract_string(value, '$.category')
+              WHEN json_type(value, '$.category') = 'NULL' THEN NULL
+              ELSE CAST(json_extract(value, '$.category') AS VARCHAR) END, '') END AS category,
+       CASE WHEN status = 'ok' THEN coalesce(
+         CASE WHEN json_type(value, '$.reviewText') = 'VARCHAR' THEN json_extract_string(value, '$.reviewText')
+              WHEN json_type(value, '$.reviewText') = 'NULL' THEN NULL
+              ELSE CAST(json_extract(value, '$.reviewText') AS VARCHAR) END, '') END AS text
+FROM (
+  SELECT *, CASE WHEN {_BLANK} THEN 'blank'
+                 WHEN try(json_type(value)) = 'OBJECT' THEN 'ok'
+                 ELSE 'malformed' END AS status
+  FROM review_lines
+)"""
+
+CORPUS_SIZE_JOB = f"SELECT CAST(count(*) AS BIGINT) AS n FROM review_lines WHERE NOT ({_BLANK})"
+
+SCAN_REVIEW_LINES = "SELECT file_name, line_no, value FROM review_lines"
+
+LOAD_CORPUS_SIZE = f"""
+WITH parts AS (
+  SELECT file_name,
+         CASE WHEN strpos(value, chr(9)) > 0
+              THEN {_strip("substr(value, 1, strpos(value, chr(9)) - 1)")} END AS key,
+         {_strip("substr(value, strpos(value, chr(9)) + 1)")} AS num
+  FROM count_lines
+),
+per_file AS (
+  SELECT file_name,
+         count(*) FILTER (WHERE key = 'null') AS size_lines,
+         max(CASE WHEN key = 'null' AND regexp_matches(num, '^[+-]?[0-9]+$') THEN try_cast(num AS BIGINT) END) AS number
+  FROM parts GROUP BY file_name
+)
+SELECT file_name, CASE WHEN size_lines = 1 AND number IS NOT NULL THEN number END AS n,
+       size_lines = 1 AND number IS NOT NULL AS valid
+FROM per_file"""
+
+DROP_BLANK_REPORT_LINES = f"""
+SELECT run_id, line_no, {_strip('value')} AS line FROM report_lines WHERE NOT ({_BLANK})"""
+
+_PAIR = r"^[^:]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+_REPORT_LINES = f"""cleaned AS (
+  SELECT run_id, line_no, {_strip('value')} AS line FROM report_lines WHERE NOT ({_BLANK})
+),
+split_lines AS (
+  SELECT run_id, line_no, line,
+         CASE WHEN strpos(line, ' ') > 0 THEN substr(line, 1, strpos(line, ' ') - 1) END AS label,
+         CASE WHEN strpos(line, ' ') > 0 THEN string_split(substr(line, strpos(line, ' ') + 1), ' ') END AS pairs
+  FROM cleaned
+),
+classified AS (
+  SELECT *, coalesce(label LIKE '<%>' AND length(label) >= 2
+                     AND list_bool_and(list_transform(pairs, lambda p: regexp_matches(p, '{_PAIR}'))), false) AS valid,
+         substr(label, 2, length(label) - 2) AS category
+  FROM split_lines
+)"""
+
+PARSE_REPORT = _with(_REPORT_LINES) + """
+, latest AS (
+  SELECT * FROM classified WHERE valid
+  QUALIFY row_number() OVER (PARTITION BY run_id, category ORDER BY line_no DESC) = 1
+),
+exploded AS (
+  SELECT run_id, category, unnest(generate_series(1, len(pairs))) AS pos, unnest(pairs) AS pair FROM latest
+),
+terms AS (
+  SELECT run_id, category, pos, split_part(pair, ':', 1) AS term, CAST(split_part(pair, ':', 2) AS DOUBLE) AS score
+  FROM exploded
+)
+SELECT run_id, category, CAST(max(pos) AS INTEGER) AS rank, term, arg_max(score, pos) AS chi2
+FROM terms GROUP BY run_id, category, term"""
+
+SAVED_REPORT_TERM_RUNS = f"""
+WITH parsed AS ({PARSE_REPORT})
+SELECT term, CAST(count(DISTINCT run_id) AS BIGINT) AS runs, CAST(count(*) AS BIGINT) AS selections,
+       max(chi2) AS best
+FROM parsed GROUP BY term"""
+
+APPEND_DICTIONARY_JOB = _with(_REPORT_LINES) + """
+, runs AS (SELECT run_id, bool_and(valid) AS ok FROM classified GROUP BY run_id),
+terms AS (
+  SELECT DISTINCT c.run_id, split_part(unnest(c.pairs), ':', 1) AS term
+  FROM classified c JOIN runs r USING (run_id) WHERE r.ok
+)
+SELECT c.run_id, 0 AS section, c.line_no AS pos, c.line
+FROM classified c JOIN runs r USING (run_id) WHERE r.ok
+UNION ALL
+SELECT run_id, 1, NULL, string_agg(term, ', ' ORDER BY term) FROM terms GROUP BY run_id
+UNION ALL
+SELECT run_id, 2, NULL, NULL FROM runs WHERE NOT ok"""
+
+DEDUPE_REVIEWS = """
+SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY arrival_time) = 1"""
+
+LABEL_VARIANTS = f"""
+WITH per_label AS (
+  SELECT category, count(*) AS rows, lower({_strip('category')}) AS normal
+  FROM reviews WHERE category IS NOT NULL GROUP BY category
+)
+SELECT normal, list(category ORDER BY category) AS variants, CAST(sum(rows) AS BIGINT) AS rows
+FROM per_label GROUP BY normal HAVING count(*) >= 2"""
+
+REPEATED_TEXTS = """
+SELECT review_text AS text, CAST(count(DISTINCT review_id) AS BIGINT) AS reviews,
+       CAST(count(DISTINCT category) AS BIGINT) AS categories
+FROM reviews WHERE review_text IS NOT NULL
+GROUP BY review_text HAVING count(DISTINCT review_id) >= 2"""
+
+LATE_ARRIVALS_BY_CATEGORY = """
+SELECT CAST(date_trunc('month', review_time AT TIME ZONE 'UTC') AS DATE) AS month,
+       coalesce(category, '') AS category,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE epoch_us(arrival_time) - epoch_us(review_time) > 86400000000) AS BIGINT) AS late,
+       max(epoch_us(arrival_time) - epoch_us(review_time)) / 86400000000.0 AS max_delay_days
+FROM reviews GROUP BY ALL"""
+
+WINDOWED_CATEGORY_VOLUME = """
+WITH w AS (
+  SELECT date_trunc('day', review_time AT TIME ZONE 'UTC') AS window_start, coalesce(category, '') AS category,
+         epoch_us(arrival_time) > epoch_us(date_trunc('day', review_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC') + 3 * 86400000000 AS is_late
+  FROM reviews
+)
+SELECT window_start, category, CAST(count(*) FILTER (WHERE NOT is_late) AS BIGINT) AS reviews,
+       CAST(count(*) FILTER (WHERE is_late) AS BIGINT) AS late
+FROM w GROUP BY ALL"""
+
+STOPWORD_HITS = _with(STOP_DEFAULT, CORPUS) + f"""
+, occ AS (SELECT unnest({_TOKENS}) AS term FROM corpus),
+doc AS (SELECT unnest(list_distinct({_TOKENS})) AS term FROM corpus)
+SELECT s.term,
+       CAST((SELECT count(*) FROM occ WHERE occ.term = s.term) AS BIGINT) AS occurrences,
+       CAST((SELECT count(*) FROM doc WHERE doc.term = s.term) AS BIGINT) AS docs
+FROM stop s"""
+
+CORPUS_STATS_BY_CATEGORY = _with(STOP_DEFAULT, CORPUS) + f"""
+, toks AS (SELECT row_number() OVER () AS rid, review_id, category, {_TOKENS} AS tokens FROM corpus),
+kept AS (SELECT rid, category, unnest(tokens) AS term FROM toks),
+kept2 AS (SELECT * FROM kept WHERE term NOT IN (SELECT term FROM stop)),
+per_label AS (
+  SELECT category, count(*) AS docs, count(DISTINCT review_id) AS distinct_reviews, sum(len(tokens)) AS raw_tokens
+  FROM toks GROUP BY category
+),
+kept_stats AS (
+  SELECT category, count(*) AS kept_tokens, count(DISTINCT term) AS distinct_terms, count(DISTINCT rid) AS non_empty
+  FROM kept2 GROUP BY category
+)
+SELECT p.category, CAST(p.docs AS BIGINT) AS docs, CAST(p.distinct_reviews AS BIGINT) AS distinct_reviews,
+       CAST(p.docs - coalesce(k.non_empty, 0) AS BIGINT) AS empty_docs, CAST(p.raw_tokens AS BIGINT) AS raw_tokens,
+       CAST(coalesce(k.kept_tokens, 0) AS BIGINT) AS kept_tokens, CAST(coalesce(k.distinct_terms, 0) AS BIGINT) AS distinct_terms
+FROM per_label p LEFT JOIN kept_stats k USING (category)"""
+
+TERM_FIRST_SEEN = _with(STOP_DEFAULT) + f"""
+, corpus AS (SELECT coalesce(category, '') AS category, coalesce(review_text, '') AS text, review_time FROM reviews),
+doc_terms AS (SELECT category, review_time, unnest(list_distinct({_TOKENS})) AS term FROM corpus)
+SELECT category, term, min(review_time) AS first_seen, CAST(count(*) AS BIGINT) AS docs
+FROM doc_terms WHERE term NOT IN (SELECT term FROM stop) GROUP BY category, term"""
+
+INCREMENTAL_TERM_COUNTS_UPSERT = _with(STOP_DEFAULT) + f"""
+, corpus AS (SELECT coalesce(category, '') AS category, coalesce(review_text, '') AS text,
+                    CAST(arrival_time AT TIME ZONE 'UTC' AS DATE) AS batch_date FROM reviews),
+doc_terms AS (SELECT category, batch_date, unnest(list_distinct({_TOKENS})) AS term FROM corpus)
+SELECT category, term, CAST(count(*) AS BIGINT) AS a, max(batch_date) AS last_date
+FROM doc_terms WHERE term NOT IN (SELECT term FROM stop) GROUP BY category, term"""
+
+SCORE_SUMMARY_BY_CATEGORY = f"""
+WITH d AS ({CHI_SQUARE_SCORES}), o AS ({CHI_SQUARE_SCORES_OCCURRENCE}),
+ds AS (SELECT category, count(*) AS pairs, max(chi2) AS doc_max, count(*) FILTER (WHERE chi2 = 0) AS doc_zero FROM d GROUP BY category),
+os AS (SELECT category, min(chi2) AS occ_min, max(chi2) AS occ_max, count(*) FILTER (WHERE chi2 < 0) AS occ_negative FROM o GROUP BY category)
+SELECT category, CAST(pairs AS BIGINT) AS pairs, doc_max, CAST(doc_zero AS BIGINT) AS doc_zero, occ_min, occ_max,
+       CAST(coalesce(occ_negative, 0) AS BIGINT) AS occ_negative
+FROM ds LEFT JOIN os USING (category)"""
+
+
+def _labelled_top(corpus: str, k: int, label: str) -> str:
+    return _with(
+        STOP_DEFAULT, corpus, _doc_pairs(), DOC_SIZES, _cells("doc_pairs", "doc_sizes"), SCORES, _ranked(k)
+    ) + f"SELECT category AS {label}, rank, term, chi2 FROM ranked"
+
+
+TOP_TERMS_BY_PRODUCT = _labelled_top(
+    "corpus AS (SELECT asin AS category, coalesce(review_text, '') AS text FROM reviews)", 10, "asin"
+)
+
+TOP_TERMS_BY_RATING = _labelled_top(
+    """corpus AS (
+  SELECT CASE WHEN overall IS NULL THEN '' ELSE CAST(CAST(trunc(overall) AS BIGINT) AS VARCHAR) END AS category,
+         coalesce(review_text, '') AS text
+  FROM reviews
+)""",
+    75,
+    "rating",
+)
+
+TOP_TERMS_SUMMARY_TEXT = _labelled_top(
+    "corpus AS (SELECT coalesce(category, '') AS category, coalesce(summary, '') AS text FROM reviews)",
+    75,
+    "category",
+)
+
+TOP_TERMS_DEDUPLICATED = _labelled_top(
+    f"""corpus AS (
+  SELECT coalesce(category, '') AS category, coalesce(review_text, '') AS text
+  FROM ({DEDUPE_REVIEWS})
+)""",
+    75,
+    "category",
+)
+
+TOP_TERMS_MONTHLY = _with(STOP_DEFAULT) + f"""
+, corpus AS (
+  SELECT CAST(date_trunc('month', review_time AT TIME ZONE 'UTC') AS DATE) AS month,
+         coalesce(category, '') AS category, coalesce(review_text, '') AS text
+  FROM reviews
+),
+doc_terms AS (SELECT month, category, unnest(list_distinct({_TOKENS})) AS term FROM corpus),
+pairs AS (
+  SELECT month, category, term, count(*) AS a FROM doc_terms
+  WHERE term NOT IN (SELECT term FROM stop) GROUP BY ALL
+),
+sizes AS (SELECT month, category, count(*) AS m FROM corpus GROUP BY ALL),
+ns AS (SELECT month, count(*) AS n FROM corpus GROUP BY ALL),
+abc AS (
+  SELECT p.month, p.category, p.term, p.a,
+         CAST(sum(p.a) OVER (PARTITION BY p.month, p.term) - p.a AS BIGINT) AS b,
+         CAST(s.m - p.a AS BIGINT) AS c, CAST(ns.n AS BIGINT) AS n
+  FROM pairs p JOIN sizes s USING (month, category) JOIN ns USING (month)
+),
+cells AS (SELECT month, category, term, a, b, c, n - a - b - c AS d, n FROM abc),
+parts AS (
+  SELECT *, CAST(CAST(a AS HUGEINT) * d - CAST(b AS HUGEINT) * c AS DOUBLE) AS x,
+         CAST(a + b AS DOUBLE) * (a + c) * (b + d) * (c + d) AS den
+  FROM cells
+),
+scores AS (SELECT month, category, term, CASE WHEN x = 0 OR den = 0 THEN 0.0 ELSE n * x * x / den END AS chi2 FROM parts)
+SELECT month, category, CAST(row_number() OVER (PARTITION BY month, category ORDER BY chi2 DESC, term) AS INTEGER) AS rank,
+       term, chi2
+FROM scores QUALIFY rank <= 20"""

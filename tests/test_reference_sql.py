@@ -1,5 +1,6 @@
 """Each query against an independent SQL statement of its result, run in DuckDB on the same tables."""
 
+import datetime
 import os
 
 import duckdb
@@ -36,6 +37,29 @@ CHECKED = [
     ("format_report", reference_sql.FORMAT_REPORT),
     ("term_report_job", reference_sql.TERM_REPORT_JOB),
     ("selected_term_overlap", reference_sql.SELECTED_TERM_OVERLAP),
+    ("quarantine_review_lines", reference_sql.QUARANTINE_REVIEW_LINES),
+    ("corpus_size_job", reference_sql.CORPUS_SIZE_JOB),
+    ("scan_review_lines", reference_sql.SCAN_REVIEW_LINES),
+    ("load_corpus_size", reference_sql.LOAD_CORPUS_SIZE),
+    ("drop_blank_report_lines", reference_sql.DROP_BLANK_REPORT_LINES),
+    ("parse_report", reference_sql.PARSE_REPORT),
+    ("saved_report_term_runs", reference_sql.SAVED_REPORT_TERM_RUNS),
+    ("append_dictionary_job", reference_sql.APPEND_DICTIONARY_JOB),
+    ("dedupe_reviews", reference_sql.DEDUPE_REVIEWS),
+    ("label_variants", reference_sql.LABEL_VARIANTS),
+    ("repeated_texts", reference_sql.REPEATED_TEXTS),
+    ("late_arrivals_by_category", reference_sql.LATE_ARRIVALS_BY_CATEGORY),
+    ("windowed_category_volume", reference_sql.WINDOWED_CATEGORY_VOLUME),
+    ("stopword_hits", reference_sql.STOPWORD_HITS),
+    ("corpus_stats_by_category", reference_sql.CORPUS_STATS_BY_CATEGORY),
+    ("term_first_seen", reference_sql.TERM_FIRST_SEEN),
+    ("incremental_term_counts_upsert", reference_sql.INCREMENTAL_TERM_COUNTS_UPSERT),
+    ("score_summary_by_category", reference_sql.SCORE_SUMMARY_BY_CATEGORY),
+    ("top_terms_by_product", reference_sql.TOP_TERMS_BY_PRODUCT),
+    ("top_terms_by_rating", reference_sql.TOP_TERMS_BY_RATING),
+    ("top_terms_summary_text", reference_sql.TOP_TERMS_SUMMARY_TEXT),
+    ("top_terms_deduplicated", reference_sql.TOP_TERMS_DEDUPLICATED),
+    ("top_terms_monthly", reference_sql.TOP_TERMS_MONTHLY),
 ]
 
 
@@ -48,6 +72,8 @@ def _duck(data_dir):
 
 def _norm_duck(values, ndigits=9):
     def norm(v):
+        if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+            return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         if isinstance(v, float):
             return round(v, ndigits)
         if isinstance(v, dict):
