@@ -51,3 +51,19 @@ def streaming_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = jobs.table_stream(spark, _table(data_dir, "review_lines"))
     jobs.start_quarantine(stream, checkpoint, out).awaitTermination()
     return jobs.read_quarantine_lines(spark, out)
+
+
+def windowed_category_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily review counts per category over the review stream, late records counted apart."""
+    checkpoint, out = _paths(spark, "windowed_volume")
+    stream = jobs.table_stream(spark, _table(data_dir, "reviews"))
+    jobs.start_windowed_volume(stream, checkpoint, out).awaitTermination()
+    return jobs.read_windowed_volume(spark, out)
+
+
+def streaming_term_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First review time and record count of each kept term per category, over the stream."""
+    checkpoint, out = _paths(spark, "term_first_seen")
+    stream = jobs.table_stream(spark, _table(data_dir, "reviews"))
+    jobs.start_term_first_seen(stream, _stop(spark, data_dir), checkpoint, out).awaitTermination()
+    return jobs.read_term_first_seen(spark, out)

@@ -173,3 +173,82 @@ def read_quarantine_lines(spark: SparkSession, out: str) -> DataFrame:
         "line_id bigint, file_name string, line_no bigint, status string, category string, text string",
     )
     return log.drop("batch_id")
+
+
+# Daily volume with a lateness allowance ----------------------------------------------------------
+
+
+def start_windowed_volume(
+    reviews: DataFrame, checkpoint: str, out: str, lateness_days: int = 2, trigger=None
+) -> StreamingQuery:
+    """Daily record counts per category by review time, with a lateness allowance on arrival.
+
+    A record counts in the UTC day of its ``review_time`` when it arrives no later than the
+    day's end plus ``lateness_days``; a later record is counted in ``late`` instead. Whether a
+    record is late depends only on its own two times, so the result does not depend on how
+    the stream is batched. After each batch the changed windows are logged under
+    ``<out>/windows`` and ``<out>/final`` is replaced by the windows whose allowance has
+    passed on the stream's clock (the newest arrival time seen): those rows are final, since
+    any record still to come for them is late by definition. The running state holds one
+    row per day and category.
+    """
+    root = out.rstrip("/")
+    start = F.date_trunc("day", "review_time")
+    rows = reviews.select(
+        start.alias("window_start"),
+        F.coalesce("category", F.lit("")).alias("category"),
+        (F.col("arrival_time") > start + F.expr(f"INTERVAL {1 + lateness_days} DAYS")).alias("_late"),
+        "arrival_time",
+    )
+    volume = rows.groupBy("window_start", "category").agg(
+        F.count(F.when(~F.col("_late"), 1)).alias("reviews"),
+        F.count(F.when(F.col("_late"), 1)).alias("late"),
+        F.max("arrival_time").alias("last_arrival"),
+    )
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, f"{root}/windows", batch_id)
+        spark = df.sparkSession
+        current = latest_rows(spark.read.parquet(f"{root}/windows"), ["window_start", "category"])
+        clock = current.select(F.max("last_arrival")).scalar()
+        deadline = F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_days} DAYS")
+        current.where(deadline < clock).drop("last_arrival").write.mode("overwrite").parquet(
+            f"{root}/final"
+        )
+
+    return _start(volume, "update", checkpoint, handle, trigger)
+
+
+def read_windowed_volume(spark: SparkSession, out: str) -> DataFrame:
+    """Current counts of every window seen so far, final or still open."""
+    log = read_log(
+        spark,
+        f"{out.rstrip('/')}/windows",
+        "window_start timestamp, category string, reviews bigint, late bigint, last_arrival timestamp",
+    )
+    return latest_rows(log, ["window_start", "category"]).drop("last_arrival")
+
+
+# First appearance of terms ------------------------------------------------------------------------
+
+
+def start_term_first_seen(
+    reviews: DataFrame, stop: DataFrame, checkpoint: str, out: str, trigger=None
+) -> StreamingQuery:
+    """Per (category, term): earliest review time and record count, kept over the stream.
+
+    Both aggregates are order-independent, so any arrival order gives the same final table.
+    """
+    corpus = corpus_ops.project_corpus(reviews, extra_cols=("review_time",))
+    first_seen = corpus_ops.document_terms(corpus, stop).groupBy("category", "term").agg(
+        F.min("review_time").alias("first_seen"), F.count(F.lit(1)).alias("docs")
+    )
+    return _start(
+        first_seen, "update", checkpoint, lambda df, batch_id: write_batch(df, out, batch_id), trigger
+    )
+
+
+def read_term_first_seen(spark: SparkSession, out: str) -> DataFrame:
+    """The current first-seen table."""
+    log = read_log(spark, out, "category string, term string, first_seen timestamp, docs bigint")
+    return latest_rows(log, ["category", "term"])

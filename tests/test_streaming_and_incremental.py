@@ -96,3 +96,33 @@ def test_daily_upsert_resumes_and_is_idempotent(spark, sf001):
     applied = spark.read.parquet(f"{root}/v=2/applied")
     assert applied.count() == len(dates)
     assert isinstance(final.first()["last_date"], dt.date)
+
+
+def test_windowed_volume_and_first_seen_streams(spark, sf001):
+    from termrank.operators.profile import term_first_seen, windowed_category_volume
+
+    reviews, stop = _inputs(spark, sf001)
+    root = work_path(spark, "tests", "stream-windows", unique=True)
+    source = f"{root}/source"
+    _write_part(reviews, source, 1)
+    trigger = {"availableNow": True}
+
+    def run_all():
+        stream = jobs.table_stream(spark, source, max_files_per_trigger=2)
+        queries = [
+            jobs.start_windowed_volume(stream, f"{root}/ck/w", f"{root}/out/w", trigger=trigger),
+            jobs.start_term_first_seen(stream, stop, f"{root}/ck/f", f"{root}/out/f", trigger),
+        ]
+        for q in queries:
+            q.awaitTermination()
+
+    run_all()
+    _write_part(reviews, source, 0)
+    run_all()
+    assert rows(jobs.read_windowed_volume(spark, f"{root}/out/w")) == rows(windowed_category_volume(reviews))
+    final = spark.read.parquet(f"{root}/out/w/final")
+    clock = reviews.agg(F.max("arrival_time")).first()[0]
+    assert final.count() > 0
+    assert final.agg(F.max("window_start")).first()[0] < clock
+    corpus = project_corpus(reviews, extra_cols=("review_time",))
+    assert rows(jobs.read_term_first_seen(spark, f"{root}/out/f")) == rows(term_first_seen(corpus, stop))
