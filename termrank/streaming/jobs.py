@@ -107,20 +107,17 @@ def start_top_terms(
 ) -> StreamingQuery:
     """Keep the top ``k`` ranking current: after each batch the published ranking is replaced.
 
-    The running counts are a stateful aggregate (restored from the checkpoint on restart); each
-    batch logs the counts it changed under ``<out>/counts`` and then rewrites
-    ``<out>/published`` from the whole current table.
+    The running counts are a stateful aggregate restored from the checkpoint on restart. In
+    complete output mode each batch hands over the whole current count table straight from
+    the state store, so republishing costs one pass over the state, however many batches
+    came before. ``<out>/published`` is rewritten from it after every batch.
     """
-    counts_root = f"{out.rstrip('/')}/counts"
     published = f"{out.rstrip('/')}/published"
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, counts_root, batch_id)
-        spark = df.sparkSession
-        state = latest_rows(spark.read.parquet(counts_root), ["category", "term"])
-        top_terms_from_counts(state, k).write.mode("overwrite").parquet(published)
+        top_terms_from_counts(df, k).write.mode("overwrite").parquet(published)
 
-    return _start(_label_and_pair_counts(reviews, stop), "update", checkpoint, handle, trigger)
+    return _start(_label_and_pair_counts(reviews, stop), "complete", checkpoint, handle, trigger)
 
 
 def read_top_terms(spark: SparkSession, out: str) -> DataFrame:
@@ -190,7 +187,8 @@ def start_windowed_volume(
     ``<out>/windows`` and ``<out>/final`` is replaced by the windows whose allowance has
     passed on the stream's clock (the newest arrival time seen): those rows are final, since
     any record still to come for them is late by definition. The running state holds one
-    row per day and category.
+    row per day and category; in complete output mode each batch receives it whole, so the
+    current table ``<out>/windows`` is replaced without re-reading earlier output.
     """
     root = out.rstrip("/")
     start = F.date_trunc("day", "review_time")
@@ -207,26 +205,20 @@ def start_windowed_volume(
     )
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, f"{root}/windows", batch_id)
-        spark = df.sparkSession
-        current = latest_rows(spark.read.parquet(f"{root}/windows"), ["window_start", "category"])
+        df.write.mode("overwrite").parquet(f"{root}/windows")
+        current = df.sparkSession.read.parquet(f"{root}/windows")
         clock = current.select(F.max("last_arrival")).scalar()
         deadline = F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_days} DAYS")
         current.where(deadline < clock).drop("last_arrival").write.mode("overwrite").parquet(
             f"{root}/final"
         )
 
-    return _start(volume, "update", checkpoint, handle, trigger)
+    return _start(volume, "complete", checkpoint, handle, trigger)
 
 
 def read_windowed_volume(spark: SparkSession, out: str) -> DataFrame:
     """Current counts of every window seen so far, final or still open."""
-    log = read_log(
-        spark,
-        f"{out.rstrip('/')}/windows",
-        "window_start timestamp, category string, reviews bigint, late bigint, last_arrival timestamp",
-    )
-    return latest_rows(log, ["window_start", "category"]).drop("last_arrival")
+    return spark.read.parquet(f"{out.rstrip('/')}/windows").drop("last_arrival")
 
 
 # First appearance of terms ------------------------------------------------------------------------
