@@ -24,3 +24,15 @@ def drop_stop_words(tokens: DataFrame, stop: DataFrame, col: str = "term") -> Da
     """Rows of ``tokens`` whose ``col`` is not a stop word (exact, case-sensitive match)."""
     stop_side = broadcast_if_small(stop.select(F.col("term").alias(col)).distinct())
     return tokens.join(stop_side, col, "left_anti").select(*tokens.columns)
+
+
+def stop_set(stop: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
+    """The stop words as one array column (a scalar subquery), or None above ``max_rows``.
+
+    Lets a per-record check such as ``array_except(tokens, stop_set)`` run inside the row,
+    with no record id and no join; the set is computed once and shipped like a broadcast.
+    """
+    words = stop.select("term").distinct()
+    if words.limit(max_rows + 1).count() > max_rows:
+        return None
+    return words.select(F.coalesce(F.collect_list("term"), F.array())).scalar()

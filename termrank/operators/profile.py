@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termrank.functions.text import strip_whitespace, tokenize
 from termrank.operators.corpus import document_terms, occurrence_terms
 from termrank.operators.counts import pair_counts
-from termrank.operators.joins import broadcast_if_small, drop_stop_words
+from termrank.operators.joins import broadcast_if_small, drop_stop_words, stop_set
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -31,39 +31,50 @@ def corpus_stats_by_category(corpus: DataFrame, stop: DataFrame) -> DataFrame:
     """Per label: docs, distinct_reviews, empty_docs, raw_tokens, kept_tokens, distinct_terms.
 
     Repeated rows count in everything but ``distinct_reviews``; ``empty_docs`` are rows
-    without any kept term.
+    without any kept term. Whether a row is empty depends only on its own tokens, so it is
+    decided inside the row against the stop set, with no record id and no join.
     """
-    with_id = corpus.withColumn("_rid", F.monotonically_increasing_id())
-    base = with_id.groupBy("category").agg(
+    stop_words = stop_set(stop)
+    tokens = tokenize("text")
+    if stop_words is not None:
+        empty = F.size(F.array_except(tokens, stop_words)) == 0
+    else:
+        empty = F.lit(None).cast("boolean")
+    base = corpus.groupBy("category").agg(
         F.count(F.lit(1)).alias("docs"),
         F.countDistinct("review_id").alias("distinct_reviews"),
-        F.sum(F.size(tokenize("text"))).alias("raw_tokens"),
+        F.count(F.when(empty, 1)).alias("empty_docs"),
+        F.sum(F.size(tokens)).alias("raw_tokens"),
     )
     occ = pair_counts(occurrence_terms(corpus, stop)).groupBy("category").agg(
         F.sum("a").alias("kept_tokens"), F.count(F.lit(1)).alias("distinct_terms")
     )
-    exploded = with_id.select(
-        "category", "_rid", F.explode(F.array_distinct(tokenize("text"))).alias("term")
-    )
-    non_empty = (
-        drop_stop_words(exploded, stop)
-        .select("category", "_rid")
-        .distinct()
-        .groupBy("category")
-        .agg(F.count(F.lit(1)).alias("_non_empty"))
+    if stop_words is None:
+        base = base.drop("empty_docs").join(_empty_docs_by_join(corpus, stop), "category", "left")
+    return base.join(occ, "category", "left").select(
+        "category",
+        "docs",
+        "distinct_reviews",
+        F.coalesce("empty_docs", F.lit(0)).cast("long").alias("empty_docs"),
+        F.col("raw_tokens").cast("long").alias("raw_tokens"),
+        F.coalesce("kept_tokens", F.lit(0)).cast("long").alias("kept_tokens"),
+        F.coalesce("distinct_terms", F.lit(0)).cast("long").alias("distinct_terms"),
     )
+
+
+def _empty_docs_by_join(corpus: DataFrame, stop: DataFrame) -> DataFrame:
+    """Empty rows per label when the stop list is too large to ship as a set.
+
+    Rows are keyed by their text: every copy of a text has the same tokens, so a text is
+    empty or not for all its rows, and the anti-join runs over distinct texts only.
+    """
+    texts = corpus.groupBy("category", "text").agg(F.count(F.lit(1)).alias("_rows"))
+    exploded = texts.select("text", F.explode(F.array_distinct(tokenize("text"))).alias("term"))
+    non_empty = drop_stop_words(exploded, stop).select("text").distinct()
     return (
-        base.join(occ, "category", "left")
-        .join(non_empty, "category", "left")
-        .select(
-            "category",
-            "docs",
-            "distinct_reviews",
-            (F.col("docs") - F.coalesce("_non_empty", F.lit(0))).alias("empty_docs"),
-            F.col("raw_tokens").cast("long").alias("raw_tokens"),
-            F.coalesce("kept_tokens", F.lit(0)).cast("long").alias("kept_tokens"),
-            F.coalesce("distinct_terms", F.lit(0)).cast("long").alias("distinct_terms"),
-        )
+        texts.join(non_empty, "text", "left_anti")
+        .groupBy("category")
+        .agg(F.sum("_rows").alias("empty_docs"))
     )
 
 
