@@ -1,10 +1,12 @@
 """Command line: count raw review files, or score them and write the term report.
 
-    spark-submit -m termrank count  --input reviews/*.jsonl --out sizes/devset
-    spark-submit -m termrank report --input reviews/*.jsonl --stopwords stopwords.txt \\
+    spark-submit termrank/cli.py count  --input reviews/ --out sizes/devset
+    spark-submit termrank/cli.py report --input reviews/ --stopwords stopwords.txt \\
         --out reports/devset [--counting occurrence] [--k 75] [--full-precision] \\
         [--size-file sizes/devset] [--min-length 2] [--table]
 
+(``python -m termrank ...`` does the same with a local session.)
+
 ``--input`` is raw JSON Lines (a malformed record fails the run before anything is written)
 or, with ``--table``, a Parquet table with ``category`` and ``review_text`` columns.
 """

@@ -58,7 +58,9 @@ def naive_bayes_predict(model: DataFrame, records: DataFrame, stop: DataFrame) -
 
     A record's score for label c is the prior plus ``log_prob(c, t)`` for each of its kept
     tokens in V, repeats counted. The best score wins, ties going to the lowest label by code
-    point; a record with no token in V gets the label of highest prior.
+    point; a record with no token in V gets the label of highest prior. The model (labels
+    times V rows) is broadcast after its size check, so a term used by a third of all
+    records does not gather those records in one join partition.
     """
     vocab = model.select("term").distinct()
     priors = model.select("category", "prior").distinct()
@@ -68,8 +70,9 @@ def naive_bayes_predict(model: DataFrame, records: DataFrame, stop: DataFrame) -
         .groupBy("review_id", "term")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
+    weights = broadcast_if_small(model.select("category", "term", "log_prob"))
     scored = (
-        token_counts.join(model.select("category", "term", "log_prob"), "term")
+        token_counts.join(weights, "term")
         .groupBy("review_id", "category")
         .agg(F.sum(F.col("cnt") * F.col("log_prob")).alias("_ll"))
         .join(broadcast_if_small(priors), "category")

@@ -98,6 +98,11 @@ def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.category_profile(document_frequency(spark, data_dir))
 
 
+def category_profile_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrence counts of each pair inside its label (a) and in all other labels (b)."""
+    return counts.category_profile(term_counts(spark, data_dir))
+
+
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and kept tokens of every label."""
     return counts.category_totals(_corpus(spark, data_dir), _stop(spark, data_dir))

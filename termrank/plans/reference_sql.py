@@ -127,6 +127,11 @@ SELECT category, term, CAST(a AS BIGINT) AS a,
        CAST(sum(a) OVER (PARTITION BY term) - a AS BIGINT) AS b
 FROM doc_pairs"""
 
+CATEGORY_PROFILE_OCCURRENCE = _with(STOP_DEFAULT, CORPUS, OCC_PAIRS) + """
+SELECT category, term, CAST(a AS BIGINT) AS a,
+       CAST(sum(a) OVER (PARTITION BY term) - a AS BIGINT) AS b
+FROM occ_pairs"""
+
 CONTINGENCY_TABLE = _with(*_DOC_BASE) + "SELECT category, term, a, b, c, d, n FROM cells"
 
 CONTINGENCY_TABLE_OCCURRENCE = _with(*_OCC_BASE) + "SELECT category, term, a, b, c, d, n FROM cells"

@@ -22,6 +22,7 @@ CHECKED = [
     ("document_frequency", reference_sql.DOCUMENT_FREQUENCY),
     ("category_totals", reference_sql.CATEGORY_TOTALS),
     ("category_profile", reference_sql.CATEGORY_PROFILE),
+    ("category_profile_occurrence", reference_sql.CATEGORY_PROFILE_OCCURRENCE),
     ("contingency_table", reference_sql.CONTINGENCY_TABLE),
     ("contingency_table_occurrence", reference_sql.CONTINGENCY_TABLE_OCCURRENCE),
     ("contingency_table_supplied_n", reference_sql.CONTINGENCY_TABLE_SUPPLIED_N),
