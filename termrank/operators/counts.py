@@ -7,11 +7,11 @@ occurrences, while the corpus size N stays the number of records, so ``d`` can b
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termrank.operators.corpus import document_terms, occurrence_terms
-from termrank.operators.joins import broadcast_if_small
+from termrank.operators.joins import broadcast_if_small, has_at_most
 
 COUNTING_MODES = ("document", "occurrence")
 
@@ -54,15 +54,25 @@ def term_totals(pairs: DataFrame, scope: list[str] | None = None) -> DataFrame:
 
 
 def category_profile(
-    pairs: DataFrame, label: str = "category", scope: list[str] | None = None
+    pairs: DataFrame,
+    label: str = "category",
+    scope: list[str] | None = None,
+    few_labels: bool = False,
 ) -> DataFrame:
     """Each pair with ``b``, the term's count in all other labels (0 when it occurs in one).
 
-    Term totals are aggregated (partial sums before the shuffle) and joined back on the
-    term; a term that is frequent in very many labels is split by AQE's skew handling
-    rather than buffered whole in one window partition.
+    With ``few_labels`` (a checked bound on the number of labels) the term total is a window
+    sum over the term's pairs: one shuffle of the pair table, and a window partition holds
+    at most one row per label. Otherwise term totals are aggregated (partial sums before
+    their shuffle) and joined back on the term, so a term present in very many labels is
+    split by AQE's skew-join handling instead of buffered in one window partition.
     """
     scope = scope or []
+    if few_labels:
+        per_term = Window.partitionBy(*scope, "term")
+        return pairs.select(
+            *scope, label, "term", "a", (F.sum("a").over(per_term) - F.col("a")).alias("b")
+        )
     totals = term_totals(pairs, scope).select(*scope, "term", "total")
     return pairs.join(totals, [*scope, "term"]).select(
         *scope, label, "term", "a", (F.col("total") - F.col("a")).alias("b")
@@ -101,8 +111,10 @@ def contingency_cells(
     frame of ``scope..., n`` rows.
     """
     scope = scope or []
-    profile = category_profile(pairs, label, scope)
-    joined = profile.join(broadcast_if_small(sizes.select(*scope, label, "m")), [*scope, label])
+    sizes = sizes.select(*scope, label, "m")
+    few_labels = has_at_most(sizes)
+    profile = category_profile(pairs, label, scope, few_labels=few_labels)
+    joined = profile.join(F.broadcast(sizes) if few_labels else sizes, [*scope, label])
     if scope:
         joined = joined.join(broadcast_if_small(n.select(*scope, "n")), scope)
         n_col = F.col("n")

@@ -13,17 +13,36 @@ def _explain(df, mode="simple"):
     return out.getvalue()
 
 
+def _final(df):
+    """The executed plan after adaptive re-planning, without the initial plan AQE also prints."""
+    df.collect()
+    return _explain(df).split("\n+- == Initial Plan ==")[0]
+
+
 def test_top_terms_plan(spark, sf001):
     df = queries.top_terms(spark, sf001)
     formatted = _explain(df, "formatted")
     assert "ReadSchema: struct<category:string,review_text:string>" in formatted
-    df.collect()
-    plan = _explain(df)
+    plan = _final(df)
     assert "WindowGroupLimit" in plan and "Partial" in plan
-    assert "ReusedExchange" in plan
+    assert plan.count("Generate explode") == 1
     assert "EvalPython" not in plan
 
 
+def test_many_labels_take_the_join_path(spark, sf001):
+    from termrank.operators import joins
+
+    limit = joins.BROADCAST_MAX_ROWS
+    joins.BROADCAST_MAX_ROWS = 5
+    try:
+        df = queries.top_terms_by_product(spark, sf001)
+    finally:
+        joins.BROADCAST_MAX_ROWS = limit
+    plan = _final(df)
+    assert "Window [sum" not in plan
+    assert plan.count("Generate explode") == 1
+
+
 def test_report_job_uses_no_python(spark, sf001):
     df = queries.format_report(spark, sf001)
     df.collect()
