@@ -35,12 +35,13 @@ def corpus_stats_by_category(corpus: DataFrame, stop: DataFrame) -> DataFrame:
     decided inside the row against the stop set, with no record id and no join.
     """
     stop_words = stop_set(stop)
-    tokens = tokenize("text")
+    tokens = F.col("_tokens")
     if stop_words is not None:
         empty = F.size(F.array_except(tokens, stop_words)) == 0
     else:
         empty = F.lit(None).cast("boolean")
-    base = corpus.groupBy("category").agg(
+    tokenized = corpus.select("category", "review_id", tokenize("text").alias("_tokens"))
+    base = tokenized.groupBy("category").agg(
         F.count(F.lit(1)).alias("docs"),
         F.countDistinct("review_id").alias("distinct_reviews"),
         F.count(F.when(empty, 1)).alias("empty_docs"),
