@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termrank.operators.corpus import occurrence_terms
+from termrank.operators import joins
 from termrank.operators.joins import broadcast_if_small
 
 
 def naive_bayes_model(
-    corpus: DataFrame, stop: DataFrame, top: DataFrame, n: F.Column | None = None
+    corpus: DataFrame, stop: DataFrame, top: DataFrame, n: F.Column | None = None, k: int = 75
 ) -> DataFrame:
     """``category, term, log_prob, prior`` for every label of ``top`` and term of its vocabulary V.
 
@@ -29,18 +30,26 @@ def naive_bayes_model(
     vocab_size = vocab.select(F.count(F.lit(1))).scalar()
     total = n if n is not None else corpus.select(F.count(F.lit(1))).scalar()
     docs = corpus.groupBy("category").agg(F.count(F.lit(1)).alias("docs"))
+    # Labels of the model are corpus labels, and V holds at most k terms per label, so one
+    # cheap count of the corpus labels bounds every small side below.
+    label_count = docs.count()
+    small = label_count * max(k, 1) <= joins.BROADCAST_MAX_ROWS
+
+    def side(df):
+        return F.broadcast(df) if small else df
+
     x = (
         occurrence_terms(corpus, stop)
-        .join(broadcast_if_small(vocab), "term", "left_semi")
+        .join(side(vocab), "term", "left_semi")
         .groupBy("category", "term")
         .agg(F.count(F.lit(1)).alias("x"))
     )
     s = x.groupBy("category").agg(F.sum("x").alias("s"))
-    grid = labels.crossJoin(broadcast_if_small(vocab))
+    grid = labels.crossJoin(side(vocab))
     return (
         grid.join(x, ["category", "term"], "left")
-        .join(broadcast_if_small(s), "category", "left")
-        .join(broadcast_if_small(docs), "category")
+        .join(side(s), "category", "left")
+        .join(side(docs), "category")
         .select(
             "category",
             "term",
@@ -60,7 +69,8 @@ def naive_bayes_predict(model: DataFrame, records: DataFrame, stop: DataFrame) -
     tokens in V, repeats counted. The best score wins, ties going to the lowest label by code
     point; a record with no token in V gets the label of highest prior. The model (labels
     times V rows) is broadcast after its size check, so a term used by a third of all
-    records does not gather those records in one join partition.
+    records does not gather those records in one join partition. Pass a materialized model
+    (a written table): it is read several times, and its size is checked.
     """
     vocab = model.select("term").distinct()
     priors = model.select("category", "prior").distinct()

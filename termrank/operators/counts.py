@@ -102,17 +102,21 @@ def contingency_cells(
     n: Column | DataFrame,
     label: str = "category",
     scope: list[str] | None = None,
+    few_labels: bool | None = None,
 ) -> DataFrame:
     """Cells ``a, b, c, d, n`` of every observed pair.
 
     ``sizes`` holds ``label, m``: the label's records (document counting) or kept tokens
     (occurrence counting). ``c = m - a`` and ``d = n - a - b - c``, never clamped. With a
     ``scope`` (for example a month), every count is taken within its scope and ``n`` is a
-    frame of ``scope..., n`` rows.
+    frame of ``scope..., n`` rows. ``few_labels`` says whether the (scope, label) count is
+    within the broadcast bound; when None it is checked on ``sizes``, so callers whose
+    sizes are costly to compute pass a bound checked on a cheaper source.
     """
     scope = scope or []
     sizes = sizes.select(*scope, label, "m")
-    few_labels = has_at_most(sizes)
+    if few_labels is None:
+        few_labels = has_at_most(sizes)
     profile = category_profile(pairs, label, scope, few_labels=few_labels)
     joined = profile.join(F.broadcast(sizes) if few_labels else sizes, [*scope, label])
     if scope:
@@ -152,9 +156,11 @@ def contingency_table(
     if counting not in COUNTING_MODES:
         raise ValueError(f"counting must be one of {COUNTING_MODES}, not {counting!r}")
     scope = scope or []
+    docs = category_docs(corpus, label, scope)
+    few_labels = has_at_most(docs)
     if counting == "document":
         pairs = pair_counts(document_terms(corpus, stop, min_length), label, scope)
-        sizes = category_docs(corpus, label, scope).withColumnRenamed("docs", "m")
+        sizes = docs.withColumnRenamed("docs", "m")
     else:
         pairs = pair_counts(occurrence_terms(corpus, stop, min_length), label, scope)
         sizes = pairs.groupBy(*scope, label).agg(F.sum("a").alias("m"))
@@ -164,7 +170,7 @@ def contingency_table(
         n_val = corpus.groupBy(*scope).agg(F.count(F.lit(1)).alias("n"))
     else:
         n_val = F.lit(int(n)) if n is not None else corpus_size(corpus)
-    return contingency_cells(pairs, sizes, n_val, label, scope)
+    return contingency_cells(pairs, sizes, n_val, label, scope, few_labels=few_labels)
 
 
 def global_term_totals(corpus: DataFrame, stop: DataFrame) -> DataFrame:

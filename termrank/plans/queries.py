@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from termrank.operators import corpus as corpus_ops
 from termrank.operators import counts, profile, report, scoring
 from termrank.plans import jobs
-from termrank.session import work_path
+from termrank.session import materialize, work_path
 from termrank.sources import corpus_size as size_files
 from termrank.sources import review_lines as raw_lines
 from termrank.sources import stop_lists
@@ -447,14 +447,15 @@ def naive_bayes_term_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     corpus = _corpus(spark, data_dir)
     stop = _stop(spark, data_dir)
-    return naive_bayes_model(corpus, stop, _top(spark, data_dir, corpus=corpus, stop=stop))
+    top = materialize(_top(spark, data_dir, corpus=corpus, stop=stop), "top_terms")
+    return naive_bayes_model(corpus, stop, top, k=TOP_K)
 
 
 def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted label of every distinct review under the naive Bayes model."""
     from termrank.operators.classify import naive_bayes_predict
 
-    model = naive_bayes_term_model(spark, data_dir)
+    model = materialize(naive_bayes_term_model(spark, data_dir), "naive_bayes_model")
     deduped = corpus_ops.project_corpus(profile.dedupe_reviews(read_table(spark, data_dir, "reviews")))
     return naive_bayes_predict(model, deduped, _stop(spark, data_dir))
 
@@ -473,7 +474,8 @@ def logistic_category_classifier(spark: SparkSession, data_dir: str) -> DataFram
     corpus = _corpus(spark, data_dir)
     stop = _stop(spark, data_dir)
     deduped = corpus_ops.project_corpus(profile.dedupe_reviews(read_table(spark, data_dir, "reviews")))
-    return train_and_score(deduped, stop, _top(spark, data_dir, corpus=corpus, stop=stop))
+    top = materialize(_top(spark, data_dir, corpus=corpus, stop=stop), "top_terms")
+    return train_and_score(deduped, stop, top)
 
 
 def incremental_term_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

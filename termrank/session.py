@@ -73,3 +73,15 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         pieces.append(uuid.uuid4().hex)
     return "/".join(p.strip("/") if i else p for i, p in enumerate(pieces))
+
+
+def materialize(df, name: str):
+    """Write ``df`` once under the work folder and return it read back.
+
+    Cuts the lineage of a small result that later steps read several times (or check the
+    size of), so its plan runs once and a lost executor never forces a recomputation of
+    what produced it. The folder is shared storage on a cluster.
+    """
+    path = work_path(df.sparkSession, "materialized", name, unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -115,7 +115,9 @@ def start_top_terms(
     published = f"{out.rstrip('/')}/published"
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        top_terms_from_counts(df, k).write.mode("overwrite").parquet(published)
+        state = df.persist()
+        top_terms_from_counts(state, k).write.mode("overwrite").parquet(published)
+        state.unpersist()
 
     return _start(_label_and_pair_counts(reviews, stop), "complete", checkpoint, handle, trigger)
 
