@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termrank.functions.text import tokenize
 from termrank.operators.corpus import document_terms, occurrence_terms
-from termrank.operators.joins import broadcast_if_small
+from termrank.operators.joins import has_at_most
 
 
 def approx_distinct_terms(corpus: DataFrame, stop: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -58,7 +58,7 @@ def sketch_widths(terms: DataFrame, epsilon: float) -> DataFrame:
 
 def _probes(df: DataFrame, widths: DataFrame, depth: int) -> DataFrame:
     rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
-    probed = df.join(broadcast_if_small(widths), "category").select("*", rows)
+    probed = df.join(widths, "category").select("*", rows)
     return probed.withColumn("bucket", F.pmod(F.xxhash64("term", "row"), F.col("width")))
 
 
@@ -74,8 +74,13 @@ def approx_term_document_counts(
     """
     depth = max(1, math.ceil(math.log(1.0 / delta)))
     records = corpus.groupBy("category").agg(F.count(F.lit(1)).alias("_records"))
+    few_labels = has_at_most(records)
     terms = document_terms(corpus, stop).select("category", "term")
-    widths = sketch_widths(terms.join(broadcast_if_small(records), "category"), epsilon)
+
+    def side(df):
+        return F.broadcast(df) if few_labels else df
+
+    widths = side(sketch_widths(terms.join(side(records), "category"), epsilon))
     sketch = (
         _probes(terms, widths, depth)
         .groupBy("category", "row", "bucket")
