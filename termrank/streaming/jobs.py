@@ -16,7 +16,7 @@ from termrank.operators import corpus as corpus_ops
 from termrank.operators import counts, scoring
 from termrank.sources import review_lines as raw_lines
 from termrank.sources.fs import is_dir
-from termrank.streaming.sinks import latest_rows, read_log, write_batch
+from termrank.streaming.sinks import compact, read_current, read_log, write_batch
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -74,9 +74,17 @@ def start_document_frequency(
     )
 
 
+DOCUMENT_FREQUENCY_SCHEMA = "category string, term string, a bigint"
+
+
 def read_document_frequency(spark: SparkSession, out: str) -> DataFrame:
-    """The current counts: the newest value of every pair in the change log."""
-    return latest_rows(read_log(spark, out, "category string, term string, a bigint"), ["category", "term"])
+    """The current counts: the newest value of every pair (from the newest snapshot on)."""
+    return read_current(spark, out, ["category", "term"], DOCUMENT_FREQUENCY_SCHEMA)
+
+
+def compact_document_frequency(spark: SparkSession, out: str) -> int | None:
+    """Snapshot the current counts so later reads skip the batches before it."""
+    return compact(spark, out, ["category", "term"], DOCUMENT_FREQUENCY_SCHEMA)
 
 
 # Top terms -------------------------------------------------------------------------------------
@@ -242,7 +250,14 @@ def start_term_first_seen(
     )
 
 
+FIRST_SEEN_SCHEMA = "category string, term string, first_seen timestamp, docs bigint"
+
+
 def read_term_first_seen(spark: SparkSession, out: str) -> DataFrame:
-    """The current first-seen table."""
-    log = read_log(spark, out, "category string, term string, first_seen timestamp, docs bigint")
-    return latest_rows(log, ["category", "term"])
+    """The current first-seen table (from the newest snapshot on)."""
+    return read_current(spark, out, ["category", "term"], FIRST_SEEN_SCHEMA)
+
+
+def compact_term_first_seen(spark: SparkSession, out: str) -> int | None:
+    """Snapshot the current first-seen table so later reads skip the batches before it."""
+    return compact(spark, out, ["category", "term"], FIRST_SEEN_SCHEMA)

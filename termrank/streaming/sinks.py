@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termrank.sources.fs import child_names
+from termrank.sources.fs import child_names, exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -36,3 +36,48 @@ def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
     )
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def _snapshots(root: str) -> str:
+    return f"{root.rstrip('/')}.snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, root: str) -> int | None:
+    ids = [
+        int(n.split("=", 1)[1])
+        for n in child_names(spark, _snapshots(root))
+        if n.startswith("upto=") and exists(spark, f"{_snapshots(root)}/{n}/_SUCCESS")
+    ]
+    return max(ids) if ids else None
+
+
+def read_current(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
+    """The current table of a change log: its newest snapshot plus the batches after it.
+
+    Only batches newer than the snapshot are read (the batch id is a partition column, so
+    the filter prunes whole folders); without a snapshot the whole log is read.
+    """
+    log = read_log(spark, root, schema)
+    upto = _newest_snapshot(spark, root)
+    if upto is None:
+        return latest_rows(log, keys)
+    snapshot = spark.read.parquet(f"{_snapshots(root)}/upto={upto}").withColumn(
+        BATCH_COLUMN, F.lit(upto).cast("long")
+    )
+    recent = log.where(F.col(BATCH_COLUMN) > upto)
+    return latest_rows(snapshot.unionByName(recent), keys)
+
+
+def compact(spark: SparkSession, root: str, keys: list[str], schema: str) -> int | None:
+    """Write the current table as a snapshot up to the newest batch; returns that batch id.
+
+    Later reads start from the snapshot, so their cost no longer grows with the number of
+    batches. Batches themselves are kept; retention is left to the owner of the folder.
+    """
+    log = read_log(spark, root, schema)
+    newest = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    if newest is None:
+        return None
+    current = read_current(spark, root, keys, schema)
+    current.write.mode("overwrite").parquet(f"{_snapshots(root)}/upto={newest}")
+    return int(newest)

@@ -48,6 +48,9 @@ def test_streams_survive_a_restart(spark, sf001):
     run_all()
     first = jobs.read_corpus_count(spark, f"{root}/out/count").first()["n"]
     assert 0 < first < reviews.count()
+    before = rows(jobs.read_document_frequency(spark, f"{root}/out/df"))
+    assert jobs.compact_document_frequency(spark, f"{root}/out/df") is not None
+    assert rows(jobs.read_document_frequency(spark, f"{root}/out/df")) == before
     _write_part(reviews, source, 1)
     run_all()
     assert jobs.read_corpus_count(spark, f"{root}/out/count").first()["n"] == reviews.count()
