@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termrank.functions.text import strip_whitespace, tokenize
+from termrank.functions.time import MICROS_PER_DAY, utc_day_start, utc_month
 from termrank.operators.corpus import document_terms, occurrence_terms
 from termrank.operators.counts import pair_counts
 from termrank.operators.joins import broadcast_if_small, drop_stop_words, stop_set
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 def dedupe_reviews(reviews: DataFrame) -> DataFrame:
     """One row per ``review_id``: the row with the earliest ``arrival_time``.
@@ -162,7 +161,7 @@ def late_arrivals_by_category(reviews: DataFrame) -> DataFrame:
     delay = F.unix_micros("arrival_time") - F.unix_micros("review_time")
     return (
         reviews.select(
-            F.trunc("review_time", "month").alias("month"),
+            utc_month("review_time").alias("month"),
             F.coalesce("category", F.lit("")).alias("category"),
             delay.alias("_delay"),
         )
@@ -177,7 +176,7 @@ def late_arrivals_by_category(reviews: DataFrame) -> DataFrame:
 
 def windowed_category_volume(reviews: DataFrame, lateness_days: int = 2) -> DataFrame:
     """Daily counts per label by review time; rows arriving after window end + lateness are late."""
-    start = F.date_trunc("day", "review_time")
+    start = utc_day_start("review_time")
     deadline = start + F.expr(f"INTERVAL {1 + lateness_days} DAYS")
     return (
         reviews.select(

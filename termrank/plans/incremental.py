@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termrank.functions.time import utc_date
 from termrank.operators.corpus import document_terms, project_corpus
 from termrank.operators.joins import broadcast_if_small
 from termrank.sources.fs import child_names, exists
@@ -63,7 +64,7 @@ def apply_daily_batches(
     """
     root = root.rstrip("/")
     counts, applied, version = read_state(spark, root)
-    dated = reviews.withColumn("batch_date", F.to_date("arrival_time"))
+    dated = reviews.withColumn("batch_date", utc_date("arrival_time"))
     pending = dated.join(broadcast_if_small(applied), "batch_date", "left_anti")
     if through is not None:
         pending = pending.where(F.col("batch_date") <= F.lit(through))

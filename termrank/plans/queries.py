@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from termrank.operators import corpus as corpus_ops
 from termrank.operators import counts, profile, report, scoring
 from termrank.plans import jobs
+from termrank.functions.time import utc_month
 from termrank.session import materialize, work_path
 from termrank.sources import corpus_size as size_files
 from termrank.sources import review_lines as raw_lines
@@ -206,7 +207,7 @@ def top_terms_monthly(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
     """Top ``k`` terms per label within each UTC calendar month, each month its own corpus."""
     reviews = _reviews(spark, data_dir)
     corpus = reviews.select(
-        F.trunc("review_time", "month").alias("month"),
+        utc_month("review_time").alias("month"),
         F.coalesce("category", F.lit("")).alias("category"),
         F.coalesce("review_text", F.lit("")).alias("text"),
     )

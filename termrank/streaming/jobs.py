@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from termrank.functions.time import utc_day_start
 from termrank.operators import corpus as corpus_ops
 from termrank.operators import counts, scoring
 from termrank.sources import review_lines as raw_lines
@@ -201,7 +202,7 @@ def start_windowed_volume(
     current table ``<out>/windows`` is replaced without re-reading earlier output.
     """
     root = out.rstrip("/")
-    start = F.date_trunc("day", "review_time")
+    start = utc_day_start("review_time")
     rows = reviews.select(
         start.alias("window_start"),
         F.coalesce("category", F.lit("")).alias("category"),

@@ -98,3 +98,22 @@ def test_formula_matches_exact_arithmetic(spark, cells):
     got = df.select(chi_square().alias("x")).first()["x"]
     expected = _exact(a, b, c, d)
     assert math.isclose(got, expected, rel_tol=1e-12, abs_tol=1e-300)
+
+
+def test_calendar_queries_ignore_the_session_time_zone(spark, sf001):
+    from termrank.plans import queries
+
+    def snapshot():
+        return (
+            sorted(tuple(r) for r in queries.late_arrivals_by_category(spark, sf001).collect()),
+            sorted(tuple(r) for r in queries.windowed_category_volume(spark, sf001).collect()),
+            queries.top_terms_monthly(spark, sf001).groupBy("month").count().orderBy("month").collect(),
+        )
+
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
