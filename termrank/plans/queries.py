@@ -315,16 +315,12 @@ def score_map_job(spark: SparkSession, data_dir: str, n: int | None = None) -> D
 # Raw files -----------------------------------------------------------------------------------
 
 
-def _review_files(spark: SparkSession, data_dir: str) -> str:
-    """Write the raw review lines as JSON Lines files (one per file name) and return the folder."""
+def scan_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw review lines as JSON Lines files (one per file name, in line order) and
+    read them back as text, one row per line with its file and line number."""
     path = work_path(spark, "review_files")
     write_text_files(read_table(spark, data_dir, "review_lines"), path, "file_name", "line_no")
-    return path
-
-
-def scan_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw review files written out and read back as text, one row per line with its number."""
-    return read_numbered_lines(spark, _review_files(spark, data_dir))
+    return read_numbered_lines(spark, path)
 
 
 def parse_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,23 +340,6 @@ def quarantine_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_lines.quarantine_review_lines(lines)
 
 
-def corpus_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count records in the raw files and save the size file."""
-    return jobs.run_corpus_size(
-        spark, _review_files(spark, data_dir), work_path(spark, "corpus_size")
-    )
-
-
-def raw_term_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The document-mode report from raw files; fails on a malformed record."""
-    return jobs.run_raw_term_report(
-        spark,
-        _review_files(spark, data_dir),
-        _stop(spark, data_dir),
-        work_path(spark, "raw_term_report"),
-    )
-
-
 def load_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trimmed words of every stop list."""
     return stop_lists.load_stop_list(read_table(spark, data_dir, "stop_lines"))

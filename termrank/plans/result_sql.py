@@ -224,8 +224,6 @@ FROM (
   FROM review_lines
 )"""
 
-CORPUS_SIZE_JOB = f"SELECT CAST(count(*) AS BIGINT) AS n FROM review_lines WHERE NOT ({_BLANK})"
-
 SCAN_REVIEW_LINES = "SELECT file_name, line_no, value FROM review_lines"
 
 LOAD_CORPUS_SIZE = f"""
