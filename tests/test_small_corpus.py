@@ -112,3 +112,22 @@ def test_empty_corpus(spark):
     cells = contingency_table(corpus, _stop(spark, []), counting="document")
     top = top_terms(chi_square_scores(cells))
     assert report_with_dictionary(top).collect() == []
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from termrank.sources.stop_lists import stop_terms
+
+    reviews = spark.read.parquet(os.path.join(sf001, "reviews.parquet"))
+    stop = stop_terms(spark.read.parquet(os.path.join(sf001, "stop_lines.parquet")))
+
+    def ranked(df):
+        cells = contingency_table(project_corpus(df), stop, counting="occurrence")
+        return sorted(tuple(r) for r in top_terms(chi_square_scores(cells)).collect())
+
+    one = ranked(reviews.coalesce(1))
+    shuffled = ranked(reviews.orderBy(F.xxhash64("review_id", "arrival_time")).repartition(7))
+    assert one == shuffled
