@@ -32,7 +32,11 @@ def chi_square_scores(
 
 
 def top_terms(
-    scores: DataFrame, k: int = 75, label: str = "category", scope: list[str] | None = None
+    scores: DataFrame,
+    k: int = 75,
+    label: str = "category",
+    scope: list[str] | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """The best ``k`` terms per label: chi2 descending, then term ascending by code point.
 
@@ -40,14 +44,14 @@ def top_terms(
     selected; a label with fewer scored terms returns them all. The rank filter lets Spark
     keep only the top ``k`` per label in each task before the shuffle (a partial window
     group limit), so even a label holding most of the pairs sends at most ``k`` rows per
-    task to the final ranking.
+    task to the final ranking. ``keep`` names further columns of ``scores`` to carry along.
     """
     scope = scope or []
     order = Window.partitionBy(*scope, label).orderBy(F.col("chi2").desc(), F.col("term").asc())
     return (
         scores.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
-        .select(*scope, label, F.col("rank").cast("int").alias("rank"), "term", "chi2")
+        .select(*scope, label, F.col("rank").cast("int").alias("rank"), "term", "chi2", *keep)
     )
 
 

@@ -216,6 +216,27 @@ def top_terms_monthly(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
     return scoring.top_terms(scores, k, scope=["month"])
 
 
+def term_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly record counts, share and month-over-month change of each label's 75 selected terms."""
+    from termrank.operators.trends import term_trend_by_month as trend
+
+    stop = _stop(spark, data_dir)
+    corpus = _corpus(spark, data_dir, extra_cols=(utc_month("review_time").alias("month"),))
+    top = materialize(_top(spark, data_dir, corpus=corpus, stop=stop), "top_terms")
+    return trend(corpus, stop, top)
+
+
+def top_terms_by_reviewer(
+    spark: SparkSession, data_dir: str, min_reviews: int = 20, k: int = 10
+) -> DataFrame:
+    """Top ``k`` terms of each reviewer with at least ``min_reviews`` records, scored against
+    the whole corpus, with the share of the reviewer's records using each term."""
+    from termrank.operators.reviewers import top_terms_by_reviewer as by_reviewer
+
+    corpus = _corpus(spark, data_dir, label_col="reviewer_id")
+    return by_reviewer(corpus, _stop(spark, data_dir), min_reviews=min_reviews, k=k)
+
+
 def sampled_top_terms(
     spark: SparkSession, data_dir: str, fraction: float = 0.5, seed: int = 7
 ) -> DataFrame:

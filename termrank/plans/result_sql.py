@@ -445,3 +445,57 @@ scores AS (SELECT month, category, term, CASE WHEN x = 0 OR den = 0 THEN 0.0 ELS
 SELECT month, category, CAST(row_number() OVER (PARTITION BY month, category ORDER BY chi2 DESC, term) AS INTEGER) AS rank,
        term, chi2
 FROM scores QUALIFY rank <= 20"""
+
+_MONTH = "CAST(date_trunc('month', review_time AT TIME ZONE 'UTC') AS DATE)"
+
+TERM_TREND_BY_MONTH = _with(*_DOC_BASE, SCORES, _ranked(75)) + f"""
+, mcorpus AS (
+  SELECT coalesce(category, '') AS category, coalesce(review_text, '') AS text, {_MONTH} AS month
+  FROM reviews
+),
+month_docs AS (SELECT category, month, count(*) AS category_docs FROM mcorpus GROUP BY ALL),
+mterms AS (SELECT category, month, unnest(list_distinct({_TOKENS})) AS term FROM mcorpus),
+hits AS (
+  SELECT t.category, t.month, t.term, count(*) AS docs
+  FROM mterms t JOIN ranked r ON t.category = r.category AND t.term = r.term
+  GROUP BY ALL
+),
+grid AS (
+  SELECT r.category, r.rank, r.term, m.month, m.category_docs
+  FROM ranked r JOIN month_docs m ON r.category = m.category
+),
+trend AS (
+  SELECT g.category, g.rank, g.term, g.month, CAST(coalesce(h.docs, 0) AS BIGINT) AS docs,
+         CAST(g.category_docs AS BIGINT) AS category_docs
+  FROM grid g LEFT JOIN hits h
+    ON g.category = h.category AND g.month = h.month AND g.term = h.term
+)
+SELECT category, rank, term, month, docs, category_docs, docs / category_docs AS share,
+       docs - lag(docs) OVER (PARTITION BY category, term ORDER BY month) AS change
+FROM trend"""
+
+TOP_TERMS_BY_REVIEWER = _with(
+    STOP_DEFAULT,
+    "corpus AS (SELECT reviewer_id AS category, coalesce(review_text, '') AS text FROM reviews)",
+    _doc_pairs(),
+    DOC_SIZES,
+    _cells("doc_pairs", "doc_sizes"),
+) + """
+, parts AS (
+  SELECT *, a + c AS reviews,
+         CAST(CAST(a AS HUGEINT) * d - CAST(b AS HUGEINT) * c AS DOUBLE) AS x,
+         CAST(a + b AS DOUBLE) * (a + c) * (b + d) * (c + d) AS den
+  FROM cells WHERE a + c >= 20
+),
+scores AS (
+  SELECT category, term, reviews, a AS docs,
+         CASE WHEN x = 0 OR den = 0 THEN 0.0 ELSE n * x * x / den END AS chi2
+  FROM parts
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY chi2 DESC, term) AS INTEGER) AS rank
+  FROM scores QUALIFY rank <= 10
+)
+SELECT category AS reviewer_id, CAST(reviews AS BIGINT) AS reviews, rank, term, chi2,
+       CAST(docs AS BIGINT) AS docs, docs / reviews AS share
+FROM ranked"""
