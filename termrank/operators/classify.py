@@ -146,9 +146,15 @@ def logistic_category_classifier(
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import CountVectorizerModel, StringIndexer
 
-    vocabulary = [r["term"] for r in top.select("term").distinct().orderBy("term").collect()]
+    vocab = top.select("term").distinct()
+    # The feature space is the selected vocabulary, at most k terms per label; it is read
+    # once to name the vector positions.
+    vocabulary = [r["term"] for r in vocab.orderBy("term").collect()]
+    # Only vocabulary terms become features, so each record gathers just those (bounded by
+    # its own length) rather than every kept token.
     kept = (
         occurrence_terms(records.select("review_id", "category", "text"), stop)
+        .join(broadcast_if_small(vocab), "term", "left_semi")
         .groupBy("review_id")
         .agg(F.collect_list("term").alias("terms"))
     )
