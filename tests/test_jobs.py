@@ -25,7 +25,12 @@ REVIEWS = [
 
 
 def _lines(spark, path):
-    return [r.value for r in spark.read.option("lineSep", "\n").text(path).collect()]
+    """The lines of a text output: its part files concatenated in name order."""
+    lines = []
+    for name in sorted(n for n in os.listdir(path) if n.startswith("part-")):
+        with open(os.path.join(path, name), encoding="utf-8", newline="") as f:
+            lines.extend(f.read().split("\n")[:-1])
+    return lines
 
 
 @pytest.fixture()
@@ -125,3 +130,22 @@ def test_command_line(spark, tmp_path):
     assert main(["report", "--input", str(raw), "--stopwords", str(stop), "--out", out, "--size-file", size], spark=spark) == 0
     lines = _lines(spark, f"{out}/report.txt")
     assert lines[0].startswith("<Tea> ") and lines[-1] == "drill, mint, tea"
+
+
+def test_report_text_stays_ordered_across_part_files(spark):
+    # Many labels, with AQE's merging of small partitions off, so the sort writes several files.
+    labels = [f"L{i:04d}" for i in range(300)]
+    report = spark.createDataFrame(
+        [(0, c, f"<{c}> t:1.00") for c in reversed(labels)] + [(1, None, "t")],
+        "section int, category string, line string",
+    ).repartition(7)
+    out = work_path(spark, "tests", "ordered-report", unique=True)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        jobs.write_report_text(report, out)
+    finally:
+        spark.conf.set(key, before)
+    assert len([n for n in os.listdir(out) if n.startswith("part-")]) > 1
+    assert _lines(spark, out) == [f"<{c}> t:1.00" for c in labels] + ["t"]
