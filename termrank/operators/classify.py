@@ -21,9 +21,12 @@ def naive_bayes_model(
 
     ``prior = ln(docs_c / N)``; ``log_prob = ln((x_ct + 1) / (s_c + |V|))`` with ``x_ct`` the
     kept occurrences of t in records of c and ``s_c`` their sum over V (Laplace smoothing).
-    The model is a dense labels x V table by definition, so its grid is the product of the
-    two; V holds at most k terms per label, so the grid is bounded by k times the square of
-    the number of labels, and the vocabulary side is broadcast only below the size check.
+    The model is a dense labels x V table by definition. V holds at most k terms per label,
+    so the table is bounded by k times the square of the number of labels. It is built
+    without a join: the label list, checked against the broadcast bound, is one array that
+    each vocabulary row (spread over the tasks) expands into its row per label. The
+    observed counts are joined to it on (label, term); sides keyed by label are broadcast
+    below the size check.
     """
     vocab = top.select("term").distinct()
     labels = top.select("category").distinct()
@@ -33,6 +36,11 @@ def naive_bayes_model(
     # Labels of the model are corpus labels, and V holds at most k terms per label, so one
     # cheap count of the corpus labels bounds every small side below.
     label_count = docs.count()
+    if label_count > joins.BROADCAST_MAX_ROWS:
+        raise ValueError(
+            f"a dense naive Bayes model over {label_count} labels would hold more than "
+            f"{label_count} x {label_count} rows; group the labels first"
+        )
     small = label_count * max(k, 1) <= joins.BROADCAST_MAX_ROWS
 
     def side(df):
@@ -45,7 +53,8 @@ def naive_bayes_model(
         .agg(F.count(F.lit(1)).alias("x"))
     )
     s = x.groupBy("category").agg(F.sum("x").alias("s"))
-    grid = labels.crossJoin(side(vocab))
+    label_list = labels.select(F.array_sort(F.collect_list("category"))).scalar()
+    grid = vocab.select(F.explode(label_list).alias("category"), "term")
     return (
         grid.join(x, ["category", "term"], "left")
         .join(side(s), "category", "left")
