@@ -17,7 +17,14 @@ from termrank.operators import corpus as corpus_ops
 from termrank.operators import counts, scoring
 from termrank.sources import review_lines as raw_lines
 from termrank.sources.fs import is_dir
-from termrank.streaming.sinks import compact, read_current, read_log, write_batch
+from termrank.streaming.sinks import (
+    compact,
+    publish,
+    read_current,
+    read_log,
+    read_published,
+    write_batch,
+)
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -119,21 +126,26 @@ def start_top_terms(
     The running counts are a stateful aggregate restored from the checkpoint on restart. In
     complete output mode each batch hands over the whole current count table straight from
     the state store, so republishing costs one pass over the state, however many batches
-    came before. ``<out>/published`` is rewritten from it after every batch.
+    came before. After every batch the ranking is published as a new version under
+    ``<out>/published``; readers take the newest complete one, so a batch that fails while
+    publishing never leaves them without a ranking.
     """
     published = f"{out.rstrip('/')}/published"
 
     def handle(df: DataFrame, batch_id: int) -> None:
         state = df.persist()
-        top_terms_from_counts(state, k).write.mode("overwrite").parquet(published)
+        publish(top_terms_from_counts(state, k), published, batch_id)
         state.unpersist()
 
     return _start(_label_and_pair_counts(reviews, stop), "complete", checkpoint, handle, trigger)
 
 
+TOP_TERMS_SCHEMA = "category string, rank int, term string, chi2 double"
+
+
 def read_top_terms(spark: SparkSession, out: str) -> DataFrame:
-    """The ranking published after the newest batch."""
-    return spark.read.parquet(f"{out.rstrip('/')}/published")
+    """The ranking published after the newest completed batch (empty before the first)."""
+    return read_published(spark, f"{out.rstrip('/')}/published", TOP_TERMS_SCHEMA)
 
 
 # Raw line validation ---------------------------------------------------------------------------
@@ -199,7 +211,9 @@ def start_windowed_volume(
     passed on the stream's clock (the newest arrival time seen): those rows are final, since
     any record still to come for them is late by definition. The running state holds one
     row per day and category; in complete output mode each batch receives it whole, so the
-    current table ``<out>/windows`` is replaced without re-reading earlier output.
+    current tables are republished without re-reading earlier output. Both are published
+    as a new version per batch (``<out>/windows`` and ``<out>/final``), and readers take
+    the newest complete version.
     """
     root = out.rstrip("/")
     start = utc_day_start("review_time")
@@ -216,20 +230,29 @@ def start_windowed_volume(
     )
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{root}/windows")
-        current = df.sparkSession.read.parquet(f"{root}/windows")
+        publish(df, f"{root}/windows", batch_id)
+        current = df.sparkSession.read.parquet(f"{root}/windows/batch_id={batch_id}")
         clock = current.select(F.max("last_arrival")).scalar()
         deadline = F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_days} DAYS")
-        current.where(deadline < clock).drop("last_arrival").write.mode("overwrite").parquet(
-            f"{root}/final"
-        )
+        publish(current.where(deadline < clock).drop("last_arrival"), f"{root}/final", batch_id)
 
     return _start(volume, "complete", checkpoint, handle, trigger)
 
 
+WINDOW_SCHEMA = "window_start timestamp, category string, reviews bigint, late bigint"
+
+
 def read_windowed_volume(spark: SparkSession, out: str) -> DataFrame:
     """Current counts of every window seen so far, final or still open."""
-    return spark.read.parquet(f"{out.rstrip('/')}/windows").drop("last_arrival")
+    windows = read_published(
+        spark, f"{out.rstrip('/')}/windows", f"{WINDOW_SCHEMA}, last_arrival timestamp"
+    )
+    return windows.drop("last_arrival")
+
+
+def read_final_windows(spark: SparkSession, out: str) -> DataFrame:
+    """The windows whose lateness allowance had passed at the newest completed batch."""
+    return read_published(spark, f"{out.rstrip('/')}/final", WINDOW_SCHEMA)
 
 
 # First appearance of terms ------------------------------------------------------------------------

@@ -1,4 +1,5 @@
-"""Exactly-once micro-batch sinks: a change log keyed by batch id and a replaced snapshot."""
+"""Exactly-once micro-batch sinks: a change log keyed by batch id, snapshots of it, and
+versioned publication of whole results."""
 
 from __future__ import annotations
 
@@ -81,3 +82,34 @@ def compact(spark: SparkSession, root: str, keys: list[str], schema: str) -> int
     current = read_current(spark, root, keys, schema)
     current.write.mode("overwrite").parquet(f"{_snapshots(root)}/upto={newest}")
     return int(newest)
+
+
+def publish(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write a whole current result as version ``batch_id`` under ``root``.
+
+    The version is complete once its ``_SUCCESS`` marker exists; :func:`read_published`
+    only reads complete versions, so a batch that dies while writing leaves the previous
+    version readable, and a replayed batch rewrites its own version.
+    """
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+
+
+def newest_published(spark: SparkSession, root: str) -> int | None:
+    """The newest complete version under ``root``, or None."""
+    root = root.rstrip("/")
+    ids = [
+        int(n.split("=", 1)[1])
+        for n in child_names(spark, root)
+        if n.startswith(f"{BATCH_COLUMN}=") and exists(spark, f"{root}/{n}/_SUCCESS")
+    ]
+    return max(ids) if ids else None
+
+
+def read_published(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """The newest complete version under ``root`` (an empty frame of ``schema`` when none)."""
+    version = newest_published(spark, root)
+    if version is None:
+        if schema is None:
+            raise FileNotFoundError(f"nothing published under {root}")
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{root.rstrip('/')}/{BATCH_COLUMN}={version}")

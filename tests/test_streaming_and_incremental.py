@@ -123,9 +123,23 @@ def test_windowed_volume_and_first_seen_streams(spark, sf001):
     _write_part(reviews, source, 0)
     run_all()
     assert rows(jobs.read_windowed_volume(spark, f"{root}/out/w")) == rows(windowed_category_volume(reviews))
-    final = spark.read.parquet(f"{root}/out/w/final")
+    final = jobs.read_final_windows(spark, f"{root}/out/w")
     clock = reviews.agg(F.max("arrival_time")).first()[0]
     assert final.count() > 0
     assert final.agg(F.max("window_start")).first()[0] < clock
     corpus = project_corpus(reviews, extra_cols=("review_time",))
     assert rows(jobs.read_term_first_seen(spark, f"{root}/out/f")) == rows(term_first_seen(corpus, stop))
+
+
+def test_readers_skip_an_unfinished_published_version(spark):
+    from termrank.streaming.sinks import publish, read_published
+
+    root = work_path(spark, "tests", "published", unique=True)
+    schema = "category string, n bigint"
+    assert read_published(spark, root, schema).count() == 0
+    publish(spark.createDataFrame([("Tea", 1)], schema), root, 0)
+    publish(spark.createDataFrame([("Tea", 2)], schema), root, 1)
+    # Batch 2 dies while writing: its files are there, its commit marker is not.
+    publish(spark.createDataFrame([("Tea", 3)], schema), root, 2)
+    os.remove(os.path.join(root, "batch_id=2", "_SUCCESS"))
+    assert [tuple(r) for r in read_published(spark, root).collect()] == [("Tea", 2)]
