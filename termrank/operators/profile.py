@@ -134,7 +134,10 @@ def repeated_texts(reviews: DataFrame) -> DataFrame:
 
     A first pass groups a 64-bit hash of each text with its review id and label, a shuffle of
     small fixed-size rows; only texts whose hash is shared by two reviews are shuffled in
-    full for the exact, byte-for-byte grouping (which also separates hash collisions).
+    full for the exact, byte-for-byte grouping (which also separates hash collisions). The
+    shared hashes (one row each) are broadcast after their size check, so a stock phrase
+    repeated by a third of all reviews is filtered where its rows are; the exact grouping
+    then counts distinct ids with partial aggregation.
     """
     texts = reviews.where(F.col("review_text").isNotNull()).select(
         F.xxhash64("review_text").alias("_h"), "review_id", "category", "review_text"
@@ -145,7 +148,7 @@ def repeated_texts(reviews: DataFrame) -> DataFrame:
         .where(F.col("_ids") >= 2)
         .select("_h")
     )
-    shared = texts.join(candidates, "_h", "left_semi")
+    shared = texts.join(broadcast_if_small(candidates), "_h", "left_semi")
     return (
         shared.groupBy(F.col("review_text").alias("text"))
         .agg(
