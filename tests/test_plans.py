@@ -47,3 +47,22 @@ def test_report_job_uses_no_python(spark, sf001):
     df = queries.format_report(spark, sf001)
     df.collect()
     assert "EvalPython" not in _explain(df)
+
+
+def test_trend_counts_only_selected_pairs(spark, sf001):
+    df = queries.term_trend_by_month(spark, sf001)
+    plan = _final(df)
+    # The selected pairs are broadcast into a semi-join ahead of the count, so records are
+    # reduced to selected pairs inside the tasks before any shuffle of their terms.
+    assert "LeftSemi" in plan and "BroadcastHashJoin" in plan
+    semi_at = plan.index("LeftSemi")
+    assert plan.count("Generate explode") == 1
+    assert plan.index("Generate explode") > semi_at
+    assert "EvalPython" not in plan
+
+
+def test_reviewer_ranking_limits_before_the_shuffle(spark, sf001):
+    plan = _final(queries.top_terms_by_reviewer(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert plan.count("Generate explode") == 1
+    assert "EvalPython" not in plan
