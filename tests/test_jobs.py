@@ -113,6 +113,27 @@ def test_raw_file_jobs(spark):
     assert not os.path.exists(bad_out)
 
 
+
+def test_raw_records_name_the_first_malformed_line(spark):
+    # Made-up raw lines: malformed lines in two files, a blank line before one of them.
+    lines = [
+        ("a.jsonl", 1, '{"category": "Tea", "reviewText": "mint"}'),
+        ("c.jsonl", 1, "not json"),
+        ("b.jsonl", 1, '{"category": "Tea", "reviewText": "green"}'),
+        ("b.jsonl", 2, "   "),
+        ("b.jsonl", 3, '{"category": "Tea"'),
+        ("b.jsonl", 4, "[1, 2]"),
+    ]
+    files = work_path(spark, "tests", "raw-first-bad", unique=True)
+    write_text_files(spark.createDataFrame(lines, "file_name string, line_no long, value string"), files, "file_name", "line_no")
+    with pytest.raises(MalformedRecordError, match="b.jsonl at line 3"):
+        jobs.raw_records(spark, files)
+    good = work_path(spark, "tests", "raw-all-good", unique=True)
+    write_text_files(spark.createDataFrame(lines[:1] + lines[2:4], "file_name string, line_no long, value string"), good, "file_name", "line_no")
+    assert sorted(tuple(r) for r in jobs.raw_records(spark, good).collect()) == [
+        ("a.jsonl", "Tea", "mint"), ("b.jsonl", "Tea", "green")
+    ]
+
 def test_command_line(spark, tmp_path):
     from termrank.cli import main
 
