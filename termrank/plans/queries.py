@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from termrank.operators import corpus as corpus_ops
 from termrank.operators import counts, profile, report, scoring
 from termrank.plans import jobs
+from termrank.functions.labels import helpfulness_label
 from termrank.functions.time import utc_month
 from termrank.session import materialize, work_path
 from termrank.sources import corpus_size as size_files
@@ -203,6 +204,14 @@ def top_terms_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top(spark, data_dir, corpus=corpus).withColumnRenamed("category", "rating")
 
 
+def top_terms_by_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 75 terms of reviews readers found helpful, unhelpful or did not rate, each class
+    scored against the other two."""
+    reviews = _reviews(spark, data_dir).withColumn("helpfulness", helpfulness_label())
+    corpus = corpus_ops.project_corpus(reviews, label_col="helpfulness")
+    return _top(spark, data_dir, corpus=corpus).withColumnRenamed("category", "helpfulness")
+
+
 def top_terms_monthly(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Top ``k`` terms per label within each UTC calendar month, each month its own corpus."""
     reviews = _reviews(spark, data_dir)

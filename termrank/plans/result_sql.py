@@ -401,6 +401,19 @@ TOP_TERMS_BY_RATING = _labelled_top(
     "rating",
 )
 
+TOP_TERMS_BY_HELPFULNESS = _labelled_top(
+    """corpus AS (
+  SELECT CASE WHEN helpful IS NULL OR len(helpful) <> 2 OR helpful[1] IS NULL
+                   OR helpful[2] IS NULL OR helpful[2] <= 0 THEN 'unrated'
+              WHEN helpful[1] * 2 >= helpful[2] THEN 'helpful'
+              ELSE 'unhelpful' END AS category,
+         coalesce(review_text, '') AS text
+  FROM reviews
+)""",
+    75,
+    "helpfulness",
+)
+
 TOP_TERMS_SUMMARY_TEXT = _labelled_top(
     "corpus AS (SELECT coalesce(category, '') AS category, coalesce(summary, '') AS text FROM reviews)",
     75,

@@ -117,3 +117,24 @@ def test_calendar_queries_ignore_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == utc
+
+
+def test_helpfulness_label_handles_odd_vote_pairs(spark):
+    from termrank.functions.labels import helpfulness_label
+
+    cases = [
+        (None, "unrated"),
+        ([], "unrated"),
+        ([3], "unrated"),
+        ([1, 2, 3], "unrated"),
+        ([0, 0], "unrated"),
+        ([None, 4], "unrated"),
+        ([2, None], "unrated"),
+        ([2, 4], "helpful"),
+        ([4, 4], "helpful"),
+        ([1, 4], "unhelpful"),
+        ([0, 7], "unhelpful"),
+    ]
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "i int, helpful array<bigint>")
+    got = {r.i: r.label for r in df.select("i", helpfulness_label().alias("label")).collect()}
+    assert got == {i: label for i, (_, label) in enumerate(cases)}
