@@ -74,3 +74,28 @@ def occurrence_terms(corpus: DataFrame, stop: DataFrame, min_length: int = 1) ->
     if min_length > 1:
         kept = kept.where(F.length("term") >= min_length)
     return kept
+
+
+def flagged_terms(corpus: DataFrame, stop: DataFrame | None = None, min_length: int = 1) -> DataFrame:
+    """One row per kept token occurrence with ``first``, true on its term's first occurrence
+    in the record: ``category, term, first`` plus any extra columns.
+
+    Counting rows gives occurrence counts and counting flags gives record counts, so both
+    come from one tokenization and one explode, with no record id. Each record's tokens are
+    sorted, and a token is first when it differs from the one before it. ``stop=None``
+    keeps stop words (for measuring them).
+    """
+    keep = [c for c in corpus.columns if c != "text"]
+    tokens = F.array_sort(tokenize("text"))
+
+    def flag(term, i):
+        first = F.when(i == 0, F.lit(True)).otherwise(F.element_at("_sorted", i) != term)
+        return F.struct(term.alias("term"), first.alias("first"))
+
+    exploded = corpus.select(*keep, tokens.alias("_sorted")).select(
+        *keep, F.explode(F.transform("_sorted", flag)).alias("_t")
+    ).select(*keep, "_t.term", "_t.first")
+    kept = exploded if stop is None else drop_stop_words(exploded, stop)
+    if min_length > 1:
+        kept = kept.where(F.length("term") >= min_length)
+    return kept

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termrank.operators.corpus import document_terms, occurrence_terms
+from termrank.operators.corpus import document_terms, flagged_terms, occurrence_terms
 from termrank.operators.joins import broadcast_if_small, has_at_most
 
 COUNTING_MODES = ("document", "occurrence")
@@ -174,11 +174,16 @@ def contingency_table(
 
 
 def global_term_totals(corpus: DataFrame, stop: DataFrame) -> DataFrame:
-    """Corpus-wide frequency of each kept term: ``term, docs, occurrences, categories``."""
-    docs = term_totals(document_frequency(corpus, stop)).select(
-        "term", F.col("total").alias("docs"), "categories"
+    """Corpus-wide frequency of each kept term: ``term, docs, occurrences, categories``.
+
+    One tokenization gives both counts (:func:`flagged_terms`); the pair table carries
+    both, aggregated partially before each shuffle.
+    """
+    pairs = flagged_terms(corpus, stop).groupBy("category", "term").agg(
+        F.count(F.when(F.col("first"), 1)).alias("docs"), F.count(F.lit(1)).alias("occurrences")
     )
-    occurrences = term_totals(term_counts(corpus, stop)).select(
-        "term", F.col("total").alias("occurrences")
+    return pairs.groupBy("term").agg(
+        F.sum("docs").cast("long").alias("docs"),
+        F.sum("occurrences").cast("long").alias("occurrences"),
+        F.count(F.lit(1)).alias("categories"),
     )
-    return docs.join(occurrences, "term").select("term", "docs", "occurrences", "categories")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termrank.functions.text import strip_whitespace, tokenize
 from termrank.functions.time import MICROS_PER_DAY, utc_day_start, utc_month
-from termrank.operators.corpus import document_terms, occurrence_terms
+from termrank.operators.corpus import document_terms, flagged_terms, occurrence_terms
 from termrank.operators.counts import pair_counts
 from termrank.operators.joins import broadcast_if_small, drop_stop_words, stop_set
 
@@ -79,31 +79,26 @@ def _empty_docs_by_join(corpus: DataFrame, stop: DataFrame) -> DataFrame:
 
 
 def stopword_hits(corpus: DataFrame, stop: DataFrame) -> DataFrame:
-    """Per stop word (matching nothing included): token ``occurrences`` and ``docs`` it removes."""
-    words = broadcast_if_small(stop.select("term").distinct())
-    occurrences = (
-        corpus.select(F.explode(tokenize("text")).alias("term"))
-        .join(words, "term", "left_semi")
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
-    docs = (
-        corpus.select(F.explode(F.array_distinct(tokenize("text"))).alias("term"))
-        .join(words, "term", "left_semi")
+    """Per stop word (matching nothing included): token ``occurrences`` and ``docs`` it removes.
+
+    One tokenization gives both counts (:func:`flagged_terms`), aggregated partially before
+    the shuffle on the word.
+    """
+    words = stop.select("term").distinct()
+    hits = (
+        flagged_terms(corpus.select("text"))
+        .join(broadcast_if_small(words), "term", "left_semi")
         .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("docs"))
-    )
-    return (
-        stop.select("term")
-        .distinct()
-        .join(occurrences, "term", "left")
-        .join(docs, "term", "left")
-        .select(
-            "term",
-            F.coalesce("occurrences", F.lit(0)).alias("occurrences"),
-            F.coalesce("docs", F.lit(0)).alias("docs"),
+        .agg(
+            F.count(F.lit(1)).alias("occurrences"),
+            F.count(F.when(F.col("first"), 1)).alias("docs"),
         )
     )
+    return words.join(hits, "term", "left").select(
+        "term",
+        F.coalesce("occurrences", F.lit(0)).alias("occurrences"),
+        F.coalesce("docs", F.lit(0)).alias("docs"),
+    )
 
 
 def label_variants(reviews: DataFrame, label: str = "category") -> DataFrame:

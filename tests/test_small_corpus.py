@@ -131,3 +131,23 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     one = ranked(reviews.coalesce(1))
     shuffled = ranked(reviews.orderBy(F.xxhash64("review_id", "arrival_time")).repartition(7))
     assert one == shuffled
+
+
+def test_flagged_terms_give_document_and_occurrence_counts(spark):
+    from pyspark.sql import functions as F
+
+    from termrank.operators.corpus import flagged_terms
+    from termrank.operators.counts import document_frequency, term_counts
+
+    # Made-up texts: repeats in and across records, case variants, a duplicate record, empties.
+    rows = SMALL + [("Tea", "mint MINT mint tea, Tea"), ("Tea", "mint MINT mint tea, Tea"), ("Tea", "b a b a")]
+    corpus = _corpus(spark, rows)
+    stop = _stop(spark, SMALL_STOP)
+    flagged = flagged_terms(corpus, stop).groupBy("category", "term").agg(
+        F.count(F.when(F.col("first"), 1)).alias("docs"), F.count(F.lit(1)).alias("occ")
+    )
+    got = {(r.category, r.term): (r.docs, r.occ) for r in flagged.collect()}
+    docs = {(r.category, r.term): r.a for r in document_frequency(corpus, stop).collect()}
+    occ = {(r.category, r.term): r.a for r in term_counts(corpus, stop).collect()}
+    assert got == {key: (docs[key], occ[key]) for key in occ}
+    assert got[("Tea", "mint")] == (4, 8)
