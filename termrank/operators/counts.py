@@ -187,3 +187,31 @@ def global_term_totals(corpus: DataFrame, stop: DataFrame) -> DataFrame:
         F.sum("occurrences").cast("long").alias("occurrences"),
         F.count(F.lit(1)).alias("categories"),
     )
+
+
+def pair_counts_both_modes(corpus: DataFrame, stop: DataFrame) -> DataFrame:
+    """``category, term, docs, occ``: record and occurrence counts of every observed pair,
+    from one tokenization (:func:`flagged_terms`), aggregated partially before the shuffle."""
+    return flagged_terms(corpus, stop).groupBy("category", "term").agg(
+        F.count(F.when(F.col("first"), 1)).alias("docs"), F.count(F.lit(1)).alias("occ")
+    )
+
+
+def contingency_tables_both_modes(pairs: DataFrame, corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(document cells, occurrence cells)`` of every observed pair.
+
+    ``pairs`` comes from :func:`pair_counts_both_modes`; pass it written to storage, since
+    each mode reads a different column of it (column pruning would otherwise give each mode
+    its own aggregate and tokenize the text twice). Each mode's cells are then built as in
+    :func:`contingency_table`, with the label-count check taken once on the corpus labels.
+    """
+    docs = category_docs(corpus)
+    few_labels = has_at_most(docs)
+    n = corpus_size(corpus)
+    doc_pairs = pairs.select("category", "term", F.col("docs").alias("a"))
+    occ_pairs = pairs.select("category", "term", F.col("occ").alias("a"))
+    occ_sizes = occ_pairs.groupBy("category").agg(F.sum("a").alias("m"))
+    return (
+        contingency_cells(doc_pairs, docs.withColumnRenamed("docs", "m"), n, few_labels=few_labels),
+        contingency_cells(occ_pairs, occ_sizes, n, few_labels=few_labels),
+    )

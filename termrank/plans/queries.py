@@ -270,9 +270,13 @@ def selected_term_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_summary_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score distribution per label under both counting modes."""
+    """Score distribution per label under both counting modes, from one tokenization: the
+    pair table with both counts is written once and read by each mode."""
+    corpus = _corpus(spark, data_dir)
+    pairs = materialize(counts.pair_counts_both_modes(corpus, _stop(spark, data_dir)), "pair_counts")
+    doc_cells, occ_cells = counts.contingency_tables_both_modes(pairs, corpus)
     return profile.score_summary_by_category(
-        chi_square_scores(spark, data_dir), chi_square_scores_occurrence(spark, data_dir)
+        scoring.chi_square_scores(doc_cells), scoring.chi_square_scores(occ_cells)
     )
 
 

@@ -66,3 +66,10 @@ def test_reviewer_ranking_limits_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert plan.count("Generate explode") == 1
     assert "EvalPython" not in plan
+
+
+def test_score_summary_tokenizes_once(spark, sf001):
+    # The text is tokenized once, into the written pair table; scoring both modes reads it.
+    plan = _final(queries.score_summary_by_category(spark, sf001))
+    assert plan.count("Generate explode") == 0
+    assert "EvalPython" not in plan
