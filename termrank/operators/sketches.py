@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termrank.functions.text import tokenize
-from termrank.operators.corpus import document_terms, occurrence_terms
+from termrank.operators.corpus import occurrence_terms
+from termrank.operators.counts import document_frequency
 from termrank.operators.joins import has_at_most
 
 
@@ -41,17 +42,14 @@ def approx_length_quantiles(corpus: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def sketch_widths(terms: DataFrame, epsilon: float) -> DataFrame:
+def sketch_widths(pairs: DataFrame, records: DataFrame, epsilon: float) -> DataFrame:
     """Count-min width per label so the expected overcount is ``epsilon`` times its records.
 
-    A label's sketch absorbs all its (record, term) incidences; with width
-    ``e * incidences / (epsilon * records)`` each row of the sketch overcounts by more than
-    ``epsilon * records`` with probability at most ``1/e``.
+    A label's sketch absorbs all its (record, term) incidences, the sum of ``a`` over its
+    pairs; with width ``e * incidences / (epsilon * records)`` each row of the sketch
+    overcounts by more than ``epsilon * records`` with probability at most ``1/e``.
     """
-    per_label = terms.groupBy("category").agg(
-        F.count(F.lit(1)).alias("_incidences"),
-        F.max("_records").alias("_records"),
-    )
+    per_label = pairs.groupBy("category").agg(F.sum("a").alias("_incidences")).join(records, "category")
     width = F.ceil(F.lit(math.e) * F.col("_incidences") / (F.lit(epsilon) * F.col("_records")))
     return per_label.select("category", F.greatest(width, F.lit(16)).cast("long").alias("width"))
 
@@ -63,7 +61,11 @@ def _probes(df: DataFrame, widths: DataFrame, depth: int) -> DataFrame:
 
 
 def approx_term_document_counts(
-    corpus: DataFrame, stop: DataFrame, epsilon: float = 0.001, delta: float = 0.01
+    corpus: DataFrame,
+    stop: DataFrame,
+    epsilon: float = 0.001,
+    delta: float = 0.01,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """Count-min estimates of per-label record counts for every observed (label, term) pair.
 
@@ -71,21 +73,31 @@ def approx_term_document_counts(
     :func:`sketch_widths`; it never undercounts, and overcounts by more than ``epsilon``
     times the label's record count with probability at most ``delta`` per pair. Its size
     depends on labels and text length, not on the vocabulary.
+
+    A cell is the sum of the counts of the terms hashed to it, and sums commute, so the
+    sketch is folded from the pair counts (``pairs``: ``category, term, a`` as
+    :func:`document_frequency` gives them, computed when not passed): record incidences are
+    combined per pair inside the tasks first, exactly as a combiner would. The pairs are
+    also the observed pairs the estimates are listed for, so a caller passing them written
+    to storage tokenizes the text once.
     """
     depth = max(1, math.ceil(math.log(1.0 / delta)))
     records = corpus.groupBy("category").agg(F.count(F.lit(1)).alias("_records"))
     few_labels = has_at_most(records)
-    terms = document_terms(corpus, stop).select("category", "term")
+    if pairs is None:
+        pairs = document_frequency(corpus, stop)
+    pairs = pairs.select("category", "term", "a")
 
     def side(df):
         return F.broadcast(df) if few_labels else df
 
-    widths = side(sketch_widths(terms.join(side(records), "category"), epsilon))
+    widths = side(sketch_widths(pairs, side(records), epsilon))
     sketch = (
-        _probes(terms, widths, depth)
+        _probes(pairs, widths, depth)
         .groupBy("category", "row", "bucket")
-        .agg(F.count(F.lit(1)).alias("cell"))
+        .agg(F.sum("a").alias("cell"))
+    )
+    estimates = _probes(pairs.select("category", "term"), widths, depth).join(
+        sketch, ["category", "row", "bucket"]
     )
-    pairs = terms.distinct()
-    estimates = _probes(pairs, widths, depth).join(sketch, ["category", "row", "bucket"])
-    return estimates.groupBy("category", "term").agg(F.min("cell").alias("a_est"))
+    return estimates.groupBy("category", "term").agg(F.min("cell").cast("long").alias("a_est"))

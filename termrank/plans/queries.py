@@ -446,10 +446,14 @@ def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_term_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count-min estimates of per-label record counts of every observed term."""
+    """Count-min estimates of per-label record counts of every observed term; the pair counts
+    the sketch is folded from are written once and read by its three steps."""
     from termrank.operators.sketches import approx_term_document_counts as estimate
 
-    return estimate(_corpus(spark, data_dir), _stop(spark, data_dir))
+    corpus = _corpus(spark, data_dir)
+    stop = _stop(spark, data_dir)
+    pairs = materialize(counts.document_frequency(corpus, stop), "document_frequency")
+    return estimate(corpus, stop, pairs=pairs)
 
 
 # Classifiers -----------------------------------------------------------------------------------
