@@ -1,6 +1,8 @@
 """Named queries over a data folder holding the landed tables as ``<name>.parquet``.
 
-Each function takes ``(spark, data_dir)`` and returns a DataFrame. The tables are
+Each function takes ``(spark, data_dir)`` and returns a DataFrame. Queries that write a
+table and return it read back write to a folder of their own per call, so a later call on
+other data never changes the rows of a DataFrame returned earlier. The tables are
 ``reviews`` (review records), ``review_lines`` (raw JSON Lines files, one row per line),
 ``stop_lines`` (stop-word files), ``count_lines`` (corpus-size files) and ``report_lines``
 (saved reports). Jobs that write files put them under the session's work folder
@@ -72,7 +74,7 @@ def kept_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per review id, the earliest delivery; also written as a table."""
     deduped = profile.dedupe_reviews(read_table(spark, data_dir, "reviews"))
-    path = work_path(spark, "dedupe_reviews")
+    path = work_path(spark, "dedupe_reviews", unique=True)
     deduped.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -314,7 +316,7 @@ def saved_report_term_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole document-mode run: report file with dictionary line, and the size file."""
     return jobs.run_term_report(
-        spark, _corpus(spark, data_dir), _stop(spark, data_dir), work_path(spark, "term_report")
+        spark, _corpus(spark, data_dir), _stop(spark, data_dir), work_path(spark, "term_report", unique=True)
     )
 
 
@@ -324,7 +326,7 @@ def term_report_occurrence_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         _corpus(spark, data_dir),
         _stop(spark, data_dir),
-        work_path(spark, "term_report_occurrence"),
+        work_path(spark, "term_report_occurrence", unique=True),
         counting="occurrence",
         decimals=None,
     )
@@ -333,7 +335,7 @@ def term_report_occurrence_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_dictionary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved run: its lines plus a dictionary line, written one text file per run."""
     return jobs.run_append_dictionary(
-        spark, read_table(spark, data_dir, "report_lines"), work_path(spark, "append_dictionary")
+        spark, read_table(spark, data_dir, "report_lines"), work_path(spark, "append_dictionary", unique=True)
     )
 
 
@@ -342,7 +344,7 @@ def score_map_job(spark: SparkSession, data_dir: str, n: int | None = None) -> D
     if n is None:
         n = read_table(spark, data_dir, "reviews").count()
     return jobs.run_score_maps(
-        spark, _corpus(spark, data_dir), _stop(spark, data_dir), work_path(spark, "score_maps"), n
+        spark, _corpus(spark, data_dir), _stop(spark, data_dir), work_path(spark, "score_maps", unique=True), n
     )
 
 
@@ -352,7 +354,7 @@ def score_map_job(spark: SparkSession, data_dir: str, n: int | None = None) -> D
 def scan_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw review lines as JSON Lines files (one per file name, in line order) and
     read them back as text, one row per line with its file and line number."""
-    path = work_path(spark, "review_files")
+    path = work_path(spark, "review_files", unique=True)
     write_text_files(read_table(spark, data_dir, "review_lines"), path, "file_name", "line_no")
     return read_numbered_lines(spark, path)
 

@@ -170,3 +170,14 @@ def test_report_text_stays_ordered_across_part_files(spark):
         spark.conf.set(key, before)
     assert len([n for n in os.listdir(out) if n.startswith("part-")]) > 1
     assert _lines(spark, out) == [f"<{c}> t:1.00" for c in labels] + ["t"]
+
+
+def test_written_results_stay_with_their_call(spark, sf001, odd_dir):
+    from termrank.plans import queries
+
+    first = queries.dedupe_reviews(spark, sf001)
+    before = first.count()
+    queries.dedupe_reviews(spark, odd_dir).count()
+    # The second call wrote its own folder, so the first result still reads its own rows.
+    assert first.count() == before
+    assert before == spark.read.parquet(f"{sf001}/reviews.parquet").select("review_id").distinct().count()
