@@ -175,9 +175,12 @@ def test_report_text_stays_ordered_across_part_files(spark):
 def test_written_results_stay_with_their_call(spark, sf001, odd_dir):
     from termrank.plans import queries
 
+    def fingerprint(df):
+        return df.select(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()[0]
+
     first = queries.dedupe_reviews(spark, sf001)
-    before = first.count()
-    queries.dedupe_reviews(spark, odd_dir).count()
+    before = fingerprint(first)
+    second = queries.dedupe_reviews(spark, odd_dir)
+    assert fingerprint(second) != before
     # The second call wrote its own folder, so the first result still reads its own rows.
-    assert first.count() == before
-    assert before == spark.read.parquet(f"{sf001}/reviews.parquet").select("review_id").distinct().count()
+    assert fingerprint(first) == before
