@@ -136,6 +136,11 @@ def classification_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
+# Largest feature space the logistic model takes: Spark ML's default CountVectorizer
+# vocabulary size, 2^18 terms.
+MAX_FEATURES = 1 << 18
+
+
 def logistic_category_classifier(
     records: DataFrame,
     stop: DataFrame,
@@ -157,7 +162,9 @@ def logistic_category_classifier(
 
     vocab = top.select("term").distinct()
     # The feature space is the selected vocabulary, at most k terms per label; it is read
-    # once to name the vector positions.
+    # once to name the vector positions, within Spark ML's default vocabulary bound.
+    if not joins.has_at_most(vocab, MAX_FEATURES):
+        raise ValueError(f"more than {MAX_FEATURES} selected terms; select fewer terms per label")
     vocabulary = [r["term"] for r in vocab.orderBy("term").collect()]
     # Only vocabulary terms become features, so each record gathers just those (bounded by
     # its own length) rather than every kept token.
