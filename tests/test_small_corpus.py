@@ -1,6 +1,8 @@
 """Hand-checked cells and scores on tiny corpora built in the test, both counting modes."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from termrank.operators.corpus import project_corpus
 from termrank.operators.counts import contingency_table
@@ -151,3 +153,41 @@ def test_flagged_terms_give_document_and_occurrence_counts(spark):
     occ = {(r.category, r.term): r.a for r in term_counts(corpus, stop).collect()}
     assert got == {key: (docs[key], occ[key]) for key in occ}
     assert got[("Tea", "mint")] == (4, 8)
+
+
+def _python_counts(rows, stop):
+    """Record and occurrence counts per (category, term), computed directly in Python."""
+    import re
+    from collections import Counter
+
+    docs, occ = Counter(), Counter()
+    for category, text in rows:
+        label = category if category is not None else ""
+        tokens = [t.lower() for t in re.findall("[A-Za-z]+", text or "")]
+        kept = [t for t in tokens if t not in stop]
+        occ.update((label, t) for t in kept)
+        docs.update((label, t) for t in set(kept))
+    return {key: (docs[key], occ[key]) for key in occ}
+
+
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["A", "B", None]),
+            st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("abAB ,'9é")), max_size=30)),
+        ),
+        max_size=12,
+    )
+)
+@settings(max_examples=25, deadline=None)
+def test_flagged_terms_match_direct_counting(spark, rows):
+    from pyspark.sql import functions as F
+
+    from termrank.operators.corpus import flagged_terms
+
+    stop = ["b"]
+    flagged = flagged_terms(_corpus(spark, rows), _stop(spark, stop)).groupBy("category", "term").agg(
+        F.count(F.when(F.col("first"), 1)).alias("docs"), F.count(F.lit(1)).alias("occ")
+    )
+    got = {(r.category, r.term): (r.docs, r.occ) for r in flagged.collect()}
+    assert got == _python_counts(rows, set(stop))
