@@ -1,4 +1,5 @@
-"""Column expressions shared by the operators: text cleanup, tokenizing, scoring, formatting."""
+"""Column expressions shared by the operators: text cleanup, tokenizing, scoring, formatting,
+derived labels."""
 
 from termrank.functions.text import (
     WHITESPACE_CLASS,
@@ -8,6 +9,7 @@ from termrank.functions.text import (
     tokenize,
 )
 from termrank.functions.chi import chi_square, chi_square_denominator
+from termrank.functions.labels import helpfulness_label
 
 __all__ = [
     "WHITESPACE_CLASS",
@@ -15,6 +17,7 @@ __all__ = [
     "chi_square_denominator",
     "format_full_precision",
     "format_two_decimals",
+    "helpfulness_label",
     "strip_whitespace",
     "tokenize",
 ]
