@@ -50,3 +50,47 @@ def term_trend_by_month(corpus: DataFrame, stop: DataFrame, top: DataFrame) -> D
             (F.col("docs") - F.lag("docs").over(per_pair)).alias("change"),
         )
     )
+
+
+def term_bursts(
+    trend: DataFrame, window_months: int = 3, ratio: int = 2, min_docs: int = 3
+) -> DataFrame:
+    """Months in which a selected term jumps well above its recent level in its label.
+
+    ``trend`` is :func:`term_trend_by_month` output. A month is a burst when the term's
+    ``docs`` are at least ``min_docs`` and more than ``ratio`` times their average over the
+    label's previous ``window_months`` months with records (fewer at the start; never the
+    first month). The comparison is made on whole counts, ``docs * n > ratio * sum``, so
+    it is exact. Output: ``category, rank, term, month, docs, share, trailing_docs, lift``
+    (``lift`` is null when the trailing average is 0). The window holds one (label, term)
+    with one row per month.
+    """
+    previous = (
+        Window.partitionBy("category", "term").orderBy("month").rowsBetween(-window_months, -1)
+    )
+    with_prev = trend.select(
+        "category",
+        "rank",
+        "term",
+        "month",
+        "docs",
+        "share",
+        F.sum("docs").over(previous).alias("_sum"),
+        F.count("docs").over(previous).alias("_n"),
+    )
+    trailing = F.col("_sum") / F.col("_n")
+    burst = (
+        (F.col("_n") > 0)
+        & (F.col("docs") >= F.lit(min_docs))
+        & (F.col("docs") * F.col("_n") > F.lit(ratio) * F.col("_sum"))
+    )
+    return with_prev.where(burst).select(
+        "category",
+        "rank",
+        "term",
+        "month",
+        "docs",
+        "share",
+        trailing.alias("trailing_docs"),
+        F.when(F.col("_sum") > 0, F.col("docs") / trailing).alias("lift"),
+    )

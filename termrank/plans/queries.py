@@ -237,6 +237,14 @@ def term_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend(corpus, stop, top)
 
 
+def term_bursts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a category's selected term jumps to over twice its average of the
+    category's previous three months (and to at least three records)."""
+    from termrank.operators.trends import term_bursts
+
+    return term_bursts(term_trend_by_month(spark, data_dir))
+
+
 def top_terms_by_reviewer(
     spark: SparkSession, data_dir: str, min_reviews: int = 20, k: int = 10
 ) -> DataFrame:

@@ -512,3 +512,16 @@ ranked AS (
 SELECT category AS reviewer_id, CAST(reviews AS BIGINT) AS reviews, rank, term, chi2,
        CAST(docs AS BIGINT) AS docs, docs / reviews AS share
 FROM ranked"""
+
+TERM_BURSTS_BY_MONTH = f"""
+WITH trend AS ({TERM_TREND_BY_MONTH}),
+prev AS (
+  SELECT category, rank, term, month, docs, share,
+         sum(docs) OVER w AS s, count(docs) OVER w AS n
+  FROM trend
+  WINDOW w AS (PARTITION BY category, term ORDER BY month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+)
+SELECT category, rank, term, month, docs, share, s / n AS trailing_docs,
+       CASE WHEN s > 0 THEN docs / (s / n) END AS lift
+FROM prev
+WHERE n > 0 AND docs >= 3 AND docs * n > 2 * s"""
