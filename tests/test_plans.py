@@ -73,3 +73,10 @@ def test_score_summary_tokenizes_once(spark, sf001):
     plan = _final(queries.score_summary_by_category(spark, sf001))
     assert plan.count("Generate explode") == 0
     assert "EvalPython" not in plan
+
+
+def test_record_and_occurrence_counts_share_one_tokenization(spark, sf001):
+    for query in (queries.global_term_totals, queries.stopword_hits):
+        plan = _final(query(spark, sf001))
+        assert plan.count("Generate explode") == 1
+        assert "EvalPython" not in plan
