@@ -80,3 +80,15 @@ def test_record_and_occurrence_counts_share_one_tokenization(spark, sf001):
         plan = _final(query(spark, sf001))
         assert plan.count("Generate explode") == 1
         assert "EvalPython" not in plan
+
+
+def test_small_filter_tables_are_broadcast(spark, sf001):
+    # One row per run, one row per shared text hash: both filter the large side in place.
+    from termrank.operators.profile import repeated_texts
+    from termrank.operators.report import append_dictionary
+
+    rows, _ = append_dictionary(spark.read.parquet(f"{sf001}/report_lines.parquet"))
+    shared = repeated_texts(spark.read.parquet(f"{sf001}/reviews.parquet"))
+    for df in (rows, shared):
+        plan = _final(df)
+        assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in plan.splitlines())
