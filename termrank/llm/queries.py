@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termrank.llm.packing import pack, token_pieces
+from termrank.llm.simhash import simhash_components
 from termrank.llm.tokens import decode_ids, default_tokenizer, encode_ids
 from termrank.sources.tables import read_table
 
@@ -31,3 +32,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     pieces = token_pieces(docs, default_tokenizer())
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document and the smallest document of its near-duplicates."""
+    return simhash_components(read_table(spark, data_dir, "documents").select("doc_id", "text"))

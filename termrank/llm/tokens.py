@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
 LEAF_CHARS = 2048
-CACHED_PIECES = 300_000
-SLICE_BYTES = 16_000_000
+CACHED_PIECES = 600_000
+SLICE_BYTES = 6_000_000
 
 
 def default_tokenizer() -> str:
@@ -123,10 +123,19 @@ class TextEncoder:
                 return found[key], other[key]
         return None
 
-    def _learn(self, pieces: list[str]) -> None:
-        short = [p for p in pieces if len(p) <= self.leaf_chars]
-        encoded = self.tokenizer.encode_batch_fast(short, add_special_tokens=False)
-        self.pieces.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(short, encoded))
+    def _learn(self, pieces: list[str]) -> Iterator[bytes]:
+        """Ids of new pieces, encoded many to a call: setting up a call costs more than a piece."""
+        for i in range(0, len(pieces), 500):
+            group = pieces[i : i + 500]
+            short = [p if len(p) <= self.leaf_chars else "" for p in group]
+            encoding = self.tokenizer.encode("\n".join(short), add_special_tokens=False)
+            starts = np.fromiter((a for a, _ in encoding.offsets), np.int64, len(encoding))
+            edges = (4 * np.searchsorted(starts, np.cumsum([0, *(len(p) + 1 for p in short)]))).tolist()
+            ids = np.array(encoding.ids, "<u4").tobytes()
+            for piece, known, a, b in zip(group, short, edges, edges[1:]):
+                if known:
+                    self.pieces[piece] = ids[a:b]
+                yield ids[a:b] if known or not piece else self.encode_piece(piece).astype("<u4").tobytes()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text of a string array, as a binary array."""
@@ -135,11 +144,10 @@ class TextEncoder:
         distinct = coded.dictionary.to_pylist()
         if len(self.pieces) > self.cached:
             self.pieces.clear()
-        self._learn([p for p in distinct if p not in self.pieces])
-        values = [
-            self.pieces[p] if len(p) <= self.leaf_chars else self.encode_piece(p).astype("<u4").tobytes()
-            for p in distinct
-        ]
+        values = list(map(self.pieces.get, distinct))
+        new = [i for i, value in enumerate(values) if value is None]
+        for i, value in zip(new, self._learn([distinct[i] for i in new])):
+            values[i] = value
         flat = np.frombuffer(b"".join(values), "<u4")
         size = np.fromiter(map(len, values), np.int64, len(values)) // 4
         begin = np.cumsum(size) - size
