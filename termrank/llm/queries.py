@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termrank.llm.packing import pack, token_pieces
+from termrank.llm.sharding import shuffle_into_shards
 from termrank.llm.simhash import simhash_components
 from termrank.llm.tokens import decode_ids, default_tokenizer, encode_ids
 from termrank.sources.tables import read_table
@@ -37,3 +38,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and the smallest document of its near-duplicates."""
     return simhash_components(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents shuffled into 40 shards whose row counts are at most one apart."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law")
+    )
+    return shuffle_into_shards(docs, 40).withColumn("grown_shard", F.lit(None).cast("int"))
