@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termrank.llm.packing import pack, token_pieces
+from termrank.llm.pages import main_text
 from termrank.llm.sharding import shuffle_into_shards
 from termrank.llm.simhash import simhash_components
 from termrank.llm.tokens import decode_ids, default_tokenizer, encode_ids
@@ -47,3 +48,8 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law")
     )
     return shuffle_into_shards(docs, 40).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, from the container its host's pages agree on."""
+    return main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
