@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from termrank.llm.packing import pack, token_pieces
 from termrank.llm.pages import main_text
+from termrank.llm.secrets import find_secrets, written
 from termrank.llm.sharding import shuffle_into_shards
 from termrank.llm.simhash import simhash_components
 from termrank.llm.tokens import decode_ids, default_tokenizer, encode_ids
@@ -53,3 +54,14 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, from the container its host's pages agree on."""
     return main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of credentials in each document."""
+    found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    of = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
+    fixed = F.filter("secrets", lambda x: x["kind"] != "random")
+    return found.select(
+        "doc_id", of("assign").alias("n_assign"), of("access").alias("n_access"), of("hex").alias("n_hex"),
+        F.sha2(written(fixed), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"),
+    )
