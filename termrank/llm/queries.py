@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from termrank.llm.packing import pack, token_pieces
 from termrank.llm.pages import main_text
+from termrank.llm.quality import judge, with_statistics
 from termrank.llm.secrets import find_secrets, written
 from termrank.llm.sharding import shuffle_into_shards
 from termrank.llm.simhash import simhash_components
 from termrank.llm.tokens import decode_ids, default_tokenizer, encode_ids
+from termrank.session import materialize
 from termrank.sources.tables import read_table
 
 
@@ -65,3 +67,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", of("assign").alias("n_assign"), of("access").alias("n_access"), of("hex").alias("n_hex"),
         F.sha2(written(fixed), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of each document, and whether the quality rules keep it."""
+    measured = with_statistics(read_table(spark, data_dir, "documents")).drop("text", "n_chars")
+    return judge(materialize(measured, "quality_statistics")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
