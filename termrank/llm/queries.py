@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termrank.llm.neighbours import nearest
 from termrank.llm.packing import pack, token_pieces
 from termrank.llm.pages import main_text
 from termrank.llm.quality import judge, with_statistics
@@ -75,3 +76,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge(materialize(measured, "quality_statistics")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return nearest(embeddings, embeddings.where(F.col("vec_id") % 20 == 0))
