@@ -15,6 +15,8 @@ may return, which is all that any query could use of them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -29,21 +31,26 @@ SLACK = 1.2
 QUERY_BLOCK = 20_000
 
 
-def _distances(points: np.ndarray, ids: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Squared distances of ``points[ids]`` (rows, m) from one center per row; infinite for id -1."""
-    away = points[ids] - centers[:, None, :]
-    return np.where(ids < 0, np.inf, np.einsum("rmd,rmd->rm", away, away))
+Measure = Callable[[np.ndarray], np.ndarray]
+
+
+def from_queries(points: np.ndarray, queries: np.ndarray) -> Measure:
+    """Squared distances of the nodes in each row of ids from that row's query."""
+    def measure(ids: np.ndarray) -> np.ndarray:
+        away = points[ids] - queries[:, None, :]
+        return np.einsum("rmd,rmd->rm", away, away)
+    return measure
 
 
 def beam_search(
-    points: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray, beam: int
+    measure: Measure, queries: int, edges: np.ndarray, start: int, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``beam`` nearest nodes found for each query, nearest first, and all nodes it visited."""
-    rows = np.arange(len(queries))
-    ids = np.full((len(queries), beam), -1)
+    rows = np.arange(queries)
+    ids = np.full((queries, beam), -1)
     ids[:, 0] = start
-    far = _distances(points, ids, queries)
-    seen, open_, visited = np.zeros((len(queries), len(points)), bool), ids >= 0, []
+    far = np.where(ids < 0, np.inf, measure(ids))
+    seen, open_, visited = np.zeros((queries, len(edges)), bool), ids >= 0, []
     seen[:, start] = True
     while open_.any():
         best = np.where(open_, far, np.inf).argmin(axis=1)
@@ -56,19 +63,19 @@ def beam_search(
         r, c = np.nonzero(new >= 0)
         seen[r, new[r, c]] = True
         ids = np.concatenate([ids, new], axis=1)
-        far = np.concatenate([far, _distances(points, new, queries)], axis=1)
+        far = np.concatenate([far, np.where(new < 0, np.inf, measure(new))], axis=1)
         open_ = np.concatenate([open_, new >= 0], axis=1)
         order = np.argsort(far, axis=1, kind="stable")[:, :beam]
         ids, far, open_ = (np.take_along_axis(x, order, axis=1) for x in (ids, far, open_))
     return ids, np.stack(visited, axis=1)
 
 
-def prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, slack: float, degree: int) -> np.ndarray:
+def prune(table: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, slack: float, degree: int) -> np.ndarray:
     """Up to ``degree`` diverse neighbours of each node from its candidates (-1: none)."""
     candidates = np.sort(candidates, axis=1)
     candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -1
     candidates[candidates == nodes[:, None]] = -1
-    far = _distances(points, candidates, points[nodes])
+    far = np.where(candidates < 0, np.inf, table[nodes[:, None], candidates])
     order = np.argsort(far, axis=1, kind="stable")
     candidates, far = np.take_along_axis(candidates, order, axis=1), np.take_along_axis(far, order, axis=1)
     kept, rows = np.full((len(nodes), degree), -1), np.arange(len(nodes))
@@ -78,22 +85,25 @@ def prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, slack:
         if not live.any():
             break
         kept[:, k] = np.where(live, candidates[rows, best], -1)
-        apart = _distances(points, candidates, points[kept[:, k]])
+        apart = table[kept[:, k, None], candidates]
         far[(slack**2 * apart <= far) & live[:, None]] = np.inf
         far[rows, best] = np.inf
     return kept
 
 
-def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, slack: float = SLACK, batch: int = 256) -> tuple[np.ndarray, int]:
+def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, slack: float = SLACK, batch: int = 512) -> tuple[np.ndarray, int]:
     """Neighbours of each point (-1: none) and the node where searches start."""
     n, rng = len(points), np.random.default_rng(0)
-    start = int(_distances(points, np.arange(n)[None, :], points.mean(axis=0)[None, :]).argmin())
+    start = int(from_queries(points, points.mean(axis=0)[None, :])(np.arange(n)[None, :]).argmin())
+    # All distances of a shard, 64 MB at its usual size: pruning compares most pairs many times.
+    squares = np.einsum("nd,nd->n", points, points)
+    table = np.maximum(squares[:, None] + squares - 2 * points @ points.T, 0)
     edges = rng.integers(0, n, (n, degree)) if n > 1 else np.full((1, degree), -1)
     for tight in (1.0, slack):
         order = rng.permutation(n)
         for nodes in np.split(order, range(batch, n, batch)):
-            _, visited = beam_search(points, edges, start, points[nodes], beam)
-            edges[nodes] = prune(points, nodes, np.concatenate([edges[nodes], visited], axis=1), tight, degree)
+            _, visited = beam_search(lambda ids: table[nodes[:, None], ids], len(nodes), edges, start, beam)
+            edges[nodes] = prune(table, nodes, np.concatenate([edges[nodes], visited], axis=1), tight, degree)
             source, target = np.repeat(nodes, degree), edges[nodes].ravel()
             by = np.argsort(target, kind="stable")[np.count_nonzero(target < 0) :]
             source, target = source[by], target[by]
@@ -103,7 +113,7 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, slac
                 row = np.repeat(np.arange(len(some)), many[some])
                 at = np.concatenate([np.arange(m) for m in many[some]]) if len(some) else row
                 back[row, at] = source[np.repeat(first[some], many[some]) + at]
-                edges[ends[some]] = prune(points, ends[some], np.concatenate([edges[ends[some]], back], axis=1), tight, degree)
+                edges[ends[some]] = prune(table, ends[some], np.concatenate([edges[ends[some]], back], axis=1), tight, degree)
     return edges, start
 
 
@@ -162,7 +172,7 @@ def nearest(embeddings: DataFrame, queries: DataFrame, most: int = 20, beam: int
                 some = asked[i : i + 256]
                 wanted = np.stack(some["embedding"])
                 flat = np.column_stack([wanted, np.zeros(len(wanted), np.float32)])
-                found, _ = beam_search(points, edges, int(nodes["start"].iloc[0]), flat, max(beam, most + 1))
+                found, _ = beam_search(from_queries(points, flat), len(flat), edges, int(nodes["start"].iloc[0]), max(beam, most + 1))
                 scores = np.einsum("qmd,qd->qm", vectors[found].astype(np.float64), wanted.astype(np.float64))
                 for query, near, score in zip(some["vec_id"], found, scores):
                     pairs = [(-s, v) for k, s in zip(near, score) if k >= 0 for v in ids[k] if v != query]
