@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termrank.llm.licenses import find_licenses
+from termrank.llm.likelihood import score_documents
 from termrank.llm.neighbours import nearest
 from termrank.llm.packing import pack, token_pieces
 from termrank.llm.pages import main_text
@@ -82,3 +84,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 vectors with the largest inner product for every twentieth vector."""
     embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return nearest(embeddings, embeddings.where(F.col("vec_id") % 20 == 0))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence of each document by its closest notice, and all licences found in it."""
+    found = find_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    best = F.get("licenses", F.lit(0))
+    names = F.array_sort(F.array_distinct("licenses.license"))
+    return found.select("doc_id", best["license"].alias("license"), best["dice"].alias("dice"), names.alias("all_licenses"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pseudo-log-likelihood of each document under a network trained on all documents."""
+    return score_documents(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
