@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termrank.llm.tokens import bounded_slices
+from termrank.session import materialize
 
 CONTAINERS = frozenset("html body main article section div blockquote table ul ol dl figure details center".split())
 LEFT_OUT = frozenset(
@@ -161,6 +162,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     first = F.row_number().over(Window.partitionBy("_host").orderBy(F.desc("count"), "path"))
     ranked = votes.where("path <> ''").withColumn("rank", first).where(F.col("rank") <= HOST_PATHS)
     chosen = ranked.groupBy("_host").agg(F.sort_array(F.collect_list(F.struct("rank", "path")))["path"].alias("_paths"))
+    # Written first, so that Spark knows its size and need not shuffle the pages when it is small.
+    chosen = materialize(chosen, "page_paths")
     kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("html", "text", "n_chars")]
     joined = pages.withColumn("_host", host).join(chosen, "_host", "left")
     texts = joined.select(*kept, text_at(F.col("html"), F.col("_paths")).alias("text"))
