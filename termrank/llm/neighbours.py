@@ -144,7 +144,9 @@ def build_index(rows: DataFrame, most: int, shard_rows: int = SHARD_ROWS) -> Dat
         return rows.assign(node=np.arange(len(rows)), lift=points[:, -1], edges=list(edges), start=start)
 
     schema = "shard int, embedding array<float>, ids array<bigint>, node int, lift float, edges array<int>, start int"
-    built = nodes.select(shard.alias("shard"), F.col("embedding").cast("array<float>"), "ids").groupBy("shard").applyInPandas(graph, schema)
+    dealt = nodes.select(shard.alias("shard"), F.col("embedding").cast("array<float>"), "ids")
+    # A task for each shard: a shard is small, but its graph takes long to build.
+    built = dealt.repartition(-(-total // shard_rows) or 1, "shard").groupBy("shard").applyInPandas(graph, schema)
     return materialize(built, "vector_index")
 
 
