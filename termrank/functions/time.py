@@ -34,3 +34,8 @@ def utc_day_start(ts: Column | str) -> Column:
 def utc_month(ts: Column | str) -> Column:
     """The first day of the timestamp's UTC calendar month, as a date."""
     return F.trunc(utc_date(ts), "month")
+
+
+def days_after(start: Column | str, days: int) -> Column:
+    """The time ``days`` times 24 hours later, whatever the session time zone's clock changes."""
+    return F.timestamp_micros(F.unix_micros(start) + days * MICROS_PER_DAY)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from termrank.operators.corpus import occurrence_terms
 from termrank.operators import joins
 from termrank.operators.joins import broadcast_if_small
+from termrank.session import materialize
 
 
 def naive_bayes_model(
@@ -36,11 +37,6 @@ def naive_bayes_model(
     # Labels of the model are corpus labels, and V holds at most k terms per label, so one
     # cheap count of the corpus labels bounds every small side below.
     label_count = docs.count()
-    if label_count > joins.BROADCAST_MAX_ROWS:
-        raise ValueError(
-            f"a dense naive Bayes model over {label_count} labels would hold more than "
-            f"{label_count} x {label_count} rows; group the labels first"
-        )
     small = label_count * max(k, 1) <= joins.BROADCAST_MAX_ROWS
 
     def side(df):
@@ -53,8 +49,8 @@ def naive_bayes_model(
         .agg(F.count(F.lit(1)).alias("x"))
     )
     s = x.groupBy("category").agg(F.sum("x").alias("s"))
-    label_list = labels.select(F.array_sort(F.collect_list("category"))).scalar()
-    grid = vocab.select(F.explode(label_list).alias("category"), "term")
+    # The model is dense: its rows are all pairs of a label and a term.
+    grid = labels.crossJoin(side(vocab))
     return (
         grid.join(x, ["category", "term"], "left")
         .join(side(s), "category", "left")
@@ -136,9 +132,8 @@ def classification_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-# Largest feature space the logistic model takes: Spark ML's default CountVectorizer
-# vocabulary size, 2^18 terms.
-MAX_FEATURES = 1 << 18
+# Positions that the logistic model's terms are hashed to; terms may share one.
+FEATURES = 1 << 14
 
 
 def logistic_category_classifier(
@@ -152,20 +147,15 @@ def logistic_category_classifier(
 ) -> DataFrame:
     """Train a multinomial logistic model on selected-term counts and score it on held-out records.
 
-    Features are counts of the selected vocabulary's terms per record, as sparse vectors;
-    records are split at random into training and held-out sets by ``test_fraction``. The
+    Features are counts of the selected vocabulary's terms per record, hashed into sparse
+    vectors, so any number of terms will do; records are split by a hash of their id into training and held-out sets by ``test_fraction``. The
     model is fitted by L-BFGS with L2 penalty ``reg_param``. Returns held-out quality per
     label (as :func:`classification_quality`) with the overall held-out ``accuracy``.
     """
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import CountVectorizerModel, StringIndexer
+    from pyspark.ml.feature import HashingTF, StringIndexer
 
     vocab = top.select("term").distinct()
-    # The feature space is the selected vocabulary, at most k terms per label; it is read
-    # once to name the vector positions, within Spark ML's default vocabulary bound.
-    if not joins.has_at_most(vocab, MAX_FEATURES):
-        raise ValueError(f"more than {MAX_FEATURES} selected terms; select fewer terms per label")
-    vocabulary = [r["term"] for r in vocab.orderBy("term").collect()]
     # Only vocabulary terms become features, so each record gathers just those (bounded by
     # its own length) rather than every kept token.
     kept = (
@@ -177,11 +167,13 @@ def logistic_category_classifier(
     data = records.select("review_id", "category").join(kept, "review_id", "left").select(
         "review_id", "category", F.coalesce("terms", F.array().cast("array<string>")).alias("terms")
     )
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    featured = vectorizer.transform(data)
+    written = materialize(data, "classifier_terms")
+    featured = HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="features").transform(written)
     indexer = StringIndexer(inputCol="category", outputCol="label_index", handleInvalid="keep").fit(featured)
     indexed = indexer.transform(featured)
-    train, test = indexed.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    # By record id, so that fitting and scoring agree on what is held out.
+    held_out = F.pmod(F.xxhash64("review_id", F.lit(seed)), F.lit(1 << 30)) < round(test_fraction * (1 << 30))
+    train, test = indexed.where(~held_out), indexed.where(held_out)
     model = LogisticRegression(
         featuresCol="features",
         labelCol="label_index",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termrank.functions.text import strip_whitespace, tokenize
-from termrank.functions.time import MICROS_PER_DAY, utc_day_start, utc_month
+from termrank.functions.time import MICROS_PER_DAY, days_after, utc_day_start, utc_month
 from termrank.operators.corpus import document_terms, flagged_terms, occurrence_terms
 from termrank.operators.counts import pair_counts
 from termrank.operators.joins import broadcast_if_small, drop_stop_words, stop_set
@@ -104,7 +104,7 @@ def stopword_hits(corpus: DataFrame, stop: DataFrame) -> DataFrame:
 def label_variants(reviews: DataFrame, label: str = "category") -> DataFrame:
     """Labels that differ only in case or surrounding white space.
 
-    The normal form trims Unicode white space and lower-cases. One row per normal form
+    The normal form trims Unicode white space and folds case. One row per normal form
     reached by at least two byte-distinct labels: ``normal, variants`` (code-point sorted),
     ``rows``. Rows are counted per label first, so only distinct labels are gathered.
     """
@@ -112,7 +112,8 @@ def label_variants(reviews: DataFrame, label: str = "category") -> DataFrame:
         reviews.where(F.col(label).isNotNull())
         .groupBy(label)
         .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("normal", F.lower(strip_whitespace(label)))
+        # Upper case first: it alone maps letters such as the German sharp s to their full form.
+        .withColumn("normal", F.lower(strip_whitespace(F.upper(label))))
     )
     return (
         per_label.groupBy("normal")
@@ -175,7 +176,7 @@ def late_arrivals_by_category(reviews: DataFrame) -> DataFrame:
 def windowed_category_volume(reviews: DataFrame, lateness_days: int = 2) -> DataFrame:
     """Daily counts per label by review time; rows arriving after window end + lateness are late."""
     start = utc_day_start("review_time")
-    deadline = start + F.expr(f"INTERVAL {1 + lateness_days} DAYS")
+    deadline = days_after(start, 1 + lateness_days)
     return (
         reviews.select(
             start.alias("window_start"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termrank.functions.chi import chi_square
+from termrank.functions.chi import chi_square, chi_square_denominator
 
 
 def chi_square_scores(
@@ -19,6 +19,12 @@ def chi_square_scores(
     A zero ``a d - b c`` or a zero denominator scores 0; with ``on_zero_denominator='error'``
     a zero denominator fails the job with a message naming the pair. Scores keep their sign.
     """
+    if on_zero_denominator == "error":
+        # A filter runs even where the score itself is not read, such as in a count.
+        den, name = chi_square_denominator("a", "b", "c", "d"), F.format_string(
+            "chi-square denominator is zero for category '%s' and term '%s'", F.col(label), F.col("term")
+        )
+        cells = cells.where(F.when(den == 0, F.raise_error(name).cast("boolean")).otherwise(True))
     if on_zero_denominator == "error" and label != "category":
         cells = cells.withColumnRenamed(label, "category")
         scored = cells.select("category", "term", chi_square(on_zero_denominator="error").alias("chi2"))

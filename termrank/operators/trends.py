@@ -59,15 +59,16 @@ def term_bursts(
 
     ``trend`` is :func:`term_trend_by_month` output. A month is a burst when the term's
     ``docs`` are at least ``min_docs`` and more than ``ratio`` times their average over the
-    label's previous ``window_months`` months with records (fewer at the start; never the
-    first month). The comparison is made on whole counts, ``docs * n > ratio * sum``, so
+    previous ``window_months`` calendar months, in which a month without records counts as 0
+    (fewer at the start; never the label's first month). The comparison is made on whole counts, ``docs * n > ratio * sum``, so
     it is exact. Output: ``category, rank, term, month, docs, share, trailing_docs, lift``
     (``lift`` is null when the trailing average is 0). The window holds one (label, term)
     with one row per month.
     """
-    previous = (
-        Window.partitionBy("category", "term").orderBy("month").rowsBetween(-window_months, -1)
-    )
+    per_pair = Window.partitionBy("category", "term")
+    number = F.year("month") * 12 + F.month("month")
+    previous = per_pair.orderBy("_month").rangeBetween(-window_months, -1)
+    trend = trend.withColumn("_month", number)
     with_prev = trend.select(
         "category",
         "rank",
@@ -75,8 +76,8 @@ def term_bursts(
         "month",
         "docs",
         "share",
-        F.sum("docs").over(previous).alias("_sum"),
-        F.count("docs").over(previous).alias("_n"),
+        F.coalesce(F.sum("docs").over(previous), F.lit(0)).alias("_sum"),
+        F.least(F.lit(window_months), F.col("_month") - F.min("_month").over(per_pair)).alias("_n"),
     )
     trailing = F.col("_sum") / F.col("_n")
     burst = (

@@ -1,9 +1,10 @@
 """Daily incremental maintenance of per-category term document counts.
 
-Reviews are batched by the UTC date of their ``arrival_time``. Each run applies, in date
-order, every date not applied before (up to an optional ``through`` date): it adds the
-dates' document counts to the stored table, inserts new pairs, and records the applied
-dates. A rerun applies nothing twice, and a stopped run resumes at the first unapplied date.
+Reviews are batched by the UTC date of their ``arrival_time``. The stored table has counts for
+each date, and the number of records they were made from. Each run (up to an optional
+``through`` date) counts anew every date that is not stored or has more records by now, and
+replaces what was stored for it. A rerun changes nothing, and records that arrive late on a
+date already applied are not lost. The result adds up the dates.
 
 The stored table is versioned: ``<root>/v=<k>/counts`` and ``<root>/v=<k>/applied``. A
 version counts only once its ``applied`` table is committed (written last), so a run that
@@ -19,11 +20,11 @@ from pyspark.sql import functions as F
 
 from termrank.functions.time import utc_date
 from termrank.operators.corpus import document_terms, project_corpus
-from termrank.operators.joins import broadcast_if_small
+from termrank.session import materialize
 from termrank.sources.fs import child_names, exists
 
-COUNTS_SCHEMA = "category string, term string, a bigint, last_date date"
-APPLIED_SCHEMA = "batch_date date"
+COUNTS_SCHEMA = "batch_date date, category string, term string, a bigint"
+APPLIED_SCHEMA = "batch_date date, records bigint"
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
@@ -55,33 +56,29 @@ def apply_daily_batches(
     root: str,
     through: dt.date | None = None,
 ) -> DataFrame:
-    """Merge every unapplied arrival date (up to ``through``) into the stored counts.
+    """Count every new or grown arrival date (up to ``through``) and return all counts.
 
-    All pending dates are merged in one distributed pass: document counts add up whatever
-    the order of the batches, and a pair's ``last_date`` is the newest date whose reviews
-    contain it, which is what applying them one by one in date order gives. Returns the
-    current stored table.
+    Output: ``category, term, a, last_date``, where ``last_date`` is the newest date whose
+    records contain the pair. All pending dates are counted in one distributed pass.
     """
     root = root.rstrip("/")
     counts, applied, version = read_state(spark, root)
     dated = reviews.withColumn("batch_date", utc_date("arrival_time"))
-    pending = dated.join(broadcast_if_small(applied), "batch_date", "left_anti")
     if through is not None:
-        pending = pending.where(F.col("batch_date") <= F.lit(through))
-    pending_dates = pending.select("batch_date").distinct()
-    if pending_dates.limit(1).count() == 0:
-        return counts
-    corpus = project_corpus(pending, id_col=None, extra_cols=("batch_date",))
-    delta = document_terms(corpus, stop).groupBy("category", "term").agg(
-        F.count(F.lit(1)).alias("delta"), F.max("batch_date").alias("delta_date")
-    )
-    merged = counts.join(delta, ["category", "term"], "full_outer").select(
-        "category",
-        "term",
-        (F.coalesce("a", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("long").alias("a"),
-        F.coalesce("delta_date", "last_date").alias("last_date"),
-    )
+        dated = dated.where(F.col("batch_date") <= F.lit(through))
+    sizes = dated.groupBy("batch_date").agg(F.count(F.lit(1)).alias("records"))
+    pending = materialize(sizes.join(applied, ["batch_date", "records"], "left_anti"), "pending_dates")
+    if pending.isEmpty():
+        return _total(counts)
+    records = dated.join(pending, "batch_date", "left_semi")
+    corpus = project_corpus(records, id_col=None, extra_cols=("batch_date",))
+    new = document_terms(corpus, stop).groupBy("batch_date", "category", "term").agg(F.count(F.lit(1)).alias("a"))
     target = f"{root}/v={(version or 0) + 1}"
-    merged.write.mode("overwrite").parquet(f"{target}/counts")
-    applied.unionByName(pending_dates).distinct().write.mode("overwrite").parquet(f"{target}/applied")
-    return spark.read.parquet(f"{target}/counts")
+    for name, kept, added in (("counts", counts, new), ("applied", applied, pending)):
+        merged = kept.join(pending, "batch_date", "left_anti").unionByName(added)
+        merged.write.mode("overwrite").parquet(f"{target}/{name}")
+    return _total(spark.read.parquet(f"{target}/counts"))
+
+
+def _total(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("category", "term").agg(F.sum("a").alias("a"), F.max("batch_date").alias("last_date"))

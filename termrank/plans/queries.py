@@ -259,9 +259,19 @@ def top_terms_by_reviewer(
 def sampled_top_terms(
     spark: SparkSession, data_dir: str, fraction: float = 0.5, seed: int = 7
 ) -> DataFrame:
-    """Top 75 per label estimated from a Bernoulli sample of the records (N = sample size)."""
-    corpus = _corpus(spark, data_dir).sample(fraction=fraction, seed=seed)
-    return _top(spark, data_dir, corpus=corpus)
+    """Top 75 per label estimated from a random sample of the records (N = sample size)."""
+    records = sampled_records(_reviews(spark, data_dir), fraction, seed)
+    return _top(spark, data_dir, corpus=corpus_ops.project_corpus(records))
+
+
+def sampled_records(reviews: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """About ``fraction`` of the records, chosen by a hash of their key and the seed.
+
+    The choice depends on the record alone, so every branch of a plan sees the same sample.
+    """
+    parts = 1 << 30
+    drawn = F.pmod(F.xxhash64("review_id", "arrival_time", F.lit(seed)), F.lit(parts))
+    return reviews.where(drawn < round(fraction * parts))
 
 
 def selected_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -517,9 +517,11 @@ TERM_BURSTS_BY_MONTH = f"""
 WITH trend AS ({TERM_TREND_BY_MONTH}),
 prev AS (
   SELECT category, rank, term, month, docs, share,
-         sum(docs) OVER w AS s, count(docs) OVER w AS n
+         coalesce(sum(docs) OVER w, 0) AS s,
+         least(3, datediff('month', min(month) OVER (PARTITION BY category, term), month)) AS n
   FROM trend
-  WINDOW w AS (PARTITION BY category, term ORDER BY month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+  WINDOW w AS (PARTITION BY category, term ORDER BY month
+               RANGE BETWEEN INTERVAL 3 MONTHS PRECEDING AND INTERVAL 1 MONTH PRECEDING)
 )
 SELECT category, rank, term, month, docs, share, s / n AS trailing_docs,
        CASE WHEN s > 0 THEN docs / (s / n) END AS lift

@@ -10,20 +10,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core before a CPU-heavy step such as tokenizing.
-
-    A table stored as one large row group is read by a single task. When the scan has fewer
-    partitions than the cluster has cores, rows are dealt round-robin to that many
-    partitions; a large table already has far more scan partitions than cores and is left
-    alone, so no shuffle is added where the scan is already parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``reviews`` table, spread over the cores when its scan is narrower than the cluster."""
-    return spread(read_table(spark, data_dir, "reviews"))
+    """The ``reviews`` table."""
+    return read_table(spark, data_dir, "reviews")

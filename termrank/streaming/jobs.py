@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termrank.functions.time import utc_day_start
+from termrank.functions.time import days_after, utc_day_start
 from termrank.operators import corpus as corpus_ops
 from termrank.operators import counts, scoring
 from termrank.sources import review_lines as raw_lines
@@ -220,7 +220,7 @@ def start_windowed_volume(
     rows = reviews.select(
         start.alias("window_start"),
         F.coalesce("category", F.lit("")).alias("category"),
-        (F.col("arrival_time") > start + F.expr(f"INTERVAL {1 + lateness_days} DAYS")).alias("_late"),
+        (F.col("arrival_time") > days_after(start, 1 + lateness_days)).alias("_late"),
         "arrival_time",
     )
     volume = rows.groupBy("window_start", "category").agg(
@@ -233,7 +233,7 @@ def start_windowed_volume(
         publish(df, f"{root}/windows", batch_id)
         current = df.sparkSession.read.parquet(f"{root}/windows/batch_id={batch_id}")
         clock = current.select(F.max("last_arrival")).scalar()
-        deadline = F.col("window_start") + F.expr(f"INTERVAL {1 + lateness_days} DAYS")
+        deadline = days_after("window_start", 1 + lateness_days)
         publish(current.where(deadline < clock).drop("last_arrival"), f"{root}/final", batch_id)
 
     return _start(volume, "complete", checkpoint, handle, trigger)

@@ -86,7 +86,7 @@ def test_daily_upsert_resumes_and_is_idempotent(spark, sf001):
     apply_daily_batches(spark, reviews, stop, root, through=middle)
     assert current_version(spark, root) == 1
     partial = spark.read.parquet(f"{root}/v=1/counts")
-    assert partial.agg(F.max("last_date")).first()[0] <= middle
+    assert partial.agg(F.max("batch_date")).first()[0] <= middle
     final = apply_daily_batches(spark, reviews, stop, root)
     again = apply_daily_batches(spark, reviews, stop, root)
     assert current_version(spark, root) == 2
