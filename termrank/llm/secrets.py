@@ -75,15 +75,21 @@ def randomness(candidates: Column) -> Column:
     def places(x: Column) -> Column:
         letters = F.when(x["size"] == 16, ALPHABETS[16][1]).when(x["size"] == 32, ALPHABETS[32][1]).otherwise(ALPHABETS[64][1])
         plain = F.when(x["size"] == 16, F.lower(x["value"])).otherwise(F.translate(x["value"], "-_", "+/"))
-        at = lambda i: F.instr(letters, F.substring(plain, i, F.lit(1))) - (x["size"] + 1) / 2
-        return F.transform(F.sequence(F.lit(1), F.length(plain)), at)
+        return F.transform(F.split(plain, ""), lambda c: F.instr(letters, c) - (x["size"] + 1) / 2)
+
+    def squares(x: Column) -> Column:
+        # Squared letter counts, summed over the string, or over the alphabet where that is shorter.
+        count = lambda a: F.size(F.filter(x["at"], lambda b: a == b)).cast("double")
+        alphabet = F.transform(F.sequence(F.lit(1), x["size"]), lambda k: k - (x["size"] + 1) / 2)
+        long = _total(F.transform(alphabet, lambda a: F.pow(count(a), 2)))
+        return F.when(F.size(x["at"]) > x["size"], long).otherwise(_total(F.transform(x["at"], count)))
 
     placed = _each(sized, at=places)
     next_to = lambda x, f: _total(F.zip_with(F.slice(x["at"], 1, F.size(x["at"]) - 1), F.slice(x["at"], 2, F.size(x["at"]) - 1), f))
     counted = _each(
         placed,
         n=lambda x: F.size(x["at"]).cast("double"),
-        squares=lambda x: _total(F.transform(x["at"], lambda a: F.size(F.filter(x["at"], lambda b: a == b)).cast("double"))),
+        squares=squares,
         high=lambda x: F.size(F.filter(x["at"], lambda a: a > 0)).cast("double"),
         changes=lambda x: next_to(x, lambda a, b: ((a > 0) != (b > 0)).cast("double")),
         products=lambda x: next_to(x, lambda a, b: a * b),
