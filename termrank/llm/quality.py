@@ -9,16 +9,19 @@ estimates the mean and covariance anew, which never raises the determinant.
 
 Everything is built from SQL functions over all documents. Groups are only ever aggregated, so
 one source may hold most rows. Sources with few documents are judged with the others of their
-language; where even these are few, only the fixed rules apply.
+language; where even these are few, only the fixed rules apply. Estimates reach the documents by
+broadcast after a check of the number of groups, so a hot source is not gathered in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termrank.operators.joins import broadcast_if_small, has_at_most
 from termrank.session import materialize
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -111,17 +114,20 @@ def _distance(joined: DataFrame) -> DataFrame:
     return joined.withColumn("d", reduce(lambda a, b: a + b, [F.col(f"y_{i}") ** 2 for i in range(SIZE)]))
 
 
-def _estimates(points: DataFrame) -> DataFrame:
-    """Minimum covariance determinant estimate (``m_i``, ``l_ij``) for each ``group`` of points."""
+def _estimates(points: DataFrame, side: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Minimum covariance determinant estimate (``m_i``, ``l_ij``) for each ``group`` of points.
+
+    ``side`` marks a table of one row per group for its join.
+    """
     medians = points.groupBy("group").agg(*[F.percentile_approx(f"x_{i}", 0.5).alias(f"m_{i}") for i in range(SIZE)])
     zero = {f"c_{i}{j}": F.lit(0.0) for i in range(SIZE) for j in range(i + 1)}
     model = materialize(_factored(medians.withColumns(zero)).drop(*zero), "quality_model")
     means = [F.avg(f"x_{i}").alias(f"m_{i}") for i in range(SIZE)]
     covers = [F.covar_pop(f"x_{i}", f"x_{j}").alias(f"c_{i}{j}") for i in range(SIZE) for j in range(i + 1)]
     for _ in range(STEPS):
-        far = _distance(points.join(model, "group")).select("group", "d", *[f"x_{i}" for i in range(SIZE)])
+        far = _distance(points.join(side(model), "group")).select("group", "d", *[f"x_{i}" for i in range(SIZE)])
         half = far.groupBy("group").agg(F.percentile_approx("d", 0.5).alias("half"))
-        near = far.join(half, "group").where("d <= half")
+        near = far.join(side(half), "group").where("d <= half")
         model = materialize(_factored(near.groupBy("group").agg(*means, *covers)).drop(*zero), "quality_model")
     return model
 
@@ -138,14 +144,15 @@ def judge(measured: DataFrame) -> DataFrame:
     own, shared = F.to_json(F.array(language, source)), F.to_json(F.array(language))
     based = measured.withColumns({"base_failed": failed, "_own": own, "_shared": shared})
     sizes = based.where("NOT base_failed").groupBy("_own").count().where(F.col("count") >= LEAST_GROUP).select("_own", F.lit(True).alias("_large"))
-    grouped = based.join(materialize(sizes, "quality_groups"), "_own", "left").withColumn(
+    grouped = based.join(broadcast_if_small(materialize(sizes, "quality_groups")), "_own", "left").withColumn(
         "group", F.when(F.col("_large"), F.col("_own")).otherwise(F.col("_shared"))
     )
     vector = {f"x_{i}": x for i, x in enumerate(_vector())}
     points = materialize(grouped.where("NOT base_failed").withColumns(vector).select("group", *vector), "quality_points")
-    enough = points.groupBy("group").count().where(F.col("count") >= LEAST_GROUP).select("group")
-    model = _estimates(points.join(enough, "group", "left_semi"))
+    enough = materialize(points.groupBy("group").count().where(F.col("count") >= LEAST_GROUP).select("group"), "quality_groups")
+    side = F.broadcast if has_at_most(enough) else lambda groups: groups
+    model = _estimates(points.join(side(enough), "group", "left_semi"), side)
     near = F.coalesce(F.col("d") <= LIMIT, F.lit(True))
-    judged = _distance(grouped.withColumns(vector).join(model, "group", "left"))
+    judged = _distance(grouped.withColumns(vector).join(side(model), "group", "left"))
     names = [F.col(f"`{c}`") for c in measured.columns if c not in ("base_failed", "kept")]
     return judged.select(*names, "base_failed", (~F.col("base_failed") & near).alias("kept"))
