@@ -77,19 +77,14 @@ def naive_bayes_predict(model: DataFrame, records: DataFrame, stop: DataFrame) -
     records does not gather those records in one join partition. Pass a materialized model
     (a written table): it is read several times, and its size is checked.
     """
-    vocab = model.select("term").distinct()
     priors = model.select("category", "prior").distinct()
-    token_counts = (
-        occurrence_terms(records.select("review_id", "category", "text"), stop)
-        .join(broadcast_if_small(vocab), "term", "left_semi")
-        .groupBy("review_id", "term")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
     weights = broadcast_if_small(model.select("category", "term", "log_prob"))
+    # A record's tokens are in one task, so their weights are summed before the shuffle.
     scored = (
-        token_counts.join(weights, "term")
+        occurrence_terms(records.select("review_id", "text"), stop)
+        .join(weights, "term")
         .groupBy("review_id", "category")
-        .agg(F.sum(F.col("cnt") * F.col("log_prob")).alias("_ll"))
+        .agg(F.sum("log_prob").alias("_ll"))
         .join(broadcast_if_small(priors), "category")
         .select("review_id", "category", (F.col("_ll") + F.col("prior")).alias("score"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from termrank.operators.corpus import document_terms, flagged_terms, occurrence_terms
 from termrank.operators.joins import broadcast_if_small, has_at_most
+from termrank.session import materialize
 
 COUNTING_MODES = ("document", "occurrence")
 
@@ -91,9 +92,9 @@ def term_postings(pairs: DataFrame) -> DataFrame:
     )
 
 
-def corpus_size(corpus: DataFrame) -> Column:
-    """N, the number of records, as a scalar subquery column (computed once, then a constant)."""
-    return corpus.select(F.count(F.lit(1))).scalar()
+def corpus_size(docs: DataFrame) -> Column:
+    """N, the number of records, from the records per label; a scalar subquery column."""
+    return docs.select(F.coalesce(F.sum("docs"), F.lit(0))).scalar()
 
 
 def contingency_cells(
@@ -152,11 +153,14 @@ def contingency_table(
     the table while N stays the number of records. ``n`` replaces the counted N with a
     size supplied by the caller (for example one read from a saved size file). ``scope``
     columns split the corpus into independent corpora (for example calendar months).
+
+    Records per label are counted once, without reading the text, and written: the label
+    sizes, N and the check of the number of labels all come from that small table.
     """
     if counting not in COUNTING_MODES:
         raise ValueError(f"counting must be one of {COUNTING_MODES}, not {counting!r}")
     scope = scope or []
-    docs = category_docs(corpus, label, scope)
+    docs = materialize(category_docs(corpus, label, scope), "label_sizes")
     few_labels = has_at_most(docs)
     if counting == "document":
         pairs = pair_counts(document_terms(corpus, stop, min_length), label, scope)
@@ -167,9 +171,9 @@ def contingency_table(
     if scope:
         if n is not None:
             raise ValueError("a supplied n cannot be combined with a scope")
-        n_val = corpus.groupBy(*scope).agg(F.count(F.lit(1)).alias("n"))
+        n_val = docs.groupBy(*scope).agg(F.sum("docs").alias("n"))
     else:
-        n_val = F.lit(int(n)) if n is not None else corpus_size(corpus)
+        n_val = F.lit(int(n)) if n is not None else corpus_size(docs)
     return contingency_cells(pairs, sizes, n_val, label, scope, few_labels=few_labels)
 
 
@@ -205,9 +209,9 @@ def contingency_tables_both_modes(pairs: DataFrame, corpus: DataFrame) -> tuple[
     its own aggregate and tokenize the text twice). Each mode's cells are then built as in
     :func:`contingency_table`, with the label-count check taken once on the corpus labels.
     """
-    docs = category_docs(corpus)
+    docs = materialize(category_docs(corpus), "label_sizes")
     few_labels = has_at_most(docs)
-    n = corpus_size(corpus)
+    n = corpus_size(docs)
     doc_pairs = pairs.select("category", "term", F.col("docs").alias("a"))
     occ_pairs = pairs.select("category", "term", F.col("occ").alias("a"))
     occ_sizes = occ_pairs.groupBy("category").agg(F.sum("a").alias("m"))

@@ -12,7 +12,8 @@ BROADCAST_MAX_ROWS = 200_000
 def has_at_most(df: DataFrame, max_rows: int | None = None) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows (default :data:`BROADCAST_MAX_ROWS`).
 
-    Reads no more than ``max_rows + 1`` rows.
+    Reads no more than ``max_rows + 1`` rows of a written table; an aggregate or a join is
+    computed first, so write such a side once where it is used again.
     """
     max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     return df.limit(max_rows + 1).count() <= max_rows
@@ -21,8 +22,7 @@ def has_at_most(df: DataFrame, max_rows: int | None = None) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The check runs ``limit(max_rows + 1).count()``, so it never reads more of the side than
-    the bound. A side above the bound is joined by shuffle (sort-merge, with AQE's skew
+    A side above the bound is joined by shuffle (sort-merge, with AQE's skew
     split), so nothing unbounded is ever shipped to every executor.
     """
     return F.broadcast(df) if has_at_most(df, max_rows) else df

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from termrank.functions.text import strip_whitespace, tokenize
 from termrank.functions.time import MICROS_PER_DAY, days_after, utc_day_start, utc_month
-from termrank.operators.corpus import document_terms, flagged_terms, occurrence_terms
-from termrank.operators.counts import pair_counts
+from termrank.operators.corpus import document_terms, flagged_terms
 from termrank.operators.joins import broadcast_if_small, drop_stop_words, stop_set
 
 
@@ -31,7 +30,9 @@ def corpus_stats_by_category(corpus: DataFrame, stop: DataFrame) -> DataFrame:
 
     Repeated rows count in everything but ``distinct_reviews``; ``empty_docs`` are rows
     without any kept term. Whether a row is empty depends only on its own tokens, so it is
-    decided inside the row against the stop set, with no record id and no join.
+    decided inside the row against the stop set, with no record id and no join. The text is
+    tokenized once: each row gives its tokens and one entry without a term, which carries
+    the row's own numbers, and stop words go after the counts per term.
     """
     stop_words = stop_set(stop)
     tokens = F.col("_tokens")
@@ -39,24 +40,32 @@ def corpus_stats_by_category(corpus: DataFrame, stop: DataFrame) -> DataFrame:
         empty = F.size(F.array_except(tokens, stop_words)) == 0
     else:
         empty = F.lit(None).cast("boolean")
-    tokenized = corpus.select("category", "review_id", tokenize("text").alias("_tokens"))
-    base = tokenized.groupBy("category").agg(
-        F.count(F.lit(1)).alias("docs"),
-        F.countDistinct("review_id").alias("distinct_reviews"),
-        F.count(F.when(empty, 1)).alias("empty_docs"),
-        F.sum(F.size(tokens)).alias("raw_tokens"),
-    )
-    occ = pair_counts(occurrence_terms(corpus, stop)).groupBy("category").agg(
-        F.sum("a").alias("kept_tokens"), F.count(F.lit(1)).alias("distinct_terms")
-    )
+    tokenized = corpus.select("category", tokenize("text").alias("_tokens"))
+    entries = tokenized.select(
+        "category", empty.alias("_empty"), F.explode(F.concat(F.array(F.lit(None).cast("string")), tokens)).alias("term")
+    )
+    counted = entries.groupBy("category", "term").agg(
+        F.count(F.lit(1)).alias("a"), F.count(F.when(F.col("_empty") & F.col("term").isNull(), 1)).alias("_empty_docs")
+    )
+    words = broadcast_if_small(stop.select("term").distinct().withColumn("_stop", F.lit(True)))
+    is_row, kept = F.col("term").isNull(), F.col("term").isNotNull() & F.col("_stop").isNull()
+    totals = counted.join(words, "term", "left").groupBy("category").agg(
+        F.sum(F.when(is_row, F.col("a"))).alias("docs"),
+        F.sum("_empty_docs").alias("empty_docs"),
+        F.sum(F.when(~is_row, F.col("a"))).alias("raw_tokens"),
+        F.sum(F.when(kept, F.col("a"))).alias("kept_tokens"),
+        F.count(F.when(kept, 1)).alias("distinct_terms"),
+    )
+    reviews = corpus.groupBy("category").agg(F.countDistinct("review_id").alias("distinct_reviews"))
+    base = totals.join(reviews, "category")
     if stop_words is None:
         base = base.drop("empty_docs").join(_empty_docs_by_join(corpus, stop), "category", "left")
-    return base.join(occ, "category", "left").select(
+    return base.select(
         "category",
         "docs",
         "distinct_reviews",
         F.coalesce("empty_docs", F.lit(0)).cast("long").alias("empty_docs"),
-        F.col("raw_tokens").cast("long").alias("raw_tokens"),
+        F.coalesce("raw_tokens", F.lit(0)).cast("long").alias("raw_tokens"),
         F.coalesce("kept_tokens", F.lit(0)).cast("long").alias("kept_tokens"),
         F.coalesce("distinct_terms", F.lit(0)).cast("long").alias("distinct_terms"),
     )

@@ -41,6 +41,12 @@ def _corpus(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return corpus_ops.project_corpus(_reviews(spark, data_dir), **kw)
 
 
+def _distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id, label and text of one record per review id; only the columns this needs are shuffled."""
+    reviews = _reviews(spark, data_dir).select("review_id", "arrival_time", "category", "review_text")
+    return corpus_ops.project_corpus(profile.dedupe_reviews(reviews))
+
+
 def _top(spark, data_dir, counting="document", k=TOP_K, corpus=None, stop=None, min_length=1):
     corpus = corpus if corpus is not None else _corpus(spark, data_dir)
     stop = stop if stop is not None else _stop(spark, data_dir)
@@ -75,7 +81,7 @@ def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per review id, the earliest delivery; also written as a table."""
     deduped = profile.dedupe_reviews(read_table(spark, data_dir, "reviews"))
     path = work_path(spark, "dedupe_reviews", unique=True)
-    deduped.write.mode("overwrite").parquet(path)
+    deduped.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -176,8 +182,7 @@ def top_terms_custom_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_terms_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 75 per label over one record per review id."""
-    deduped = profile.dedupe_reviews(read_table(spark, data_dir, "reviews"))
-    return _top(spark, data_dir, corpus=corpus_ops.project_corpus(deduped))
+    return _top(spark, data_dir, corpus=materialize(_distinct_reviews(spark, data_dir), "distinct_reviews"))
 
 
 def top_terms_summary_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,7 +326,7 @@ def drop_blank_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved report lines back to ranked rows; invalid lines go to a rejects table."""
     parsed, rejects = report.parse_report(read_table(spark, data_dir, "report_lines"))
-    rejects.write.mode("overwrite").parquet(work_path(spark, "parse_report", "rejects"))
+    rejects.write.parquet(work_path(spark, "parse_report", "rejects", unique=True))
     return parsed
 
 
@@ -385,13 +390,13 @@ def parse_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line classified ok / blank / malformed; good and bad lines written apart."""
     lines = read_table(spark, data_dir, "review_lines")
-    classified = raw_lines.classify_review_lines(lines)
+    classified = materialize(raw_lines.classify_review_lines(lines), "classified_lines")
     raw_lines.write_quarantine(
         classified,
-        work_path(spark, "quarantine", "good"),
-        work_path(spark, "quarantine", "malformed"),
+        work_path(spark, "quarantine", "good", unique=True),
+        work_path(spark, "quarantine", "malformed", unique=True),
     )
-    return raw_lines.quarantine_review_lines(lines)
+    return classified.select("line_id", "file_name", "line_no", "status", "category", "text")
 
 
 def load_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,8 +499,8 @@ def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     from termrank.operators.classify import naive_bayes_predict
 
     model = materialize(naive_bayes_term_model(spark, data_dir), "naive_bayes_model")
-    deduped = corpus_ops.project_corpus(profile.dedupe_reviews(read_table(spark, data_dir, "reviews")))
-    return naive_bayes_predict(model, deduped, _stop(spark, data_dir))
+    records = materialize(_distinct_reviews(spark, data_dir), "distinct_reviews")
+    return naive_bayes_predict(model, records, _stop(spark, data_dir))
 
 
 def naive_bayes_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,9 +516,9 @@ def logistic_category_classifier(spark: SparkSession, data_dir: str) -> DataFram
 
     corpus = _corpus(spark, data_dir)
     stop = _stop(spark, data_dir)
-    deduped = corpus_ops.project_corpus(profile.dedupe_reviews(read_table(spark, data_dir, "reviews")))
+    records = materialize(_distinct_reviews(spark, data_dir), "distinct_reviews")
     top = materialize(_top(spark, data_dir, corpus=corpus, stop=stop), "top_terms")
-    return train_and_score(deduped, stop, top)
+    return train_and_score(records, stop, top)
 
 
 def incremental_term_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,15 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_log(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """All batches of a change log with their ``batch_id`` column (empty frame when none yet)."""
-    names = [n for n in child_names(spark, root) if n.startswith(f"{BATCH_COLUMN}=")]
+    """All complete batches of a change log with their ``batch_id`` column (empty when none yet)."""
+    root = root.rstrip("/")
+    batches = [n for n in child_names(spark, root) if n.startswith(f"{BATCH_COLUMN}=")]
+    names = [n for n in batches if exists(spark, f"{root}/{n}/_SUCCESS")]
     if not names:
         if schema is None:
             raise FileNotFoundError(f"no batches under {root}")
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
-    return spark.read.parquet(root)
+    return spark.read.option("basePath", root).parquet(*[f"{root}/{n}" for n in names])
 
 
 def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from termrank.operators.corpus import project_corpus
@@ -49,9 +50,12 @@ def test_term_report_files(spark, inputs):
     assert lines[-1] == ", ".join(sorted({p.split(":")[0] for line in lines[:-1] for p in line.split(" ")[1:]}))
     assert read_corpus_size(spark, f"{out}/corpus_size") == 6
     assert table.count() == 3
-    jobs.run_term_report(spark, corpus, stop, out, k=1)
-    assert len(_lines(spark, f"{out}/report.txt")) == 3
-    assert all(len(line.split(" ")) == 2 for line in _lines(spark, f"{out}/report.txt")[:-1])
+    with pytest.raises(AnalysisException):  # what an earlier run wrote is never replaced
+        jobs.run_term_report(spark, corpus, stop, out, k=1)
+    assert _lines(spark, f"{out}/report.txt") == lines
+    jobs.run_term_report(spark, corpus, stop, f"{out}-short", k=1)
+    assert len(_lines(spark, f"{out}-short/report.txt")) == 3
+    assert all(len(line.split(" ")) == 2 for line in _lines(spark, f"{out}-short/report.txt")[:-1])
 
 
 def test_score_map_file(spark, inputs):

@@ -92,3 +92,16 @@ def test_small_filter_tables_are_broadcast(spark, sf001):
     for df in (rows, shared):
         plan = _final(df)
         assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in plan.splitlines())
+
+
+def test_labels_are_counted_apart_and_once(spark, sf001):
+    # The reviews are scanned for their text only; label sizes and N come from a written table.
+    plan = _final(queries.top_terms(spark, sf001))
+    assert plan.count("ReadSchema: struct<category:string,review_text:string>") == 1
+    assert "ReadSchema: struct<category:string>" not in plan and "ReadSchema: struct<>" not in plan
+
+
+def test_corpus_profile_tokenizes_once(spark, sf001):
+    plan = _final(queries.corpus_stats_by_category(spark, sf001))
+    assert plan.count("review_text:string>") == 1
+    assert plan.count("Generate explode") == 1
