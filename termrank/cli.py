@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 
 from termrank.operators.corpus import project_corpus
 from termrank.plans import jobs
+from termrank.session import materialize
 from termrank.sources.corpus_size import read_corpus_size
 from termrank.sources.stop_lists import read_stop_file, stop_terms
 
@@ -57,7 +58,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.table:
         corpus = project_corpus(spark.read.parquet(args.input))
     else:
-        corpus = jobs.raw_records(spark, args.input).select("category", "text")
+        corpus = materialize(jobs.raw_records(spark, args.input).select("category", "text"), "raw_records")
     n = read_corpus_size(spark, args.size_file) if args.size_file else None
     jobs.run_term_report(
         spark,
