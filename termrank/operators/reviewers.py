@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termrank.functions.chi import chi_square
-from termrank.operators.counts import contingency_table
+from termrank.operators.counts import category_docs, corpus_size, document_frequency, term_totals
+from termrank.operators.joins import broadcast_if_small
 from termrank.operators.scoring import top_terms
+from termrank.session import materialize
 
 
 def top_terms_by_reviewer(
@@ -23,20 +25,18 @@ def top_terms_by_reviewer(
     reviews``. A share near 1 for a rare term marks text the reviewer repeats from review to
     review, the sign of templated or paid reviews.
 
-    Reviewers are too many to broadcast, so the counts take the aggregate-and-join path of
-    :func:`contingency_table` (a term used by a third of all records is split by AQE's skew
-    handling). A reviewer's record count is ``a + c`` of its cells, so the threshold is a
-    filter on the cells and needs no join; the ranking then sends at most ``k`` rows per
-    task and reviewer to its shuffle.
+    The (reviewer, term) counts are written once. Term totals come from all of them; only the
+    pairs of prolific reviewers are then joined to the totals and scored, and the ranking sends
+    at most ``k`` rows per task and reviewer to its shuffle.
     """
-    cells = contingency_table(corpus, stop)
-    reviews = F.col("a") + F.col("c")
-    scores = cells.where(reviews >= F.lit(min_reviews)).select(
-        "category",
-        "term",
-        reviews.alias("reviews"),
-        F.col("a").alias("docs"),
-        chi_square().alias("chi2"),
+    docs = materialize(category_docs(corpus), "reviewer_sizes")
+    pairs = materialize(document_frequency(corpus, stop), "reviewer_terms")
+    prolific = docs.where(F.col("docs") >= min_reviews).withColumnRenamed("docs", "reviews")
+    own = pairs.join(broadcast_if_small(prolific), "category")
+    b, c = F.col("total") - F.col("a"), F.col("reviews") - F.col("a")
+    cells = own.join(term_totals(pairs), "term").withColumns({"b": b, "c": c, "n": corpus_size(docs)})
+    scores = cells.withColumn("d", F.col("n") - F.col("total") - F.col("c")).select(
+        "category", "term", "reviews", F.col("a").alias("docs"), chi_square().alias("chi2")
     )
     ranked = top_terms(scores, k, keep=("reviews", "docs"))
     return ranked.select(

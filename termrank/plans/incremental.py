@@ -62,7 +62,7 @@ def apply_daily_batches(
     records contain the pair. All pending dates are counted in one distributed pass.
     """
     root = root.rstrip("/")
-    counts, applied, version = read_state(spark, root)
+    counts, applied, _ = read_state(spark, root)
     dated = reviews.withColumn("batch_date", utc_date("arrival_time"))
     if through is not None:
         dated = dated.where(F.col("batch_date") <= F.lit(through))
@@ -73,10 +73,11 @@ def apply_daily_batches(
     records = dated.join(pending, "batch_date", "left_semi")
     corpus = project_corpus(records, id_col=None, extra_cols=("batch_date",))
     new = document_terms(corpus, stop).groupBy("batch_date", "category", "term").agg(F.count(F.lit(1)).alias("a"))
-    target = f"{root}/v={(version or 0) + 1}"
+    # Past any version that a run left unfinished: nothing written earlier is replaced.
+    target = f"{root}/v={1 + max([0, *(int(n[2:]) for n in child_names(spark, root) if n.startswith('v='))])}"
     for name, kept, added in (("counts", counts, new), ("applied", applied, pending)):
         merged = kept.join(pending, "batch_date", "left_anti").unionByName(added)
-        merged.write.mode("overwrite").parquet(f"{target}/{name}")
+        merged.write.parquet(f"{target}/{name}")
     return _total(spark.read.parquet(f"{target}/counts"))
 
 

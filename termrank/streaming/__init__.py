@@ -2,6 +2,6 @@
 
 Every job keeps its progress and state in a checkpoint folder, so a stopped job resumes at the
 first unprocessed batch without losing or double-counting rows. Results are written per
-micro-batch into folders named by batch id; a replayed batch overwrites its own folder, which
-makes every sink exactly-once.
+micro-batch into folders named by batch id; a replayed batch adds an attempt to its folder and
+readers take the newest complete one, which makes every sink exactly-once.
 """

@@ -231,7 +231,7 @@ def start_windowed_volume(
 
     def handle(df: DataFrame, batch_id: int) -> None:
         publish(df, f"{root}/windows", batch_id)
-        current = df.sparkSession.read.parquet(f"{root}/windows/batch_id={batch_id}")
+        current = read_published(df.sparkSession, f"{root}/windows")
         clock = current.select(F.max("last_arrival")).scalar()
         deadline = days_after("window_start", 1 + lateness_days)
         publish(current.where(deadline < clock).drop("last_arrival"), f"{root}/final", batch_id)

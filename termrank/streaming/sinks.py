@@ -11,21 +11,41 @@ from termrank.sources.fs import child_names, exists
 BATCH_COLUMN = "batch_id"
 
 
+def _write_attempt(df: DataFrame, folder: str) -> None:
+    """Write ``df`` as the next ``attempt=<n>`` under ``folder``; earlier attempts stay untouched."""
+    df.write.parquet(f"{folder}/attempt={len(child_names(df.sparkSession, folder))}")
+
+
+def _complete(spark: SparkSession, root: str, name: str) -> dict[int, str]:
+    """The path of the newest complete attempt in each ``<name>=<number>`` folder, by number."""
+    found = {}
+    for folder in child_names(spark, root):
+        if folder.startswith(f"{name}="):
+            attempts = sorted(child_names(spark, f"{root}/{folder}"), key=lambda a: int(a.split("=")[1]), reverse=True)
+            done = next((a for a in attempts if exists(spark, f"{root}/{folder}/{a}/_SUCCESS")), None)
+            if done:
+                found[int(folder.split("=")[1])] = f"{root}/{folder}/{done}"
+    return found
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``<root>/batch_id=<id>``; a replay replaces the same folder."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    """Write one micro-batch's rows under ``<root>/batch_id=<id>``.
+
+    A replayed batch adds an attempt, and readers take the newest complete one, so every batch
+    counts once and nothing written earlier is removed.
+    """
+    _write_attempt(df, f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
 
 def read_log(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """All complete batches of a change log with their ``batch_id`` column (empty when none yet)."""
     root = root.rstrip("/")
-    batches = [n for n in child_names(spark, root) if n.startswith(f"{BATCH_COLUMN}=")]
-    names = [n for n in batches if exists(spark, f"{root}/{n}/_SUCCESS")]
-    if not names:
+    batches = _complete(spark, root, BATCH_COLUMN)
+    if not batches:
         if schema is None:
             raise FileNotFoundError(f"no batches under {root}")
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
-    return spark.read.option("basePath", root).parquet(*[f"{root}/{n}" for n in names])
+    return spark.read.option("basePath", root).parquet(*batches.values()).drop("attempt")
 
 
 def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -45,15 +65,6 @@ def _snapshots(root: str) -> str:
     return f"{root.rstrip('/')}.snapshots"
 
 
-def _newest_snapshot(spark: SparkSession, root: str) -> int | None:
-    ids = [
-        int(n.split("=", 1)[1])
-        for n in child_names(spark, _snapshots(root))
-        if n.startswith("upto=") and exists(spark, f"{_snapshots(root)}/{n}/_SUCCESS")
-    ]
-    return max(ids) if ids else None
-
-
 def read_current(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
     """The current table of a change log: its newest snapshot plus the batches after it.
 
@@ -61,12 +72,11 @@ def read_current(spark: SparkSession, root: str, keys: list[str], schema: str) -
     the filter prunes whole folders); without a snapshot the whole log is read.
     """
     log = read_log(spark, root, schema)
-    upto = _newest_snapshot(spark, root)
-    if upto is None:
+    snapshots = _complete(spark, _snapshots(root), "upto")
+    if not snapshots:
         return latest_rows(log, keys)
-    snapshot = spark.read.parquet(f"{_snapshots(root)}/upto={upto}").withColumn(
-        BATCH_COLUMN, F.lit(upto).cast("long")
-    )
+    upto = max(snapshots)
+    snapshot = spark.read.parquet(snapshots[upto]).withColumn(BATCH_COLUMN, F.lit(upto).cast("long"))
     recent = log.where(F.col(BATCH_COLUMN) > upto)
     return latest_rows(snapshot.unionByName(recent), keys)
 
@@ -82,36 +92,24 @@ def compact(spark: SparkSession, root: str, keys: list[str], schema: str) -> int
     if newest is None:
         return None
     current = read_current(spark, root, keys, schema)
-    current.write.mode("overwrite").parquet(f"{_snapshots(root)}/upto={newest}")
+    _write_attempt(current, f"{_snapshots(root)}/upto={newest}")
     return int(newest)
 
 
 def publish(df: DataFrame, root: str, batch_id: int) -> None:
     """Write a whole current result as version ``batch_id`` under ``root``.
 
-    The version is complete once its ``_SUCCESS`` marker exists; :func:`read_published`
-    only reads complete versions, so a batch that dies while writing leaves the previous
-    version readable, and a replayed batch rewrites its own version.
+    :func:`read_published` only reads complete versions, so a batch that dies while writing
+    leaves the previous version readable.
     """
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
-
-
-def newest_published(spark: SparkSession, root: str) -> int | None:
-    """The newest complete version under ``root``, or None."""
-    root = root.rstrip("/")
-    ids = [
-        int(n.split("=", 1)[1])
-        for n in child_names(spark, root)
-        if n.startswith(f"{BATCH_COLUMN}=") and exists(spark, f"{root}/{n}/_SUCCESS")
-    ]
-    return max(ids) if ids else None
+    write_batch(df, root, batch_id)
 
 
 def read_published(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """The newest complete version under ``root`` (an empty frame of ``schema`` when none)."""
-    version = newest_published(spark, root)
-    if version is None:
+    versions = _complete(spark, root.rstrip("/"), BATCH_COLUMN)
+    if not versions:
         if schema is None:
             raise FileNotFoundError(f"nothing published under {root}")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{root.rstrip('/')}/{BATCH_COLUMN}={version}")
+    return spark.read.parquet(versions[max(versions)])

@@ -64,7 +64,10 @@ def test_trend_counts_only_selected_pairs(spark, sf001):
 def test_reviewer_ranking_limits_before_the_shuffle(spark, sf001):
     plan = _final(queries.top_terms_by_reviewer(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
-    assert plan.count("Generate explode") == 1
+    # The text is tokenized once, into the written pair table. Its pairs meet the prolific
+    # reviewers, by broadcast, before they are joined to the term totals.
+    assert plan.count("Generate explode") == 0
+    assert "BroadcastHashJoin" in plan
     assert "EvalPython" not in plan
 
 

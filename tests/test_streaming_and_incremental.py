@@ -141,5 +141,29 @@ def test_readers_skip_an_unfinished_published_version(spark):
     publish(spark.createDataFrame([("Tea", 2)], schema), root, 1)
     # Batch 2 dies while writing: its files are there, its commit marker is not.
     publish(spark.createDataFrame([("Tea", 3)], schema), root, 2)
-    os.remove(os.path.join(root, "batch_id=2", "_SUCCESS"))
+    os.remove(os.path.join(root, "batch_id=2", "attempt=0", "_SUCCESS"))
     assert [tuple(r) for r in read_published(spark, root).collect()] == [("Tea", 2)]
+    publish(spark.createDataFrame([("Tea", 3)], schema), root, 2)
+    assert [tuple(r) for r in read_published(spark, root).collect()] == [("Tea", 3)]
+
+
+def test_replayed_batches_count_once_and_keep_earlier_files(spark):
+    from termrank.streaming.sinks import compact, read_current, read_log, write_batch
+
+    root = work_path(spark, "tests", "replayed", unique=True)
+    schema = "category string, n bigint"
+    for batch, n in ((0, 1), (1, 2), (1, 2)):
+        write_batch(spark.createDataFrame([("Tea", n)], schema), root, batch)
+    assert rows(read_log(spark, root)) == [("Tea", 1, 0), ("Tea", 2, 1)]
+    assert sorted(os.listdir(os.path.join(root, "batch_id=1"))) == ["attempt=0", "attempt=1"]
+    assert compact(spark, root, ["category"], schema) == compact(spark, root, ["category"], schema) == 1
+    assert rows(read_current(spark, root, ["category"], schema)) == [("Tea", 2)]
+
+
+def test_daily_upsert_leaves_an_unfinished_version_alone(spark, sf001):
+    reviews, stop = _inputs(spark, sf001)
+    root = work_path(spark, "tests", "upsert-unfinished", unique=True)
+    os.makedirs(os.path.join(root, "v=1", "counts"))
+    apply_daily_batches(spark, reviews, stop, root)
+    assert current_version(spark, root) == 2
+    assert os.listdir(os.path.join(root, "v=1", "counts")) == []
