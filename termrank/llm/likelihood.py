@@ -1,12 +1,15 @@
 """Scoring documents by how well each word fits the words on both of its sides.
 
-A small network sees two words to the left and two to the right of a masked word and predicts
-which of a few hundred word classes it belongs to. The sum of the log-probabilities of all words
-is the document's pseudo-log-likelihood: word salad, tables and broken text score low.
-
-The network is trained on the corpus that it scores. Every task trains a copy on masked words
-drawn from all of its documents, and the copies are averaged, weighted by their words, before the
-next round. Spark adds up the parameters, so no machine holds more than a few copies of them.
+A word is predicted in two steps. A small network sees two words to its left and two to its right
+and predicts its class, one of a few hundred; the vocabulary, which holds every word of the corpus
+with its count, gives the word's share of its class. The sum of the log-probabilities of all words
+is the document's pseudo-log-likelihood: word salad, tables, misspelt and broken text score low.
+
+The network is trained on the corpus that it scores, with words masked at random.
+Every task trains a copy on all of its documents, and the copies are averaged, weighted by their
+words, before the next round. Spark adds up the parameters, so no machine holds more than a few
+copies of them. The vocabulary stays a Spark table: only words that make up a fixed share of the
+corpus, whose number is bounded by that, go to every task, and the others are joined.
 """
 
 from __future__ import annotations
@@ -22,12 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termrank.llm.tokens import bounded_slices
+from termrank.session import materialize
 
 CLASSES, SIDE, WIDTH, HIDDEN = 256, 2, 16, 32
 MASKED = 1 / 8
 ROUNDS = 2
 BATCH = 2048
 RATE = 0.01
+#: A word is common if it is at least one in so many; there are at most as many common words.
+COMMON = 2**17
 SHAPES = {"words": (CLASSES + 1, WIDTH), "mix": (2 * SIDE * WIDTH, HIDDEN), "bend": (HIDDEN,), "out": (HIDDEN, CLASSES + 1), "base": (CLASSES + 1,)}
 SIZE = sum(int(np.prod(s)) for s in SHAPES.values())
 
@@ -50,37 +56,80 @@ class Network:
 
     def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs, hidden values and log-probabilities for rows of surrounding word classes."""
-        seen = self.words[around].reshape(len(around), -1)
+        seen, hidden, scores, _, sums = self._scored(around)
+        scores -= np.log(sums)
+        return seen, hidden, scores
+
+    def _scored(self, around: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Inputs, hidden values, scores, and their exponentials with the sum of each row."""
+        seen = self.words.take(around.ravel(), axis=0).reshape(len(around), -1)
         hidden = np.tanh(seen @ self.mix + self.bend)
-        scores = hidden @ self.out + self.base
+        scores = hidden @ self.out
+        scores += self.base
         scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return seen, hidden, scores
+        grown = np.exp(scores)
+        return seen, hidden, scores, grown, grown @ np.ones((grown.shape[1], 1), np.float32)
+
+    def chances(self, around: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Log-probability of each given word class between its surrounding ones."""
+        _, _, scores, _, sums = self._scored(around)
+        return scores[np.arange(len(word)), word] - np.log(sums[:, 0])
 
     def slope(self, around: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Gradient of the mean loss, flat."""
-        seen, hidden, logs = self.forward(around)
-        grown = Network(np.zeros(SIZE))
-        wrong = np.exp(logs)
-        wrong[np.arange(len(word)), word] -= 1
-        wrong /= len(word)
-        grown.out[:], grown.base[:] = hidden.T @ wrong, wrong.sum(axis=0)
+        seen, hidden, _, wrong, sums = self._scored(around)
+        grown = Network(np.zeros(SIZE, np.float32))
+        wrong /= sums * np.float32(len(word))
+        wrong[np.arange(len(word)), word] -= np.float32(1 / len(word))
+        grown.out[:], grown.base[:] = hidden.T @ wrong, np.ones(len(word), np.float32) @ wrong
         back = (wrong @ self.out.T) * (1 - hidden**2)
         grown.mix[:], grown.bend[:] = seen.T @ back, back.sum(axis=0)
-        np.add.at(grown.words, around.ravel(), (back @ self.mix.T).reshape(-1, WIDTH))
+        # Rows of one class are added up after sorting, which is faster than adding them one by one.
+        flat = around.ravel().astype(np.int16)
+        order = np.argsort(flat, kind="stable")
+        first = np.flatnonzero(np.diff(flat[order], prepend=-1))
+        rows = (back @ self.mix.T).reshape(-1, WIDTH).take(order, axis=0)
+        grown.words[flat[order[first]]] = np.add.reduceat(rows, first, axis=0)
         return grown.flat
 
 
-def word_classes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The class (from 1) of every word of all texts, and where each text begins, plus the end."""
+def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct words, the place among them of every word of all texts, and where each text begins, plus the end."""
     words = pc.ascii_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
     words = pa.ListArray.from_arrays(words.offsets, words.values)
     coded = words.flatten().dictionary_encode()
-    known = np.array([crc32(w.encode()) % CLASSES + 1 if w else 0 for w in coded.dictionary.to_pylist()], np.int64)
-    classes = known[coded.indices.to_numpy()] if len(known) else np.array([], np.int64)
+    distinct, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
     edges = words.offsets.to_numpy() - words.offsets[0].as_py()
-    real = classes > 0  # leading and trailing white space leaves empty words
-    return classes[real], np.append(0, np.cumsum(real))[edges]
+    real = np.array([w != "" for w in distinct], bool)[places]  # leading and trailing white space leaves empty words
+    return distinct, places[real], np.append(0, np.cumsum(real))[edges]
+
+
+def classes_of(distinct: list[str]) -> np.ndarray:
+    """The class (from 1) of each word."""
+    return np.array([crc32(w.encode()) % CLASSES + 1 for w in distinct], np.int64)
+
+
+def word_classes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The class (from 1) of every word of all texts, and where each text begins, plus the end."""
+    distinct, places, edges = split_words(texts)
+    return classes_of(distinct)[places], edges
+
+
+def vocabulary(docs: DataFrame) -> DataFrame:
+    """Every ``word`` of the texts with ``common`` and ``share``, its log-probability within its class."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in bounded_slices(b.column(0))):
+            distinct, places, _ = split_words(part)
+            counts = np.bincount(places, minlength=len(distinct))
+            yield pa.record_batch({"word": pa.array(distinct, pa.string()), "n": pa.array(counts, pa.int64())})
+
+    counted = docs.select("text").mapInArrow(count, "word string, n long").where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = materialize(counted, "word_counts").withColumn("class", F.crc32(F.col("word").cast("binary")) % CLASSES)
+    classes = counted.groupBy("class").agg(F.sum("n").alias("of_class"))
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    return counted.join(F.broadcast(classes), "class").select(
+        "word", (F.col("n") * COMMON >= total).alias("common"), F.log(F.col("n") / F.col("of_class")).alias("share")
+    )
 
 
 def surroundings(classes: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -125,23 +174,33 @@ def train(docs: DataFrame, rounds: int = ROUNDS) -> Network:
     return network
 
 
-def log_likelihood(text: Column, network: Network) -> Column:
-    """``n_words`` and ``log_likelihood`` (the sum over all words) of a text; 0 and 0.0 without words."""
-    flat = network.flat
+def log_likelihood(text: Column, network: Network, shares: dict[str, float] | None = None) -> Column:
+    """``n_words``, ``log_likelihood`` and ``rest`` of a text; 0, 0.0 and no words without words.
+
+    ``shares`` has log-probabilities of words within their classes. Words that it lacks count with
+    their class alone and are listed in ``rest``.
+    """
+    flat, shares = network.flat, shares or {}
 
-    @F.arrow_udf("struct<n_words: bigint, log_likelihood: double>")
+    @F.arrow_udf("struct<n_words: bigint, log_likelihood: double, rest: array<string>>")
     def score(texts: pa.Array) -> pa.Array:
-        own, sizes, sums = Network(flat), [], []
+        own, out = Network(flat), []
         for part in bounded_slices(texts):
-            classes, edges = word_classes(part)
+            distinct, places, edges = split_words(part)
+            classes, share = classes_of(distinct)[places], np.array([shares.get(w, np.nan) for w in distinct], float)[places]
             around, logs = surroundings(classes, edges), np.zeros(len(classes) + 1)
             for i in range(0, len(classes), BATCH):
                 some = classes[i : i + BATCH]
-                logs[i + 1 : i + 1 + len(some)] = own.forward(around[i : i + BATCH])[2][np.arange(len(some)), some]
-            sizes.append(np.diff(edges))
-            sums.append(np.diff(np.cumsum(logs)[edges]))
-        joined = [np.concatenate(x) if x else np.array([], t) for x, t in ((sizes, np.int64), (sums, np.float64))]
-        return pa.StructArray.from_arrays([pa.array(joined[0], pa.int64()), pa.array(joined[1], pa.float64())], ["n_words", "log_likelihood"])
+                logs[i + 1 : i + 1 + len(some)] = own.chances(around[i : i + BATCH], some)
+            missing = np.isnan(share)
+            logs[1:] += np.where(missing, 0, share)
+            rest = pa.array(distinct, pa.string()).take(pa.array(places[missing]))
+            ends = pa.array(np.append(0, np.cumsum(missing))[edges], pa.int32())
+            sums = pa.array(np.diff(np.cumsum(logs)[edges]), pa.float64())
+            columns = [pa.array(np.diff(edges), pa.int64()), sums, pa.ListArray.from_arrays(ends, rest)]
+            out.append(pa.StructArray.from_arrays(columns, ["n_words", "log_likelihood", "rest"]))
+        kind = pa.struct({"n_words": pa.int64(), "log_likelihood": pa.float64(), "rest": pa.list_(pa.string())})
+        return pa.concat_arrays(out) if out else pa.array([], kind)
 
     return score(text)
 
@@ -151,9 +210,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     Every row stays; null texts have no words. Columns with the added names are replaced.
     """
-    scored = docs.withColumn("_score", log_likelihood(F.col("text"), train(docs)))
-    return scored.withColumns({
+    words = materialize(vocabulary(docs), "vocabulary")
+    common = {r["word"]: r["share"] for r in words.where("common").collect()}  # at most COMMON
+    scored = docs.withColumns({"_score": log_likelihood(F.col("text"), train(docs), common), "_row": F.monotonically_increasing_id()})
+    # Written, so that row numbers stay the same in both uses.
+    scored = materialize(scored, "likelihood_scores")
+    rare = scored.select("_row", F.explode("_score.rest").alias("word")).join(words.where("NOT common"), "word")
+    joined = scored.join(rare.groupBy("_row").agg(F.sum("share").alias("_rare")), "_row", "left")
+    total = F.col("_score.log_likelihood") + F.coalesce("_rare", F.lit(0.0))
+    return joined.withColumns({
         "n_words": F.col("_score.n_words"),
-        "log_likelihood": F.col("_score.log_likelihood"),
-        "per_word": F.try_divide("_score.log_likelihood", "_score.n_words"),
-    }).drop("_score")
+        "log_likelihood": total,
+        "per_word": F.try_divide(total, "_score.n_words"),
+    }).drop("_score", "_row", "_rare")

@@ -1,11 +1,13 @@
 """The masked-word network: its gradient, and held-out accuracy against shuffled words."""
 
+import math
 import random
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from termrank.llm import likelihood
 from termrank.llm.likelihood import SIZE, Network, log_likelihood, score_documents, surroundings, train, word_classes
 
 
@@ -45,3 +47,14 @@ def test_odd_texts_have_defined_scores(spark):
     assert sorted(r["n_words"] for r in got) == [0, 0, 1, 1, 90_000]
     assert all((r["per_word"] is None) == (r["n_words"] == 0) and r["log_likelihood"] <= 0 for r in got)
     assert score_documents(df.limit(0)).collect() == []
+
+
+def test_words_of_one_class_differ_by_their_counts(spark, monkeypatch):
+    # "w..." is made up to share the class of "house", as a misspelt word may.
+    house = word_classes(pa.array(["house"]))[0][0]
+    odd = next(w for w in (f"w{i}" for i in range(10**5)) if word_classes(pa.array([w]))[0][0] == house)
+    df = spark.createDataFrame([(i, "the old house stands") for i in range(99)] + [(99, f"the old {odd} stands")], "doc_id long, text string")
+    for most in (2**17, 1):  # the words go to every task, or are joined
+        monkeypatch.setattr(likelihood, "COMMON", most)
+        got = {r["doc_id"]: r["log_likelihood"] for r in score_documents(df).collect()}
+        assert len(got) == 100 and abs(got[0] - got[99] - math.log(99)) < 1e-3
