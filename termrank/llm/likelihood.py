@@ -5,7 +5,7 @@ and predicts its class, one of a few hundred; the vocabulary, which holds every
 with its count, gives the word's share of its class. The sum of the log-probabilities of all words
 is the document's pseudo-log-likelihood: word salad, tables, misspelt and broken text score low.
 
-The network is trained on the corpus that it scores, with words masked at random.
+The network is trained on the corpus that it scores, with every word masked in one of the rounds.
 Every task trains a copy on all of its documents, and the copies are averaged, weighted by their
 words, before the next round. Spark adds up the parameters, so no machine holds more than a few
 copies of them. The vocabulary stays a Spark table: only words that make up a fixed share of the
@@ -28,7 +28,6 @@ from termrank.llm.tokens import bounded_slices
 from termrank.session import materialize
 
 CLASSES, SIDE, WIDTH, HIDDEN = 256, 2, 16, 32
-MASKED = 1 / 8
 ROUNDS = 2
 BATCH = 2048
 RATE = 0.01
@@ -144,8 +143,14 @@ def surroundings(classes: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return out
 
 
+def masked_in(turn: int, rounds: int, edges: np.ndarray) -> np.ndarray:
+    """Places of the words to predict in a round: scattered over each text, and each word in one round."""
+    within = np.arange(edges[-1]) - np.repeat(edges[:-1], np.diff(edges))
+    return np.flatnonzero((within * 2654435761 % 2**32 >> 12) % rounds == turn)
+
+
 def train(docs: DataFrame, rounds: int = ROUNDS) -> Network:
-    """The network after averaging the tasks' copies ``rounds`` times; reads every text."""
+    """The network after averaging the tasks' copies ``rounds`` times; learns from every word."""
     network = Network.fresh()
     for turn in range(rounds):
         begin = network.flat
@@ -155,7 +160,7 @@ def train(docs: DataFrame, rounds: int = ROUNDS) -> Network:
             mean, square, steps, total = np.zeros(SIZE, np.float32), np.zeros(SIZE, np.float32), 0, 0
             for part in (p for b in batches for p in bounded_slices(b.column(0))):
                 classes, edges = word_classes(part)
-                masked = np.flatnonzero(rng.random(len(classes)) < MASKED)
+                masked = masked_in(turn, rounds, edges)
                 around, total = surroundings(classes, edges), total + len(classes)
                 rng.shuffle(masked)
                 for some in np.split(masked, range(BATCH, len(masked), BATCH)) if len(masked) else []:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from termrank.llm import likelihood
-from termrank.llm.likelihood import SIZE, Network, log_likelihood, score_documents, surroundings, train, word_classes
+from termrank.llm.likelihood import SIZE, Network, log_likelihood, masked_in, score_documents, surroundings, train, word_classes
 
 
 def test_slope_is_the_gradient():
@@ -58,3 +58,9 @@ def test_words_of_one_class_differ_by_their_counts(spark, monkeypatch):
         monkeypatch.setattr(likelihood, "COMMON", most)
         got = {r["doc_id"]: r["log_likelihood"] for r in score_documents(df).collect()}
         assert len(got) == 100 and abs(got[0] - got[99] - math.log(99)) < 1e-3
+
+
+def test_every_word_is_masked_in_one_round():
+    edges = np.array([0, 1, 1, 5000, 5003])
+    turns = [masked_in(turn, 2, edges) for turn in range(2)]
+    assert sorted(np.concatenate(turns)) == list(range(5003)) and min(map(len, turns)) > 2000
