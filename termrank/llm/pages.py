@@ -2,9 +2,10 @@
 
 Pages of one host share a template. Each page is outlined as containers, named by their path of
 tags and classes with numbers generalised, and votes for the container that holds its article:
-from the top down, the one that still has most of the running text, without going below an
-``article`` or past a heading. Spark counts the votes per host, and every page is extracted
-again from the host's most voted container that it has, or else from its own choice.
+from the top down, the smallest one outside which only boilerplate stands, without going below an
+``article`` or past a heading. Boilerplate is link text and what half of the host's different
+pages repeat. Spark counts the votes per host, and every page is extracted again from the host's
+most voted container that it has, or else from its own choice.
 
 Left out wherever they stand: navigation, headers, footers, sidebars, notices, adverts, forms,
 scripts, styles and reader comments. The text of each block becomes one line.
@@ -14,6 +15,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Collection
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -34,10 +37,31 @@ MARKS = frozenset(
     "header menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social "
     "sponsored subscribe widget".split()
 )
-MOST = 0.6
+#: Text on this share of a host's different pages, and on two at least, belongs to their template.
+REPEATED = 0.5
 HOST_PATHS = 8
 
 
+def article_container(paths: list[str], weights: list[int], headed: Collection[str]) -> str:
+    """The smallest container with all the weight of the blocks at ``paths``, '' for the whole page."""
+    total, below = defaultdict(int), defaultdict(set)
+    for path, n in zip(paths, weights):
+        total[path] += n
+    for path, n in list(total.items()):
+        while path:
+            above = path.rpartition("/")[0]
+            below[above].add(path)
+            total[above] += n
+            path = above
+    at = ""
+    while below[at] and at not in headed and not re.search(r"/(article|main)[^/]*$", at):
+        best = max(sorted(below[at]), key=total.__getitem__)
+        if total[best] < total[at] or not total[best]:
+            break
+        at = best
+    return at
+
+
 class Outline(HTMLParser):
     """Blocks of running text of a page, in order, each with the path of its container."""
 
@@ -46,7 +70,8 @@ class Outline(HTMLParser):
         self.open: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, left out
         self.blocks: list[tuple[str, str]] = []
         self.headed: set[str] = set()
-        self.links: dict[str, int] = defaultdict(int)
+        self.running: list[int] = []  # characters of each block, less those of links and as much again
+        self.linked = 0
         self.text: list[str] = []
         self.in_link = self.marked = False
         self.feed(html)
@@ -58,7 +83,8 @@ class Outline(HTMLParser):
         self.text.clear()
         if text and not self.marked:
             self.blocks.append((self.open[-1][1], text))
-        self.marked = False
+            self.running.append(max(0, len(text) - 2 * self.linked))
+        self.marked, self.linked = False, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
@@ -92,79 +118,108 @@ class Outline(HTMLParser):
                 del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
-        _, path, out = self.open[-1]
-        if not out:
+        if not self.open[-1][2]:
             self.text.append(data)
-            self.links[path] += len(data) * self.in_link
+            self.linked += len(data) * self.in_link
+
+    def keys(self) -> list[int]:
+        """A number for the text of each block, the same on every page."""
+        return [int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True) for _, text in self.blocks]
 
-    def own_choice(self) -> str:
+    def weights(self, repeated: Collection[int] = ()) -> list[int]:
+        """Characters of running text in each block, 0 for texts that the host repeats."""
+        return [0 if key in repeated else n for key, n in zip(self.keys(), self.running)] if repeated else self.running
+
+    def own_choice(self, repeated: Collection[int] = ()) -> str:
         """The path of the container that holds this page's article, '' for the whole page."""
-        weight: dict[str, int] = defaultdict(int)
-        for path, text in self.blocks:
-            weight[path] += len(text)
-        for path, linked in self.links.items():
-            weight[path] = max(0, weight[path] - 2 * linked)
-        total, below = defaultdict(int), defaultdict(set)
-        for path, n in weight.items():
-            steps = path.split("/")
-            for i in range(1, len(steps) + 1):
-                total["/".join(steps[:i])] += n
-                if i > 1:
-                    below["/".join(steps[: i - 1])].add("/".join(steps[:i]))
-        at = ""
-        while below[at] and at not in self.headed and not re.search(r"/(article|main)[^/]*$", at):
-            best = max(sorted(below[at]), key=total.__getitem__)
-            if total[best] < MOST * total[at] or not total[best]:
-                break
-            at = best
-        return at
+        return article_container([path for path, _ in self.blocks], self.weights(repeated), self.headed)
+
+    def main_text(self, known: list[str], repeated: Collection[int] = ()) -> str:
+        """Text of the first known container with any text, or else of the page's own choice."""
+        for path in known:
+            if text := self.inside(path):
+                return text
+        return self.inside(self.own_choice(repeated))
 
     def inside(self, path: str) -> str:
         """The text in containers with this path, one line for each block."""
         return "\n".join(text for own, text in self.blocks if own == path or own.startswith(path + "/") or not path)
 
 
-def article_path(html: Column) -> Column:
-    """Path of the container that a page itself would take as its article; null html gives ''."""
+def outlined(html: Column) -> Column:
+    """``page`` (a number for its whole text), ``blocks`` (path, key, n) and ``headed`` of a page."""
+
+    @F.arrow_udf("struct<page: bigint, blocks: array<struct<path: string, key: bigint, n: bigint>>, headed: array<string>>")
+    def outline(pages: pa.Array) -> pa.Array:
+        out = []
+        for html in (x for part in bounded_slices(pages) for x in part.to_pylist()):
+            own = Outline(html or "")
+            keys = own.keys()
+            blocks = [{"path": path, "key": key, "n": n} for (path, _), key, n in zip(own.blocks, keys, own.running)]
+            page = int.from_bytes(blake2b(repr(keys).encode(), digest_size=8).digest(), "big", signed=True)
+            out.append({"page": page, "blocks": blocks, "headed": sorted(own.headed)})
+        block = pa.struct({"path": pa.string(), "key": pa.int64(), "n": pa.int64()})
+        return pa.array(out, pa.struct({"page": pa.int64(), "blocks": pa.list_(block), "headed": pa.list_(pa.string())}))
+
+    return outline(html)
+
+
+def article_path(outline: Column, repeated: Column) -> Column:
+    """Path of the container that an outlined page itself would take as its article."""
 
     @F.arrow_udf("string")
-    def choose(pages: pa.Array) -> pa.Array:
-        return pa.array([Outline(x or "").own_choice() for part in bounded_slices(pages) for x in part.to_pylist()], pa.string())
+    def choose(outlines: pa.Array, templates: pa.Array) -> pa.Array:
+        out = []
+        for page, known in zip(outlines.to_pylist(), templates.to_pylist()):
+            known = set(known or [])
+            weights = [0 if b["key"] in known else b["n"] for b in page["blocks"]]
+            out.append(article_container([b["path"] for b in page["blocks"]], weights, page["headed"]))
+        return pa.array(out, pa.string())
 
-    return choose(html)
+    return choose(outline, repeated)
 
 
-def text_at(html: Column, paths: Column) -> Column:
-    """Text of the first container of ``paths`` with any text, or else of the page's own choice."""
+def text_at(html: Column, paths: Column, repeated: Column) -> Column:
+    """Main text of a page, given the containers and the repeated texts of its host."""
 
     @F.arrow_udf("string")
-    def extract(pages: pa.Array, choices: pa.Array) -> pa.Array:
+    def extract(pages: pa.Array, choices: pa.Array, templates: pa.Array) -> pa.Array:
         out, at = [], 0
         for part in bounded_slices(pages):
-            for page, known in zip(part.to_pylist(), choices.slice(at, len(part)).to_pylist()):
-                outline = Outline(page or "")
-                texts = (outline.inside(path) for path in known or [])
-                out.append(next(filter(None, texts), None) or outline.inside(outline.own_choice()))
+            hosts = zip(choices.slice(at, len(part)).to_pylist(), templates.slice(at, len(part)).to_pylist())
+            out += [Outline(page or "").main_text(known or [], set(same or [])) for page, (known, same) in zip(part.to_pylist(), hosts)]
             at += len(part)
         return pa.array(out, pa.string())
 
-    return extract(html, paths)
+    return extract(html, paths, repeated)
+
+
+def repeated_texts(outlines: DataFrame) -> DataFrame:
+    """``_repeated``, the keys of the texts that each ``_host`` repeats; copies of a page count once."""
+    pages = outlines.select("_host", "outline.page").distinct().groupBy("_host").agg(F.count("*").alias("pages"))
+    texts = outlines.select("_host", "outline.page", F.explode("outline.blocks.key").alias("key")).distinct().groupBy("_host", "key").count()
+    # At most twice as many texts as a page of the host has on average.
+    often = texts.where("count > 1").join(pages, "_host").where(F.col("count") >= REPEATED * F.col("pages"))
+    return often.groupBy("_host").agg(F.collect_list("key").alias("_repeated"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """Pages with ``text`` and ``n_chars`` (code points) in place of ``html``.
 
     Every row stays. A null or empty page gives the empty text; pages without a host in ``url``
-    vote together. Other input columns pass through, replaced where they have an added name.
+    stand alone. Other input columns pass through, replaced where they have an added name.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    votes = pages.select(host.alias("_host"), article_path(F.col("html")).alias("path")).groupBy("_host", "path").count()
+    outlines = materialize(pages.where(host != "").select(host.alias("_host"), outlined(F.col("html")).alias("outline")), "page_outlines")
+    # Written first, so that Spark knows their size and need not shuffle the pages when it is small.
+    repeated = materialize(repeated_texts(outlines), "page_templates")
+    choice = article_path(F.col("outline"), F.col("_repeated")).alias("path")
+    votes = outlines.join(repeated, "_host", "left").select("_host", choice).groupBy("_host", "path").count()
     first = F.row_number().over(Window.partitionBy("_host").orderBy(F.desc("count"), "path"))
     ranked = votes.where("path <> ''").withColumn("rank", first).where(F.col("rank") <= HOST_PATHS)
     chosen = ranked.groupBy("_host").agg(F.sort_array(F.collect_list(F.struct("rank", "path")))["path"].alias("_paths"))
-    # Written first, so that Spark knows its size and need not shuffle the pages when it is small.
-    chosen = materialize(chosen, "page_paths")
+    chosen = materialize(chosen.join(repeated, "_host", "full"), "page_paths")
     kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("html", "text", "n_chars")]
     joined = pages.withColumn("_host", host).join(chosen, "_host", "left")
-    texts = joined.select(*kept, text_at(F.col("html"), F.col("_paths")).alias("text"))
+    texts = joined.select(*kept, text_at(F.col("html"), F.col("_paths"), F.col("_repeated")).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

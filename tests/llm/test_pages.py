@@ -39,3 +39,10 @@ def test_hosts_agree_and_odd_pages_have_defined_results(spark):
     assert texts[11] == texts[12] == texts[15] == "" and texts[13] == "just text < no tags"
     assert texts[14].startswith("cut off") and texts[16] == "deep"
     assert main_text(df.limit(0)).collect() == []
+
+
+def test_no_running_text_is_lost_beside_a_larger_container():
+    part = "<p>A paragraph before the list.</p>"
+    page = f"<body><div class=menu><a href=/a>Another page</a></div><div class=story><header><h1>Title</h1></header><div>{part}</div><ul><li>{LONG}</ul></div></body>"
+    outline = Outline(page)
+    assert outline.inside(outline.own_choice()) == "A paragraph before the list.\n" + LONG.strip()
