@@ -5,7 +5,7 @@ tags and classes with numbers generalised, and votes for the container that hold
 from the top down, the smallest one outside which only boilerplate stands, without going below an
 ``article`` or past a heading. Boilerplate is link text and what half of the host's different
 pages repeat. Spark counts the votes per host, and every page is extracted again from the host's
-most voted container that it has, or else from its own choice.
+most voted container that holds most of the page's own running text, or else from its own choice.
 
 Left out wherever they stand: navigation, headers, footers, sidebars, notices, adverts, forms,
 scripts, styles and reader comments. The text of each block becomes one line.
@@ -135,10 +135,12 @@ class Outline(HTMLParser):
         return article_container([path for path, _ in self.blocks], self.weights(repeated), self.headed)
 
     def main_text(self, known: list[str], repeated: Collection[int] = ()) -> str:
-        """Text of the first known container with any text, or else of the page's own choice."""
+        """Text of the first known container with most of the running text, or else of the page's own choice."""
+        weights = self.weights(repeated)
         for path in known:
-            if text := self.inside(path):
-                return text
+            held = sum(n for (own, _), n in zip(self.blocks, weights) if own == path or own.startswith(path + "/"))
+            if 2 * held > sum(weights):
+                return self.inside(path)
         return self.inside(self.own_choice(repeated))
 
     def inside(self, path: str) -> str:

@@ -46,3 +46,10 @@ def test_no_running_text_is_lost_beside_a_larger_container():
     page = f"<body><div class=menu><a href=/a>Another page</a></div><div class=story><header><h1>Title</h1></header><div>{part}</div><ul><li>{LONG}</ul></div></body>"
     outline = Outline(page)
     assert outline.inside(outline.own_choice()) == "A paragraph before the list.\n" + LONG.strip()
+
+
+def test_pages_in_the_rarer_layout_of_a_host_keep_their_article(spark):
+    usual = [(i, f"http://h.example/{i}", f"<div class=story><p>{i} {LONG}</p></div>") for i in range(9)]
+    rare = [(9, "http://h.example/9", f"<div class=story><p>By the editor</p></div><div class=report><p>9 {LONG}</p></div>")]
+    texts = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(usual + rare, "page_id long, url string, html string")).collect()}
+    assert texts == {i: f"{i} {LONG.strip()}" for i in range(9)} | {9: f"By the editor\n9 {LONG.strip()}"}
