@@ -2,8 +2,8 @@
 
 Three formats are always reported: a named assignment (``assign``), a cloud access key
 (``access``) and a long hexadecimal number (``hex``). Other keys have no format but are random,
-so runs of key characters are tested too. The alphabet of a run is inferred (hexadecimal, base32
-or base64), and three tests are combined: chi-squared uniformity over the alphabet, runs above
+so runs of key characters are tested too. The alphabet of a run is inferred (hexadecimal, base32,
+one case of letters with digits, both cases with digits, or base64), and three tests are combined: chi-squared uniformity over the alphabet, runs above
 and below its middle, and serial correlation. Short ordinary words can pass such tests by chance.
 The level to pass is therefore set for each alphabet and length from the whole corpus: runs
 without digits, which are words and not keys, show how many false finds each level lets through,
@@ -30,6 +30,8 @@ LEVELS = (0.001, 0.01, 0.05, 0.1, 0.2, 0.3, 0.5)
 ALPHABETS = {
     16: ("^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
     32: ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    36: ("^([a-z0-9]+|[A-Z0-9]+)$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    62: ("^[A-Za-z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"),
     64: ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 }
 PLACEHOLDER = "[secret]"
@@ -69,12 +71,12 @@ def randomness(candidates: Column) -> Column:
 
     ``p`` is the chance that a uniformly random string of the alphabet looks at least as regular.
     """
-    size = lambda x: F.when(x["value"].rlike(ALPHABETS[16][0]), 16).when(x["value"].rlike(ALPHABETS[32][0]), 32).otherwise(64)
+    size = lambda x: F.coalesce(*[F.when(x["value"].rlike(pattern), k) for k, (pattern, _) in ALPHABETS.items()])
     sized = _each(candidates, size=size)
 
     def places(x: Column) -> Column:
-        letters = F.when(x["size"] == 16, ALPHABETS[16][1]).when(x["size"] == 32, ALPHABETS[32][1]).otherwise(ALPHABETS[64][1])
-        plain = F.when(x["size"] == 16, F.lower(x["value"])).otherwise(F.translate(x["value"], "-_", "+/"))
+        letters = F.coalesce(*[F.when(x["size"] == k, F.lit(letters)) for k, (_, letters) in ALPHABETS.items()])
+        plain = F.when(x["size"].isin(16, 36), F.lower(x["value"])).otherwise(F.translate(x["value"], "-_", "+/"))
         return F.transform(F.split(plain, ""), lambda c: F.instr(letters, c) - (x["size"] + 1) / 2)
 
     def squares(x: Column) -> Column:
