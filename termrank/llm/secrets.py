@@ -7,7 +7,8 @@ one case of letters with digits, both cases with digits, or base64), and three t
 and below its middle, and serial correlation. Short ordinary words can pass such tests by chance.
 The level to pass is therefore set for each alphabet and length from the whole corpus: runs
 without digits, which are words and not keys, show how many false finds each level lets through,
-and the loosest level that keeps them under a share of all finds is used.
+and the loosest level that keeps them under a share of all finds is used. Copies of a string count
+once, so a passage that is copied often does not set the level.
 
 Everything is built from SQL functions. Positions are code points, the end exclusive.
 """
@@ -120,7 +121,8 @@ def passing_levels(docs: DataFrame, false_share: float = FALSE_SHARE) -> dict[st
     found = docs.select(F.explode(randomness(matches(F.coalesce("text", F.lit("")), CANDIDATE))).alias("x")).select("x.*")
     word = ~F.col("value").rlike("[0-9]")
     key = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
-    sums = [F.count_if(who & (F.col("p") >= level)).alias(f"{name}{i}") for name, who in (("word", word), ("key", key)) for i, level in enumerate(LEVELS)]
+    found = found.select("size", "band", "p", word.alias("word"), key.alias("key"), F.xxhash64("value").alias("value")).distinct()
+    sums = [F.count_if(F.col(name) & (F.col("p") >= level)).alias(f"{name}{i}") for name in ("word", "key") for i, level in enumerate(LEVELS)]
     levels = {}
     for r in found.groupBy("size", "band").agg(*sums).collect():  # a few alphabets by the log of the length
         good = [level for i, level in enumerate(LEVELS) if r[f"key{i}"] and r[f"word{i}"] <= false_share * r[f"key{i}"]]
