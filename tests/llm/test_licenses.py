@@ -34,3 +34,19 @@ def test_matches_equal_brute_force(spark):
     for r in got:
         assert {(round(x["dice"], 9), x["license"]) for x in r["licenses"]} == expected(texts[r["doc_id"]] or "")
     assert find_licenses(df.limit(0)).collect() == []
+
+
+def test_notices_inside_other_text(spark):
+    gpl = next(t for n, t in TEMPLATES if n == "GPL-3.0" and t.startswith("This program is free"))
+    full = max((t for n, t in TEMPLATES if n == "Apache-2.0"), key=len)
+    prose = "many words of prose stand here " * 40
+    texts = {
+        "This project is licensed under the MIT License.": ["MIT"], "Distributed under the MIT License.": ["MIT"],
+        prose + gpl + " " + prose: ["GPL-3.0"], prose + full.replace("\n", " ") + prose: ["Apache-2.0"], prose: [],
+        prose + "It is licensed under the GNU General Public License, version 2, and " + prose: ["GPL-2.0"],
+        # The second notice is less exact than the first one is for version 3.
+        prose + "This work is licensed under the GNU General Public License, version 2. " + prose
+        + "This work is now licensed to you under the GNU General Public License, version 3. " + prose: ["GPL-2.0", "GPL-3.0"],
+    }
+    got = find_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r["text"]: sorted({x["license"] for x in r["licenses"]}) for r in got} == texts
