@@ -8,8 +8,8 @@ junk. It starts at the medians; each step takes the half with the smallest dista
 estimates the mean and covariance anew, which never raises the determinant.
 
 Everything is built from SQL functions over all documents. Groups are only ever aggregated, so
-one source may hold most rows. Sources with few documents are judged with the others of their
-language; where even these are few, only the fixed rules apply. Estimates reach the documents by
+one source may hold most rows. Documents of small sources are compared with all documents of their
+language, and those of rare languages with all documents. Estimates reach the documents by
 broadcast after a check of the number of groups, so a hot source is not gathered in one task.
 """
 
@@ -143,15 +143,20 @@ def judge(measured: DataFrame) -> DataFrame:
     language, source = (F.coalesce(c, F.lit("")) for c in ("lang", "source"))
     own, shared = F.to_json(F.array(language, source)), F.to_json(F.array(language))
     based = measured.withColumns({"base_failed": failed, "_own": own, "_shared": shared})
-    sizes = based.where("NOT base_failed").groupBy("_own").count().where(F.col("count") >= LEAST_GROUP).select("_own", F.lit(True).alias("_large"))
-    grouped = based.join(broadcast_if_small(materialize(sizes, "quality_groups")), "_own", "left").withColumn(
-        "group", F.when(F.col("_large"), F.col("_own")).otherwise(F.col("_shared"))
-    )
+    sources = materialize(based.where("NOT base_failed").groupBy("_own", "_shared").count(), "quality_sources")
+    languages = sources.groupBy("_shared").agg(F.sum("count").alias("_speakers"))
+    total = sources.agg(F.sum("count")).first()[0] or 0
+    everything = F.lit("[]" if total >= LEAST_GROUP else None).cast("string")
+    group = F.when(F.col("count") >= LEAST_GROUP, F.col("_own")).when(F.col("_speakers") >= LEAST_GROUP, F.col("_shared")).otherwise(everything)
+    chosen = materialize(sources.join(languages, "_shared").select("_own", group.alias("group")), "quality_groups")
+    grouped = based.join(broadcast_if_small(chosen), "_own", "left")
     vector = {f"x_{i}": x for i, x in enumerate(_vector())}
-    points = materialize(grouped.where("NOT base_failed").withColumns(vector).select("group", *vector), "quality_points")
-    enough = materialize(points.groupBy("group").count().where(F.col("count") >= LEAST_GROUP).select("group"), "quality_groups")
+    enough = materialize(chosen.where("group IS NOT NULL").select("group").distinct(), "quality_groups")
     side = F.broadcast if has_at_most(enough) else lambda groups: groups
-    model = _estimates(points.join(side(enough), "group", "left_semi"), side)
+    # A document counts in each of its groups that any document is compared with.
+    within = F.explode(F.array("_own", "_shared", F.lit("[]"))).alias("group")
+    points = based.where("NOT base_failed").withColumns(vector).select(within, *vector).join(side(enough), "group", "left_semi")
+    model = _estimates(materialize(points, "quality_points"), side)
     near = F.coalesce(F.col("d") <= LIMIT, F.lit(True))
     judged = _distance(grouped.withColumns(vector).join(side(model), "group", "left"))
     names = [F.col(f"`{c}`") for c in measured.columns if c not in ("base_failed", "kept")]

@@ -42,3 +42,14 @@ def test_junk_goes_and_clean_documents_stay(spark):
     assert len(kept) == len(rows)
     assert {i for i, k in kept.items() if not k} == {*range(1000, 1120), 3000, 4002, 4003}
     assert judge(measured.limit(0)).collect() == []
+
+
+def test_junk_of_small_sources_and_rare_languages_goes(spark):
+    rng = random.Random(5)
+    clean = lambda: " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8))) for _ in range(rng.randint(60, 900)))
+    junk = lambda: " ".join(w + "###" for w in clean().split())
+    rows = [(i, clean(), "en", "hot") for i in range(200)]
+    rows += [(1000, junk(), "en", "small"), (1001, clean(), "en", "small"), (1002, junk(), "xx", "rare"), (1003, clean(), "xx", "rare")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    measured = materialize(with_statistics(df).drop("text"), "test_statistics")
+    assert {r["doc_id"] for r in judge(measured).where("NOT kept").collect()} == {1000, 1002}
