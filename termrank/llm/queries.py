@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termrank.llm.infill import fill_in_middle, restored
 from termrank.llm.licenses import find_licenses
 from termrank.llm.likelihood import score_documents
 from termrank.llm.neighbours import nearest
@@ -97,3 +98,14 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pseudo-log-likelihood of each document under a network trained on all documents."""
     return score_documents(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for fill-in-the-middle training, with digests of the reordered
+    text and of the original rebuilt from it."""
+    docs = fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    output, form = F.col("infill.output"), F.col("infill.form")
+    return docs.select(
+        "doc_id", "infill.n", "infill.form", "infill.prefix_chars", "infill.middle_chars",
+        F.sha2(output, 256).alias("output_sha256"), F.sha2(restored(output, form), 256).alias("restored_sha256"),
+    )
