@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termrank.llm.divergence import source_divergence
 from termrank.llm.infill import fill_in_middle, restored
 from termrank.llm.licenses import find_licenses
 from termrank.llm.likelihood import score_documents
@@ -109,3 +110,9 @@ def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "infill.n", "infill.form", "infill.prefix_chars", "infill.middle_chars",
         F.sha2(output, 256).alias("output_sha256"), F.sha2(restored(output, form), 256).alias("restored_sha256"),
     )
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words lie from those of the other sources of its language, and which
+    terms set it apart."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
