@@ -10,7 +10,7 @@ in an order that brings equal counts together, each column is kept as runs of eq
 two columns are compared run by run, each difference counted as often as the run is long.
 
 Vocabularies are cut into blocks by a hash of the term, each small enough for one task, so a
-language may hold most documents. Counts are added up before every shuffle.
+language may hold most documents. Words are counted inside each task before any shuffle.
 
 All arithmetic is exact. A share is ``1 + floor(10^9 (count + 5) / (N + 5 V))``, where N counts the
 source's words and V is the size of the vocabulary.
@@ -18,42 +18,65 @@ source's words and V is the size of the vocabulary.
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termrank.llm.tokens import bounded_slices
 from termrank.operators.joins import broadcast_if_small
 from termrank.session import materialize
 
-#: Characters that separate terms: all of ASCII but its letters.
-SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: What each byte of UTF-8 text becomes: A-Z their lower case, all other ASCII but a-z a space.
+FOLDED = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
+SLICE_BYTES = 16_000_000
 BLOCK_CELLS = 1_000_000
 SHARE = "1 + (1000000000BD * ({count} + 5)) div ({total} + 5 * terms)"
 
 
-def terms_of(text: Column) -> Column:
-    """The text's runs of ASCII letters and other characters beyond ASCII, A-Z in lower case."""
-    ascii_only = F.octet_length(text) == F.length(text)
-    folded = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    return F.array_remove(F.split(folded, SEPARATORS), "")
+def folded_words(texts: pa.Array) -> pa.ListArray:
+    """Each text's runs of ASCII letters and of characters beyond ASCII, A-Z in lower case; there
+    can be empty words too."""
+    texts = texts.cast(pa.large_string())
+    edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+    data = memoryview(texts.buffers()[2] or b"")[edges[0] : edges[-1]].tobytes().translate(FOLDED)
+    buffers = [None, pa.py_buffer(edges - edges[0]), pa.py_buffer(data)]
+    return pc.ascii_split_whitespace(pa.Array.from_buffers(pa.large_string(), len(texts), buffers))
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``lang, source, term, count, docs``: occurrences and documents of each word, added up for
+    every few thousand documents without nulls."""
+    for batch in batches:
+        start = 0
+        for texts in bounded_slices(batch["text"], SLICE_BYTES):
+            words = folded_words(texts)
+            coded = words.flatten().dictionary_encode()
+            terms = max(len(coded.dictionary), 1)
+            doc = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy())
+            in_doc, times = np.unique(doc * terms + coded.indices.to_numpy(), return_counts=True)
+            keys = [batch[name].slice(start, len(texts)).dictionary_encode() for name in ("lang", "source")]
+            group = keys[0].indices.to_numpy().astype(np.int64) * len(keys[1].dictionary) + keys[1].indices.to_numpy()
+            in_group = group[in_doc // terms] * terms + in_doc % terms
+            found, at, docs = np.unique(in_group, return_inverse=True, return_counts=True)
+            group, term = np.divmod(found, terms)
+            lang, source = np.divmod(group, len(keys[1].dictionary))
+            names = [k.dictionary.take(pa.array(code)) for k, code in zip(keys, (lang, source))]
+            count = np.bincount(at, times, len(found)).astype(np.int64)
+            columns = [*names, coded.dictionary.take(pa.array(term)).cast(pa.string()), pa.array(count), pa.array(docs)]
+            yield pa.record_batch(columns, ["lang", "source", "term", "count", "docs"])
+            start += len(texts)
 
 
 def kept_counts(docs: DataFrame, least_docs: int) -> DataFrame:
     """``lang, source, term, count, lang_count`` of terms in at least ``least_docs`` documents of
     the language."""
-    ordered = docs.select("lang", "source", F.array_sort(terms_of(F.col("text"))).alias("words"))
-
-    def flagged(word: Column, i: Column) -> Column:
-        return F.struct(word.alias("term"), (~F.get("words", i - 1).eqNullSafe(word)).alias("first"))
-
-    words = ordered.select("lang", "source", F.explode(F.transform("words", flagged)).alias("word"))
-    counts = words.groupBy("lang", "source", F.col("word.term").alias("term")).agg(
-        F.count(F.lit(1)).alias("count"), F.count_if("word.first").alias("docs")
-    )
+    counted = docs.mapInArrow(count_words, "lang string, source string, term string, count long, docs long")
+    counts = counted.where("term != ''").groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
     everywhere = Window.partitionBy("lang", "term")  # at most one row for each source
     summed = counts.withColumn("lang_docs", F.sum("docs").over(everywhere)).withColumn("lang_count", F.sum("count").over(everywhere))
     return summed.where(F.col("lang_docs") >= least_docs).drop("docs", "lang_docs")
