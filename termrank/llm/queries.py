@@ -21,9 +21,13 @@ from termrank.llm.secrets import find_secrets, written
 from termrank.llm.sharding import shuffle_into_shards
 from termrank.llm.simhash import simhash_components
 from termrank.llm.tokens import decode_ids, default_tokenizer, encode_ids
+from termrank.llm.urls import host_of, judge_urls, page_is_bad
 from termrank.session import materialize
 from termrank.sources.tables import read_table
 
+ALLOWED_URLS = ["example.net/en/", "org/fr/"]
+BLOCKED_URLS = ["net/", "example.com/de/"]
+
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of each document's ids and of the text they decode to."""
@@ -116,3 +120,12 @@ def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each source's words lie from those of the other sources of its language, and which
     terms set it apart."""
     return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page is allowed by its address: by the rules, or by how the pages of its
+    host, domain and suffix turned out."""
+    pages = read_table(spark, data_dir, "pages")
+    host = host_of(F.col("url"))
+    outcomes = pages.select(host.alias("host"), page_is_bad(host, F.col("html")).alias("bad"))
+    return judge_urls(pages.select("page_id", "url"), outcomes, ALLOWED_URLS, BLOCKED_URLS).select("page_id", "host", "path", "rule", "verdict")
