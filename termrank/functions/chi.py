@@ -9,6 +9,8 @@ the denominator is multiplied out in double precision, left to right.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,3 +59,28 @@ def chi_square(a="a", b="b", c="c", d="d", n="n", on_zero_denominator: str = "ze
             .otherwise(value)
         )
     raise ValueError(f"on_zero_denominator must be 'zero' or 'error', not {on_zero_denominator!r}")
+
+
+# Where the tail probability changes from a power series to a continued fraction, and their lengths;
+# each is exact to about 14 digits on its side.
+_SERIES_BELOW, _SERIES_TERMS, _FRACTION_LEVELS = 8.0, 45, 60
+
+
+def chi_square_tail(x: Column | str) -> Column:
+    """Probability that a chi-square variable with one degree of freedom is at least ``x``.
+
+    With z = sqrt(x / 2) this is the complementary error function of z: one minus a power series
+    near zero, and a continued fraction further out, where the difference from one would lose
+    digits. Zero and negative statistics give 1; the result never rises with ``x``.
+    """
+    x = _c(x)
+    z = F.sqrt(x / 2)
+    series = F.lit(1.0)
+    for n in range(_SERIES_TERMS, 0, -1):  # 1 + x/3 (1 + x/5 (1 + ...))
+        series = 1 + x / (2 * n + 1) * series
+    near = 1 - 2 / math.sqrt(math.pi) * z * F.exp(-x / 2) * series
+    fraction = z
+    for n in range(_FRACTION_LEVELS, 0, -1):  # z + (1/2) / (z + (2/2) / (z + (3/2) / ...))
+        fraction = z + n / 2 / fraction
+    far = F.exp(-x / 2) / (math.sqrt(math.pi) * fraction)
+    return F.when(x <= 0, F.lit(1.0)).when(x < _SERIES_BELOW, near).otherwise(far)

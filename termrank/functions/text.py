@@ -24,6 +24,16 @@ def strip_whitespace(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
 
 
+def fold_case(c: Column | str) -> Column:
+    """Unicode case folding: forms that differ only in case become equal.
+
+    Upper case comes first, as it alone writes letters such as the sharp s in full; its capital form
+    and the Greek sigma at the end of a word, which lower case writes differently, are mapped after.
+    """
+    folded = F.lower(F.upper(_col(c)))
+    return F.replace(F.replace(folded, F.lit("\u00df"), F.lit("ss")), F.lit("\u03c2"), F.lit("\u03c3"))
+
+
 def tokenize(text: Column | str) -> Column:
     """Maximal runs of ASCII letters, lower-cased after they are found, in text order.
 

@@ -127,6 +127,53 @@ def classification_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
+def accuracy_by_selection_size(
+    train: DataFrame, held_out: DataFrame, stop: DataFrame, top: DataFrame, sizes: tuple[int, ...]
+) -> DataFrame:
+    """``k, vocabulary, reviews, correct, accuracy`` of naive Bayes with the best k terms per label.
+
+    ``top`` ranks the terms of the training records up to the largest size. A term belongs to the
+    vocabulary of size k if its best rank in any label is at most k, so one count of the training
+    records and one pass over the held-out ones serve every size: log-probabilities and scores are
+    columns, one for each size. For each k the model and its predictions are those of
+    :func:`naive_bayes_model` and :func:`naive_bayes_predict`.
+
+    Held-out records need a ``review_id`` of their own; ``accuracy`` is null when there are none.
+    """
+    entry = materialize(top.groupBy("term").agg(F.min("rank").alias("entry")), "vocabulary")
+    labels = top.select("category").distinct()
+    vocabulary = entry.select(*(F.count_if(F.col("entry") <= k).alias(f"v{k}") for k in sizes))
+    counts = occurrence_terms(train.select("category", "text"), stop).join(broadcast_if_small(entry), "term")
+    x = materialize(counts.groupBy("category", "term", "entry").agg(F.count(F.lit(1)).alias("x")), "term_counts")
+    sums = x.groupBy("category").agg(*(F.sum(F.when(F.col("entry") <= k, F.col("x"))).alias(f"s{k}") for k in sizes))
+    total = train.select(F.count(F.lit(1))).scalar()
+    priors = train.groupBy("category").agg(F.log(F.count(F.lit(1)) / total).alias("prior"))
+    sides = labels.join(sums, "category", "left").join(priors, "category").crossJoin(F.broadcast(vocabulary))
+    sides = materialize(sides, "label_sides")
+    # The model is dense: its rows are all pairs of a label and a term.
+    grid = sides.crossJoin(broadcast_if_small(entry)).join(x.drop("entry"), ["category", "term"], "left")
+
+    def log_prob(k: int):
+        share = (F.coalesce("x", F.lit(0)) + 1) / (F.coalesce(f"s{k}", F.lit(0)) + F.col(f"v{k}"))
+        return F.when(F.col("entry") <= k, F.log(share)).otherwise(F.lit(0.0)).alias(f"p{k}")
+
+    model = materialize(grid.select("category", "term", "prior", *map(log_prob, sizes)), "models_by_size")
+    scores = (
+        occurrence_terms(held_out.select("review_id", "text"), stop)
+        .join(broadcast_if_small(model), "term")
+        .groupBy("review_id", "category", "prior")
+        .agg(*(F.sum(f"p{k}").alias(f"p{k}") for k in sizes))
+    )
+    best = lambda score: F.min(F.struct((-score).alias("neg"), F.col("category")))["category"]
+    predicted = scores.groupBy("review_id").agg(*(best(F.col("prior") + F.col(f"p{k}")).alias(f"k{k}") for k in sizes))
+    fallback = sides.select(best(F.col("prior"))).scalar()
+    right = lambda k: F.count_if(F.coalesce(f"k{k}", fallback) == F.col("category")).alias(f"c{k}")
+    judged = held_out.select("review_id", "category").join(predicted, "review_id", "left")
+    totals = judged.agg(F.count(F.lit(1)).alias("reviews"), *map(right, sizes)).crossJoin(vocabulary)
+    rows = F.inline(F.array(*(F.struct(F.lit(k).alias("k"), F.col(f"v{k}").alias("vocabulary"), F.col("reviews"), F.col(f"c{k}").alias("correct")) for k in sizes)))
+    return totals.select(rows).withColumn("accuracy", F.try_divide("correct", "reviews"))
+
+
 # Positions that the logistic model's terms are hashed to; terms may share one.
 FEATURES = 1 << 14
 

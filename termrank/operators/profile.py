@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termrank.functions.text import strip_whitespace, tokenize
+from termrank.functions.text import fold_case, strip_whitespace, tokenize
 from termrank.functions.time import MICROS_PER_DAY, days_after, utc_day_start, utc_month
 from termrank.operators.corpus import document_terms, flagged_terms
 from termrank.operators.joins import broadcast_if_small, drop_stop_words, stop_set
@@ -41,8 +41,9 @@ def corpus_stats_by_category(corpus: DataFrame, stop: DataFrame) -> DataFrame:
     else:
         empty = F.lit(None).cast("boolean")
     tokenized = corpus.select("category", tokenize("text").alias("_tokens"))
-    entries = tokenized.select(
-        "category", empty.alias("_empty"), F.explode(F.concat(F.array(F.lit(None).cast("string")), tokens)).alias("term")
+    decided = tokenized.select("category", "_tokens", empty.alias("_empty"))  # once a row, before it is exploded
+    entries = decided.select(
+        "category", "_empty", F.explode(F.concat(F.array(F.lit(None).cast("string")), tokens)).alias("term")
     )
     counted = entries.groupBy("category", "term").agg(
         F.count(F.lit(1)).alias("a"), F.count(F.when(F.col("_empty") & F.col("term").isNull(), 1)).alias("_empty_docs")
@@ -121,8 +122,7 @@ def label_variants(reviews: DataFrame, label: str = "category") -> DataFrame:
         reviews.where(F.col(label).isNotNull())
         .groupBy(label)
         .agg(F.count(F.lit(1)).alias("rows"))
-        # Upper case first: it alone maps letters such as the German sharp s to their full form.
-        .withColumn("normal", F.lower(strip_whitespace(F.upper(label))))
+        .withColumn("normal", fold_case(strip_whitespace(label)))
     )
     return (
         per_label.groupBy("normal")

@@ -11,11 +11,14 @@ other data never changes the rows of a DataFrame returned earlier. The tables ar
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termrank.operators import corpus as corpus_ops
-from termrank.operators import counts, profile, report, scoring
+from termrank.operators import collocations as pairs_of_terms
+from termrank.operators import counts, profile, report, scoring, sentiment, significance
 from termrank.plans import jobs
 from termrank.functions.labels import helpfulness_label
 from termrank.functions.time import utc_month
@@ -24,15 +27,21 @@ from termrank.sources import corpus_size as size_files
 from termrank.sources import review_lines as raw_lines
 from termrank.sources import stop_lists
 from termrank.sources.tables import read_reviews, read_table
-from termrank.sources.text_files import read_numbered_lines, write_text_files
+from termrank.sources.text_files import read_numbered_lines, read_report_files, write_text_files
 
 TOP_K = 75
+SELECTION_SIZES = (10, 25, 75, 200)
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_reviews(spark, data_dir)
 
 
+def _job_folder(spark: SparkSession, data_dir: str, job: str) -> str:
+    """The output folder of a job over one data folder; every run adds a version that replaces the last."""
+    return work_path(spark, job, hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12])
+
+
 def _stop(spark: SparkSession, data_dir: str, lists=("default",)) -> DataFrame:
     return stop_lists.stop_terms(read_table(spark, data_dir, "stop_lines"), lists)
 
@@ -289,6 +298,24 @@ def dictionary_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.dictionary_line(top_terms(spark, data_dir))
 
 
+def significant_terms(spark: SparkSession, data_dir: str, q: float = 0.05) -> DataFrame:
+    """All terms tied to a label beyond chance, with false discoveries held to ``q`` over all tests."""
+    return significance.significant_terms(contingency_table(spark, data_dir), q)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of neighbouring kept terms that stand together far more often than chance."""
+    return pairs_of_terms.collocations(_corpus(spark, data_dir), _stop(spark, data_dir))
+
+
+def term_sentiment_by_rating_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected terms of each label by how much more often high-star than low-star reviews use them."""
+    stars = sentiment.rating_class(F.col("overall")).alias("rating_class")
+    corpus, stop = _corpus(spark, data_dir, extra_cols=(stars,)), _stop(spark, data_dir)
+    top = materialize(_top(spark, data_dir, stop=stop), "top_terms")
+    return sentiment.term_shift(corpus, stop, top)
+
+
 def selected_term_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label pairs sharing selected terms, with overlap size and Jaccard similarity."""
     return scoring.selected_term_overlap(top_terms(spark, data_dir))
@@ -339,7 +366,7 @@ def saved_report_term_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole document-mode run: report file with dictionary line, and the size file."""
     return jobs.run_term_report(
-        spark, _corpus(spark, data_dir), _stop(spark, data_dir), work_path(spark, "term_report", unique=True)
+        spark, _corpus(spark, data_dir), _stop(spark, data_dir), _job_folder(spark, data_dir, "term_report")
     )
 
 
@@ -349,7 +376,7 @@ def term_report_occurrence_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         _corpus(spark, data_dir),
         _stop(spark, data_dir),
-        work_path(spark, "term_report_occurrence", unique=True),
+        _job_folder(spark, data_dir, "term_report_occurrence"),
         counting="occurrence",
         decimals=None,
     )
@@ -358,16 +385,29 @@ def term_report_occurrence_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_dictionary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved run: its lines plus a dictionary line, written one text file per run."""
     return jobs.run_append_dictionary(
-        spark, read_table(spark, data_dir, "report_lines"), work_path(spark, "append_dictionary", unique=True)
+        spark, read_table(spark, data_dir, "report_lines"), _job_folder(spark, data_dir, "append_dictionary")
     )
 
 
+def saved_report_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which terms of each saved report a fresh scoring keeps, drops or adds, and at which ranks."""
+    saved, _ = report.parse_report(read_table(spark, data_dir, "report_lines"))
+    return report.report_drift(materialize(saved, "saved_terms"), materialize(top_terms(spark, data_dir), "top_terms"))
+
+
+def review_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct review as a sparse weighted vector over the selected terms."""
+    records = materialize(_distinct_reviews(spark, data_dir), "distinct_reviews")
+    terms = materialize(top_terms(spark, data_dir), "top_terms")
+    return jobs.run_review_vectors(spark, records, terms, _stop(spark, data_dir), _job_folder(spark, data_dir, "review_vectors"))
+
+
 def score_map_job(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
     """Earlier variant: supplied N, occurrence counts, strict scoring, JSON score maps."""
     if n is None:
         n = read_table(spark, data_dir, "reviews").count()
     return jobs.run_score_maps(
-        spark, _corpus(spark, data_dir), _stop(spark, data_dir), work_path(spark, "score_maps", unique=True), n
+        spark, _corpus(spark, data_dir), _stop(spark, data_dir), _job_folder(spark, data_dir, "score_maps"), n
     )
 
 
@@ -399,6 +439,19 @@ def quarantine_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("line_id", "file_name", "line_no", "status", "category", "text")
 
 
+def load_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw review lines as one typed review table; malformed lines are set aside."""
+    return jobs.run_load_reviews(spark, read_table(spark, data_dir, "review_lines"), _job_folder(spark, data_dir, "load_reviews"))
+
+
+def scan_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the saved reports as one text file per run and read them back, one row per line with
+    its run and line number."""
+    path = work_path(spark, "report_files", unique=True)
+    write_text_files(read_table(spark, data_dir, "report_lines"), path, "run_id", ["line_no", "line_id"])
+    return read_report_files(spark, path).withColumn("run_id", F.col("run_id").cast("long"))
+
+
 def load_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trimmed words of every stop list."""
     return stop_lists.load_stop_list(read_table(spark, data_dir, "stop_lines"))
@@ -510,6 +563,18 @@ def naive_bayes_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification_quality(naive_bayes_predictions(spark, data_dir))
 
 
+def selection_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy on unseen reviews for several numbers of selected terms per label; every fifth
+    review is held out of selection and training."""
+    from termrank.operators.classify import accuracy_by_selection_size
+
+    records = materialize(_distinct_reviews(spark, data_dir), "distinct_reviews")
+    held_out, stop = F.col("review_id") % 5 == 0, _stop(spark, data_dir)
+    train = records.where(~held_out)
+    top = _top(spark, data_dir, k=max(SELECTION_SIZES), corpus=train, stop=stop)
+    return accuracy_by_selection_size(train, records.where(held_out), stop, top, SELECTION_SIZES)
+
+
 def logistic_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out quality of a regularised multinomial logistic model on selected-term counts."""
     from termrank.operators.classify import logistic_category_classifier as train_and_score
@@ -523,10 +588,7 @@ def logistic_category_classifier(spark: SparkSession, data_dir: str) -> DataFram
 
 def incremental_term_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every daily arrival batch not yet applied to the stored term document counts."""
-    import hashlib
-
     from termrank.plans.incremental import apply_daily_batches
 
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    root = work_path(spark, "incremental_term_counts", key)
+    root = _job_folder(spark, data_dir, "incremental_term_counts")
     return apply_daily_batches(spark, _reviews(spark, data_dir), _stop(spark, data_dir), root)

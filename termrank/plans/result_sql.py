@@ -527,3 +527,106 @@ SELECT category, rank, term, month, docs, share, s / n AS trailing_docs,
        CASE WHEN s > 0 THEN docs / (s / n) END AS lift
 FROM prev
 WHERE n > 0 AND docs >= 3 AND docs * n > 2 * s"""
+
+_KEPT_POSITIONS = f"""toks AS (SELECT row_number() OVER () AS rid, {_TOKENS} AS tokens FROM corpus),
+pos_terms AS (
+  SELECT rid, CAST(generate_subscripts(tokens, 1) AS INTEGER) AS pos, unnest(tokens) AS term FROM toks
+),
+kept AS (SELECT * FROM pos_terms WHERE term NOT IN (SELECT term FROM stop))"""
+
+COLLOCATIONS = _with(STOP_DEFAULT, CORPUS, _KEPT_POSITIONS) + """
+, pairs AS (
+  SELECT x.term AS first_term, y.term AS second_term, count(*) AS a
+  FROM kept x JOIN kept y ON x.rid = y.rid AND x.pos + 1 = y.pos GROUP BY ALL
+),
+abc AS (
+  SELECT *, sum(a) OVER (PARTITION BY second_term) - a AS b, sum(a) OVER (PARTITION BY first_term) - a AS c,
+         sum(a) OVER () AS n
+  FROM pairs
+),
+cells AS (SELECT *, n - a - b - c AS d FROM abc WHERE a >= 5)
+SELECT first_term, second_term, CAST(a AS BIGINT) AS occurrences,
+       CAST(n AS DOUBLE) * CAST(a * d - b * c AS DOUBLE) * CAST(a * d - b * c AS DOUBLE)
+         / (CAST(a + b AS DOUBLE) * (a + c) * (b + d) * (c + d)) AS chi2
+FROM cells WHERE a * d > b * c"""
+
+REVIEW_VECTORS_JOB = _with(*_DOC_BASE, SCORES, _ranked(75)) + f"""
+, vocabulary AS (SELECT term, row_number() OVER (ORDER BY term) - 1 AS i FROM (SELECT DISTINCT term FROM ranked)),
+records AS (
+  SELECT review_id, coalesce(category, '') AS label, coalesce(review_text, '') AS text FROM ({DEDUPE_REVIEWS})
+),
+used AS (SELECT review_id, unnest({_TOKENS}) AS term FROM records),
+entries AS (SELECT review_id, term, i, count(*) AS times FROM used JOIN vocabulary USING (term) GROUP BY ALL),
+weighted AS (
+  SELECT review_id, i,
+         times * ln(((SELECT count(*) FROM records) + 1) / (count(*) OVER (PARTITION BY term) + 1)) AS weight
+  FROM entries
+)
+SELECT review_id, any_value(label) AS label,
+       coalesce(list(CAST(i AS INTEGER) ORDER BY i) FILTER (WHERE i IS NOT NULL), []) AS indices,
+       coalesce(list(weight ORDER BY i) FILTER (WHERE i IS NOT NULL), []) AS weights
+FROM records LEFT JOIN weighted USING (review_id) GROUP BY review_id"""
+
+
+def _json_text(key: str) -> str:
+    return f"""CASE json_type(value, '$.{key}')
+         WHEN 'VARCHAR' THEN json_extract_string(value, '$.{key}')
+         WHEN 'OBJECT' THEN NULL WHEN 'ARRAY' THEN NULL WHEN 'NULL' THEN NULL
+         ELSE CAST(json_extract(value, '$.{key}') AS VARCHAR) END"""
+
+
+def _json_number(key: str) -> str:
+    return f"""CASE WHEN json_type(value, '$.{key}') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+         THEN CAST(json_extract(value, '$.{key}') AS DOUBLE) END"""
+
+
+LOAD_REVIEWS_JOB = f"""
+SELECT line_id, file_name, line_no, {_json_text('reviewerID')} AS reviewer_id, {_json_text('asin')} AS asin,
+       {_json_text('category')} AS category, {_json_text('reviewText')} AS review_text,
+       {_json_text('summary')} AS summary, {_json_number('overall')} AS overall,
+       CASE WHEN json_type(value, '$.helpful') = 'ARRAY'
+              AND coalesce(list_bool_and(list_transform(CAST(json_extract(value, '$.helpful') AS JSON[]),
+                  lambda x: json_type(x) IN ('BIGINT', 'UBIGINT', 'NULL'))), true)
+            THEN TRY_CAST(json_extract(value, '$.helpful') AS BIGINT[]) END AS helpful,
+       to_timestamp({_json_number('unixReviewTime')}) AS review_time
+FROM review_lines WHERE NOT ({_BLANK}) AND try(json_type(value)) = 'OBJECT'"""
+
+SAVED_REPORT_DRIFT_JOB = f"""
+WITH saved AS ({PARSE_REPORT}), fresh AS ({TOP_TERMS}),
+lengths AS (SELECT run_id, category, count(*) AS m FROM saved GROUP BY ALL),
+counted AS (
+  SELECT r.run_id, f.category, f.term, f.rank
+  FROM (SELECT DISTINCT run_id FROM saved) r CROSS JOIN fresh f
+  LEFT JOIN lengths l ON l.run_id = r.run_id AND l.category = f.category
+  WHERE m IS NULL OR f.rank <= m
+)
+SELECT run_id, category, term, s.rank AS saved_rank, c.rank AS fresh_rank,
+       CASE WHEN c.rank IS NULL THEN 'dropped' WHEN s.rank IS NULL THEN 'added' ELSE 'kept' END AS change
+FROM saved s FULL JOIN counted c USING (run_id, category, term)"""
+
+TERM_SENTIMENT_BY_RATING_SHIFT = _with(*_DOC_BASE, SCORES, _ranked(75)) + f"""
+, rated AS (
+  SELECT coalesce(category, '') AS category, coalesce(review_text, '') AS text, overall <= 2 AS low
+  FROM reviews WHERE NOT isnan(overall) AND (overall <= 2 OR overall >= 4)
+),
+sizes AS (
+  SELECT category, count(*) FILTER (WHERE low) AS l, count(*) FILTER (WHERE NOT low) AS h FROM rated
+  GROUP BY category HAVING l > 0 AND h > 0
+),
+used AS (SELECT category, low, unnest(list_distinct({_TOKENS})) AS term FROM rated),
+hits AS (
+  SELECT category, term, count(*) FILTER (WHERE low) AS low_docs, count(*) FILTER (WHERE NOT low) AS high_docs
+  FROM used GROUP BY ALL
+),
+counted AS (
+  SELECT category, term, l, h, coalesce(low_docs, 0) AS low_docs, coalesce(high_docs, 0) AS high_docs
+  FROM ranked JOIN sizes USING (category) LEFT JOIN hits USING (category, term)
+)
+SELECT category,
+       CAST(row_number() OVER (PARTITION BY category ORDER BY abs(high_docs * l - low_docs * h) DESC, term) AS INTEGER) AS rank,
+       term, low_docs, high_docs, low_docs / l AS low_share, high_docs / h AS high_share,
+       high_docs / h - low_docs / l AS shift
+FROM counted"""
+
+SCAN_REPORT_FILES = """
+SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY line_no, line_id) AS line_no, value FROM report_lines"""

@@ -27,3 +27,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if ``path`` exists."""
+    fs, hpath = _fs_path(spark, path)
+    fs.create(hpath, False).close()

@@ -59,8 +59,9 @@ def test_days_have_24_hours_whatever_the_session_time_zone(spark):
 def test_labels_keep_line_separators_and_fold_fully(spark):
     maps = spark.createDataFrame([("a\x85b", {"t": 1.0})], "category string, scores map<string, double>")
     assert score_map_lines(maps).first()["value"].startswith('"a\x85b"\t')
-    variants = label_variants(spark.createDataFrame([("Straße",), ("STRASSE",)], "category string")).collect()
-    assert [r["variants"] for r in variants] == [["STRASSE", "Straße"]]
+    labels = ["Straße", "STRASSE", "STRAẞE", " ΟΔΟΣ\t", "οδος", "οδοσ", "Été", "été", "ete"]
+    variants = label_variants(spark.createDataFrame([(x,) for x in labels], "category string")).collect()
+    assert {r["normal"]: set(r["variants"]) for r in variants} == {"strasse": set(labels[:3]), "οδοσ": set(labels[3:6]), "été": set(labels[6:8])}
 
 
 def test_a_zero_denominator_fails_even_a_count(spark):

@@ -4,7 +4,6 @@ import json
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from termrank.operators.corpus import project_corpus
@@ -13,6 +12,7 @@ from termrank.session import work_path
 from termrank.sources.corpus_size import read_corpus_size
 from termrank.sources.review_lines import MalformedRecordError
 from termrank.sources.text_files import write_text_files
+from termrank.sources.versions import complete_version, current_version, next_version
 
 # Made-up reviews: two categories, a label with no kept token, an empty text.
 REVIEWS = [
@@ -43,25 +43,50 @@ def inputs(spark):
 
 def test_term_report_files(spark, inputs):
     corpus, stop = inputs
-    out = work_path(spark, "tests", "report", unique=True)
-    table = jobs.run_term_report(spark, corpus, stop, out, k=2)
+    root = work_path(spark, "tests", "report", unique=True)
+    table = jobs.run_term_report(spark, corpus, stop, root, k=2)
+    out = current_version(spark, root)
     lines = _lines(spark, f"{out}/report.txt")
     assert [line.split(" ")[0] for line in lines[:-1]] == ["<Tea>", "<Tools>"]
     assert lines[-1] == ", ".join(sorted({p.split(":")[0] for line in lines[:-1] for p in line.split(" ")[1:]}))
     assert read_corpus_size(spark, f"{out}/corpus_size") == 6
     assert table.count() == 3
-    with pytest.raises(AnalysisException):  # what an earlier run wrote is never replaced
-        jobs.run_term_report(spark, corpus, stop, out, k=1)
-    assert _lines(spark, f"{out}/report.txt") == lines
-    jobs.run_term_report(spark, corpus, stop, f"{out}-short", k=1)
-    assert len(_lines(spark, f"{out}-short/report.txt")) == 3
-    assert all(len(line.split(" ")) == 2 for line in _lines(spark, f"{out}-short/report.txt")[:-1])
+    jobs.run_term_report(spark, corpus, stop, root, k=1)  # a rerun replaces the report
+    short = _lines(spark, f"{current_version(spark, root)}/report.txt")
+    assert len(short) == 3 and all(len(line.split(" ")) == 2 for line in short[:-1])
+    assert table.count() == 3  # what the first run returned is still readable
+
+
+def test_an_unfinished_run_leaves_the_last_result_current(spark, inputs):
+    corpus, stop = inputs
+    root = work_path(spark, "tests", "unfinished", unique=True)
+    assert current_version(spark, root) is None
+    jobs.run_term_report(spark, corpus, stop, root)
+    good = current_version(spark, root)
+    broken = next_version(spark, root)
+    spark.range(3).write.parquet(f"{broken}/report_table")  # the run dies here
+    assert current_version(spark, root) == good
+    jobs.run_term_report(spark, corpus, stop, root)
+    assert current_version(spark, root) not in (good, broken, None)
+    complete_version(spark, broken)
+    assert current_version(spark, root) not in (good, broken)
+
+
+def test_a_second_count_replaces_the_size_file(spark, tmp_path):
+    raw = tmp_path / "made_up.jsonl"
+    out = work_path(spark, "tests", "recount", unique=True)
+    for n in (2, 3):
+        raw.write_text('{"category": "Tea"}\n' * n)
+        jobs.run_corpus_size(spark, str(raw), out)
+        assert read_corpus_size(spark, out) == n
+        assert _lines(spark, f"{current_version(spark, out)}/corpus_size") == [f"null\t{n}"]
 
 
 def test_score_map_file(spark, inputs):
     corpus, stop = inputs
-    out = work_path(spark, "tests", "score-maps", unique=True)
-    maps = jobs.run_score_maps(spark, corpus, stop, out, n=100, k=3)
+    root = work_path(spark, "tests", "score-maps", unique=True)
+    maps = jobs.run_score_maps(spark, corpus, stop, root, n=100, k=3)
+    out = current_version(spark, root)
     lines = _lines(spark, f"{out}/score_maps.txt")
     assert len(lines) == maps.count() == 2
     key, body = lines[0].split("\t")
@@ -84,8 +109,9 @@ def test_append_dictionary_files(spark):
         [(1, 1, "<A> pear:2.5 fig:1"), (1, 2, " "), (1, 3, "<B> fig:3"), (2, 1, "<A> x:1"), (2, 2, "x, y")],
         "run_id long, line_no long, value string",
     )
-    out = work_path(spark, "tests", "append", unique=True)
-    rows = jobs.run_append_dictionary(spark, lines, out)
+    root = work_path(spark, "tests", "append", unique=True)
+    rows = jobs.run_append_dictionary(spark, lines, root)
+    out = current_version(spark, root)
     assert _lines(spark, f"{out}/files/run_id=1") == ["<A> pear:2.5 fig:1", "<B> fig:3", "fig, pear"]
     assert not os.path.exists(f"{out}/files/run_id=2".replace("file:", ""))
     assert [tuple(r) for r in spark.read.parquet(f"{out}/rejected_runs").collect()] == [(2, 2, "x, y")]
@@ -153,7 +179,7 @@ def test_command_line(spark, tmp_path):
     assert read_corpus_size(spark, size) == 2
     out = work_path(spark, "tests", "cli-report", unique=True)
     assert main(["report", "--input", str(raw), "--stopwords", str(stop), "--out", out, "--size-file", size], spark=spark) == 0
-    lines = _lines(spark, f"{out}/report.txt")
+    lines = _lines(spark, f"{current_version(spark, out)}/report.txt")
     assert lines[0].startswith("<Tea> ") and lines[-1] == "drill, mint, tea"
 
 

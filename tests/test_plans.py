@@ -108,3 +108,5 @@ def test_corpus_profile_tokenizes_once(spark, sf001):
     plan = _final(queries.corpus_stats_by_category(spark, sf001))
     assert plan.count("review_text:string>") == 1
     assert plan.count("Generate explode") == 1
+    # Whether a review is empty is decided once for it, not once for each of its tokens.
+    assert "array_except" not in plan[: plan.index("Generate explode")]
