@@ -39,12 +39,13 @@ def collocations(corpus: DataFrame, stop: DataFrame, min_count: int = 5) -> Data
     """
     pairs = materialize(neighbour_counts(corpus, stop), "neighbour_counts")
     n = pairs.select(F.coalesce(F.sum("a"), F.lit(0))).scalar()
-    frequent = pairs.where(F.col("a") >= min_count)
+    frequent = joined = materialize(pairs.where(F.col("a") >= min_count), "frequent_pairs")
     for side in ("first", "second"):
         wanted = broadcast_if_small(frequent.select(f"{side}_term").distinct())
-        totals = pairs.join(wanted, f"{side}_term", "left_semi").groupBy(f"{side}_term").agg(F.sum("a").alias(f"_{side}"))
-        frequent = frequent.join(broadcast_if_small(totals), f"{side}_term")
-    cells = frequent.select(
+        used = pairs.join(wanted, f"{side}_term", "left_semi")
+        totals = materialize(used.groupBy(f"{side}_term").agg(F.sum("a").alias(f"_{side}")), "pair_totals")
+        joined = joined.join(broadcast_if_small(totals), f"{side}_term")
+    cells = joined.select(
         "first_term", "second_term", "a",
         (F.col("_second") - F.col("a")).alias("b"), (F.col("_first") - F.col("a")).alias("c"), n.alias("n"),
     ).withColumn("d", F.col("n") - F.col("a") - F.col("b") - F.col("c"))
