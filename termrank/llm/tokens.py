@@ -185,17 +185,41 @@ def encode_ids(text: Column, tokenizer: str) -> Column:
     return encode(text)
 
 
+class TextDecoder:
+    """Decodes ids exactly as ``Tokenizer.decode(ids, skip_special_tokens=False)`` does."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        names = {i: token for token, i in tokenizer.get_vocab(with_added_tokens=True).items()}
+        #: Every token's text by id, if texts are simply tokens with spaces between them.
+        self.names = pa.array([names.get(i) for i in range(max(names) + 1)]) if tokenizer.decoder is None else None
+
+    def decode(self, values: pa.Array) -> pa.Array:
+        """The text of each row of a binary array of ids; null stays null."""
+        rows = pc.fill_null(values, b"")
+        size = pc.binary_length(rows).to_numpy() // 4
+        ids = np.frombuffer(b"".join(rows.to_pylist()), "<u4")
+        if self.names is not None and (not len(ids) or ids.max() < len(self.names)):
+            tokens = self.names.take(pa.array(ids))
+            if not tokens.null_count:
+                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), tokens), " ")
+                return pc.if_else(values.is_valid(), texts, None)
+        texts = self.tokenizer.decode_batch([x.tolist() for x in np.split(ids, np.cumsum(size)[:-1])], skip_special_tokens=False)
+        return pa.array([text if known else None for text, known in zip(texts, values.is_valid().to_pylist())], pa.string())
+
+
+@lru_cache(maxsize=2)
+def decoder(path: str) -> TextDecoder:
+    """One decoder per Python worker."""
+    return TextDecoder(encoder(path).tokenizer)
+
+
 def decode_ids(ids: Column, tokenizer: str) -> Column:
     """The tokenizer's text for binary token ids, special tokens included; null stays null."""
 
     @F.arrow_udf("string")
     def decode(values: pa.Array) -> pa.Array:
-        out: list[str | None] = []
-        for part in bounded_slices(values):
-            rows = part.to_pylist()
-            lists = [np.frombuffer(x or b"", "<u4").tolist() for x in rows]
-            texts = encoder(tokenizer).tokenizer.decode_batch(lists, skip_special_tokens=False)
-            out += [None if x is None else t for x, t in zip(rows, texts)]
-        return pa.array(out, pa.string())
+        done = [decoder(tokenizer).decode(part) for part in bounded_slices(values)]
+        return pa.concat_arrays(done) if done else pa.array([], pa.string())
 
     return decode(ids)

@@ -1,15 +1,18 @@
 """Encoding against the tokenizer itself; packing against its constraints and small optima."""
 
+import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from termrank.llm.packing import fullest, pack, plan_bins, token_pieces
-from termrank.llm.tokens import TextEncoder, decode_ids, default_tokenizer, encode_ids
+from termrank.llm.tokens import TextDecoder, TextEncoder, decode_ids, default_tokenizer, encode_ids
 
 ODD_TEXTS = [
     None, "", " \n\t", "plain words, it's fine", "x\x1cy z", "<|endoftext|> and<|startoftext|>", "éà̧",
@@ -102,3 +105,14 @@ def test_packing_no_rows_gives_no_rows(spark):
     packed = pack(token_pieces(docs, default_tokenizer()))
     assert packed.columns == ["doc_id", "ids", "piece", "start", "length", "sequence_id", "offset"]
     assert packed.collect() == []
+
+
+def test_decoded_texts_equal_the_tokenizers_own():
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        size = tokenizer.get_vocab_size()
+        lists = [[], [5], None, [size - 1, 0, size - 2], list(range(300, 900)), [7, size + 9, 8], []]
+        for chosen in (lists, lists[:5], lists[:1]):
+            rows = pa.array([None if x is None else np.array(x, "<u4").tobytes() for x in chosen], pa.binary())
+            expected = [None if x is None else tokenizer.decode(x, skip_special_tokens=False) for x in chosen]
+            assert TextDecoder(tokenizer).decode(rows).to_pylist() == expected
