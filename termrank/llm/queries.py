@@ -20,7 +20,7 @@ from termrank.llm.quality import judge, with_statistics
 from termrank.llm.secrets import find_secrets, written
 from termrank.llm.sharding import shuffle_into_shards
 from termrank.llm.simhash import simhash_components
-from termrank.llm.tokens import decode_ids, default_tokenizer, encode_ids
+from termrank.llm.tokens import default_tokenizer, encode_and_decode
 from termrank.llm.urls import host_of, judge_urls, page_is_bad
 from termrank.session import materialize
 from termrank.sources.tables import read_table
@@ -32,12 +32,12 @@ BLOCKED_URLS = ["net/", "example.com/de/"]
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of each document's ids and of the text they decode to."""
     tokenizer = default_tokenizer()
-    docs = read_table(spark, data_dir, "documents").select("doc_id", encode_ids(F.col("text"), tokenizer).alias("ids"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", encode_and_decode(F.col("text"), tokenizer).alias("coded"))
     return docs.select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), tokenizer).cast("binary"), 256).alias("decoded_sha256"),
+        (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

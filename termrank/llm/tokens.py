@@ -29,6 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Encoding, Tokenizer
 
 LEAF_CHARS = 2048
@@ -223,3 +224,21 @@ def decode_ids(ids: Column, tokenizer: str) -> Column:
         return pa.concat_arrays(done) if done else pa.array([], pa.string())
 
     return decode(ids)
+
+
+def encode_and_decode(text: Column, tokenizer: str) -> Column:
+    """``ids`` as :func:`encode_ids` gives them, and the ``text`` that :func:`decode_ids` makes of them.
+
+    Decoding a column of fresh ids would encode each text again, or take a second Python worker.
+    """
+    both = T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("text", T.StringType())])
+
+    @F.arrow_udf(both)
+    def code(texts: pa.Array) -> pa.Array:
+        ids = [encoder(tokenizer).encode(part) for part in bounded_slices(texts)]
+        decoded = [decoder(tokenizer).decode(part) for part in ids]
+        if not ids:
+            ids, decoded = [pa.array([], pa.binary())], [pa.array([], pa.string())]
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], ["ids", "text"])
+
+    return code(text)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from termrank.llm.packing import fullest, pack, plan_bins, token_pieces
-from termrank.llm.tokens import TextDecoder, TextEncoder, decode_ids, default_tokenizer, encode_ids
+from termrank.llm.tokens import TextDecoder, TextEncoder, decode_ids, default_tokenizer, encode_and_decode, encode_ids
 
 ODD_TEXTS = [
     None, "", " \n\t", "plain words, it's fine", "x\x1cy z", "<|endoftext|> and<|startoftext|>", "éà̧",
@@ -44,13 +44,14 @@ def test_columns_equal_the_tokenizer_on_odd_texts(spark):
     own = TextEncoder(path).tokenizer
     rows = [(i, t, "clash") for i, t in enumerate(ODD_TEXTS)]
     df = spark.createDataFrame(rows, "id int, text string, decoded string")
-    got = df.select("id", encode_ids(F.col("text"), path).alias("ids")).select(
+    got = df.select("id", encode_ids(F.col("text"), path).alias("ids"), encode_and_decode(F.col("text"), path).alias("both")).select(
         "*", decode_ids(F.col("ids"), path).alias("decoded"))
     for r in got.collect():
+        assert (r["both"]["ids"], r["both"]["text"]) == (r["ids"], r["decoded"])
         ids = own.encode(ODD_TEXTS[r["id"]] or "", add_special_tokens=False).ids
         assert np.frombuffer(r["ids"], "<u4").tolist() == ids
         assert r["decoded"] == own.decode(ids, skip_special_tokens=False)
-    assert df.limit(0).select(encode_ids(F.col("text"), path)).collect() == []
+    assert df.limit(0).select(encode_ids(F.col("text"), path), encode_and_decode(F.col("text"), path)).collect() == []
 
 
 @given(st.integers(0, 60), st.dictionaries(st.integers(1, 40), st.integers(1, 4), max_size=6))
