@@ -14,7 +14,7 @@ scripts, styles and reader comments. The text of each block becomes one line.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -31,12 +31,16 @@ LEFT_OUT = frozenset(
     "nav header footer aside form script style noscript template iframe svg object button select textarea title menu dialog".split()
 )
 LINES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr address figcaption caption summary option".split())
-#: Words in a class, id or role that mark what is not part of an article.
+#: Names in a class, id or role that mark what is not part of an article.
 MARKS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "header menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social "
     "sponsored subscribe widget".split()
 )
+#: First words of names that tell a state of an element, such as ``with-sidebar``, and not what it is.
+STATES = frozenset("has hide is no not show with without".split())
+#: Containers nested deeper than this count as part of the one at this depth.
+DEEPEST = 60
 #: Text on this share of a host's different pages, and on two at least, belongs to their template.
 REPEATED = 0.5
 HOST_PATHS = 8
@@ -62,14 +66,36 @@ def article_container(paths: list[str], weights: list[int], headed: Collection[s
     return at
 
 
+def mark_of(attributes: dict[str, str | None]) -> str:
+    """'out' for an element named as no part of an article, 'maybe' or 'talk' (reader comments) if a
+    longer name only contains such a word, '' for all others."""
+    found = ""
+    for name in " ".join(attributes.get(k) or "" for k in ("class", "id", "role")).lower().split():
+        words = re.findall("[a-z]+", name)
+        marks = MARKS.intersection(words)
+        if marks and marks.issuperset(words):
+            return "out"
+        if marks and words[0] not in STATES:
+            found = "talk" if marks & {"comment", "comments"} else found or "maybe"
+    return found
+
+
 class Outline(HTMLParser):
-    """Blocks of running text of a page, in order, each with the path of its container."""
+    """Blocks of running text of a page, in order, each with the path of its container.
+
+    A container whose name only contains a marking word (``entry-header``) is left out unless it
+    holds a first-level heading or, if it isn't named for comments, most of the running text.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, left out
+        self.open: list[tuple[str, str, bool, int]] = [("", "", False, 0)]  # tag, path, left out, doubtful container
+        self.depth: Counter[str] = Counter()  # open elements of each tag
+        self.doubtful: list[tuple[int, str]] = [(0, "")]  # the doubtful container around it, and its mark
+        self.titled: set[int] = set()
         self.blocks: list[tuple[str, str]] = []
-        self.headed: set[str] = set()
+        self.headings: list[tuple[str, int]] = []
+        self.within: list[int] = []
         self.running: list[int] = []  # characters of each block, less those of links and as much again
         self.linked = 0
         self.text: list[str] = []
@@ -77,15 +103,35 @@ class Outline(HTMLParser):
         self.feed(html)
         self.close()
         self._end_block()
+        self._decide()
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text.clear()
         if text and not self.marked:
             self.blocks.append((self.open[-1][1], text))
+            self.within.append(self.open[-1][3])
             self.running.append(max(0, len(text) - 2 * self.linked))
         self.marked, self.linked = False, 0
 
+    def _decide(self) -> None:
+        """Drop the blocks and headings of doubtful containers that turn out to be no part of the article."""
+        held = [0] * len(self.doubtful)
+        for at, n in zip(self.within, self.running):
+            held[at] += n
+        for at in range(len(held) - 1, 0, -1):  # inner containers come after those around them
+            around = self.doubtful[at][0]
+            held[around] += held[at]
+            if at in self.titled:
+                self.titled.add(around)
+        kept = [True]
+        for at, (around, mark) in enumerate(self.doubtful[1:], 1):
+            kept.append(kept[around] and (at in self.titled or mark == "maybe" and 2 * held[at] > held[0]))
+        stay = [kept[at] for at in self.within]
+        self.blocks = [block for block, ok in zip(self.blocks, stay) if ok]
+        self.running = [n for n, ok in zip(self.running, stay) if ok]
+        self.headed = {path for path, at in self.headings if kept[at]}
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.in_link = True
@@ -95,16 +141,24 @@ class Outline(HTMLParser):
             return
         self._end_block()
         named = dict(attrs)
-        words = re.split(r"[^a-z]+", " ".join(named.get(k) or "" for k in ("class", "id", "role")).lower())
-        marked = tag != "body" and tag != "html" and not MARKS.isdisjoint(words)
-        _, path, out = self.open[-1]
+        mark = mark_of(named) if tag != "body" and tag != "html" else ""
+        _, path, out, at = self.open[-1]
         if tag in LINES:
-            self.marked = marked
-            if tag[0] == "h" and tag != "hr" and not out:
-                self.headed.add(path)
+            heading = tag[0] == "h" and tag != "hr"
+            self.marked = mark != "" and not heading
+            if heading and not out:
+                self.headings.append((path, at))
+                if tag == "h1":
+                    self.titled.add(at)
             return
-        classes = sorted(re.sub(r"\d+", "#", c) for c in (named.get("class") or "").lower().split())
-        self.open.append((tag, f"{path}/{'.'.join([tag, *classes])}", out or marked or tag in LEFT_OUT))
+        if mark in ("maybe", "talk"):
+            self.doubtful.append((at, mark))
+            at = len(self.doubtful) - 1
+        if len(self.open) <= DEEPEST:
+            classes = sorted(re.sub(r"\d+", "#", c) for c in (named.get("class") or "").lower().split())
+            path = f"{path}/{'.'.join([tag, *classes])}"
+        self.open.append((tag, path, out or mark == "out" or tag in LEFT_OUT, at))
+        self.depth[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -113,9 +167,11 @@ class Outline(HTMLParser):
             self._end_block()
         elif tag in CONTAINERS or tag in LEFT_OUT:
             self._end_block()
-            depth = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), None)
-            if depth:
-                del self.open[depth:]
+            while self.depth[tag]:
+                closed = self.open.pop()[0]
+                self.depth[closed] -= 1
+                if closed == tag:
+                    break
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:

@@ -1,5 +1,7 @@
 """Main text of pages made up for these tests, well-formed and not."""
 
+import tracemalloc
+
 from termrank.llm.pages import Outline, main_text
 
 LONG = "Some running text that fills a paragraph of the article, again and again. " * 4
@@ -53,3 +55,29 @@ def test_pages_in_the_rarer_layout_of_a_host_keep_their_article(spark):
     rare = [(9, "http://h.example/9", f"<div class=story><p>By the editor</p></div><div class=report><p>9 {LONG}</p></div>")]
     texts = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(usual + rare, "page_id long, url string, html string")).collect()}
     assert texts == {i: f"{i} {LONG.strip()}" for i in range(9)} | {9: f"By the editor\n9 {LONG.strip()}"}
+
+
+def test_names_that_only_contain_a_marking_word_do_not_lose_the_article():
+    story = f"<p>{LONG}</p>"
+    own = lambda html: (lambda o: o.inside(o.own_choice()))(Outline(html))
+    assert own(f"<body><nav>Menu</nav><div class='content with-sidebar'>{story}</div></body>") == LONG.strip()
+    assert own(f"<body><article class='post no-comments'>{story}</article></body>") == LONG.strip()
+    assert own(f"<body><div class='widget-area-main'>{story}</div><p>x</p></body>").startswith(LONG.strip())
+    assert own(f"<body><article><div class='entry-header'><h1>Title</h1></div>{story}</article></body>") == "Title\n" + LONG.strip()
+    assert own(f"<body><article><h1 class='page-header'>Title</h1>{story}</article></body>") == "Title\n" + LONG.strip()
+
+
+def test_longer_surroundings_than_the_article_are_still_left_out():
+    for name in ("ad", "comments", "comment-list", "cookie-notice", "sidebar"):
+        outline = Outline(f"<body><article><h1>Title</h1><p>Short.</p><div class='{name}'><p>{LONG}</p></div></article></body>")
+        assert outline.inside(outline.own_choice()) == "Title\nShort."
+
+
+def test_deep_nesting_takes_little_memory():
+    page = "".join(f"<div class=c{i}>word {i} " for i in range(50_000)) + "</section>" * 50_000
+    tracemalloc.start()
+    outline = Outline(page)
+    text = outline.inside(outline.own_choice())
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert text.split("\n") == [f"word {i}" for i in range(50_000)] and most < 60e6
