@@ -6,8 +6,9 @@ kept one is much closer to, which leaves edges in diverse directions. A query wa
 every shard with a beam of best vectors so far, and Spark merges what the shards return.
 
 The graph works with distances. One more coordinate, which lifts every vector to the length of
-the longest, makes the order by distance from a query the order by inner product. Scores are
-inner products of the original vectors in double precision.
+the longest in its shard, makes the order by distance from a query the order by inner product.
+A shard holds vectors of similar length only: next to one far longer, all others would look alike.
+Scores are inner products of the original vectors in double precision.
 
 Equal vectors are one node of the graph. A node carries its smallest ids, one more than a query
 may return, which is all that any query could use of them.
@@ -117,6 +118,12 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, slac
     return edges, start
 
 
+def unit_points(vectors: np.ndarray, lift: np.ndarray) -> np.ndarray:
+    """Vectors with their lift as one more coordinate, all shrunk or stretched to length one."""
+    points = np.column_stack([vectors, lift]).astype(np.float64)
+    return (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+
+
 def usable(embeddings: DataFrame) -> DataFrame:
     """Rows (vec_id, embedding) that can take part: finite, not zero, of the usual length."""
     whole = F.col("embedding").isNotNull() & F.col("vec_id").isNotNull()
@@ -132,21 +139,26 @@ def build_index(rows: DataFrame, most: int, shard_rows: int = SHARD_ROWS) -> Dat
     by_id = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     first = rows.withColumn("n", by_id).where(F.col("n") <= most + 1)
     nodes = materialize(first.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "vector_nodes")
-    length = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
-    total, longest = nodes.agg(F.count("*"), F.max(length)).first()
-    shard = F.pmod(F.xxhash64("embedding"), F.lit(-(-total // shard_rows) or 1)).cast("int")
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
+    # Lengths in a band differ by a factor of two at most; there are a few hundred bands at the very most.
+    banded = nodes.withColumn("band", F.floor(F.log2(length)))
+    before = Window.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = banded.groupBy("band").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+    bands = materialize(sizes.withColumn("first", F.coalesce(F.sum("shards").over(before), F.lit(0))), "vector_bands")
+    shards = bands.agg(F.sum("shards")).first()[0] or 1
+    shard = (F.col("first") + F.pmod(F.xxhash64("embedding"), F.col("shards"))).cast("int")
 
     def graph(rows: pd.DataFrame) -> pd.DataFrame:
         vectors = np.stack(rows["embedding"]).astype(np.float64)
-        lift = np.sqrt(np.maximum(longest - np.einsum("nd,nd->n", vectors, vectors), 0))
-        points = np.column_stack([vectors, lift]).astype(np.float32)
-        edges, start = build_graph(points)
-        return rows.assign(node=np.arange(len(rows)), lift=points[:, -1], edges=list(edges), start=start)
+        squares = np.einsum("nd,nd->n", vectors, vectors)
+        lift = np.sqrt(squares.max() - squares)
+        edges, start = build_graph(unit_points(vectors, lift))
+        return rows.assign(node=np.arange(len(rows)), lift=lift.astype(np.float32), edges=list(edges), start=start)
 
     schema = "shard int, embedding array<float>, ids array<bigint>, node int, lift float, edges array<int>, start int"
-    dealt = nodes.select(shard.alias("shard"), F.col("embedding").cast("array<float>"), "ids")
+    dealt = banded.join(F.broadcast(bands), "band").select(shard.alias("shard"), F.col("embedding").cast("array<float>"), "ids")
     # A task for each shard: a shard is small, but its graph takes long to build.
-    built = dealt.repartition(-(-total // shard_rows) or 1, "shard").groupBy("shard").applyInPandas(graph, schema)
+    built = dealt.repartition(shards, "shard").groupBy("shard").applyInPandas(graph, schema)
     return materialize(built, "vector_index")
 
 
@@ -169,11 +181,11 @@ def nearest(embeddings: DataFrame, queries: DataFrame, most: int = 20, beam: int
         if len(nodes) and len(asked):
             nodes = nodes.sort_values("node")
             vectors, ids = np.stack(nodes["embedding"]), nodes["ids"].tolist()
-            points, edges = np.column_stack([vectors, nodes["lift"]]), np.stack(nodes["edges"])
+            points, edges = unit_points(vectors, nodes["lift"]), np.stack(nodes["edges"])
             for i in range(0, len(asked), 256):
                 some = asked[i : i + 256]
                 wanted = np.stack(some["embedding"])
-                flat = np.column_stack([wanted, np.zeros(len(wanted), np.float32)])
+                flat = unit_points(wanted, np.zeros(len(wanted)))  # a query's length doesn't change the order
                 found, _ = beam_search(from_queries(points, flat), len(flat), edges, int(nodes["start"].iloc[0]), max(beam, most + 1))
                 scores = np.einsum("qmd,qd->qm", vectors[found].astype(np.float64), wanted.astype(np.float64))
                 for query, near, score in zip(some["vec_id"], found, scores):

@@ -31,3 +31,22 @@ def test_few_vectors_return_all_others_and_none_nothing(spark):
     got = nearest(df, df.where("vec_id = 0")).collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 0.5), (0, 2, 2, 0.5)]
     assert nearest(df.limit(0), df).collect() == []
+
+
+def test_very_long_and_short_vectors_cost_no_neighbours(spark):
+    """Lengths over twelve orders of magnitude, one vector thousands of times as long as most."""
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(2000, 16))
+    vectors[40] *= 3000
+    vectors[100:140] *= 10.0 ** rng.uniform(-6, 6, (40, 1))
+    vectors = vectors.astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {}
+    for r in nearest(df, df.where("vec_id % 20 = 0"), shard_rows=500).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    wide, hits = vectors.astype(np.float64), 0
+    for q, got in found.items():
+        scores = wide @ wide[q]
+        scores[q] = -np.inf
+        hits += len(got & set(np.argsort(-scores)[:20].tolist()))
+    assert len(found) == 100 and hits >= 0.95 * 20 * len(found)
