@@ -444,6 +444,11 @@ def load_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_load_reviews(spark, read_table(spark, data_dir, "review_lines"), _job_folder(spark, data_dir, "load_reviews"))
 
 
+def devset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A development corpus: one raw record in ten of each label, written as a JSON Lines file."""
+    return jobs.run_devset(spark, read_table(spark, data_dir, "review_lines"), _job_folder(spark, data_dir, "devset"))
+
+
 def scan_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the saved reports as one text file per run and read them back, one row per line with
     its run and line number."""

@@ -630,3 +630,9 @@ FROM counted"""
 
 SCAN_REPORT_FILES = """
 SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY line_no, line_id) AS line_no, value FROM report_lines"""
+
+DEVSET_JOB = f"""
+SELECT line_id, category, value FROM ({QUARANTINE_REVIEW_LINES}) JOIN review_lines USING (line_id)
+WHERE status = 'ok'
+QUALIFY row_number() OVER (PARTITION BY category ORDER BY sha256(CAST(line_id AS VARCHAR)))
+  <= ceil(count(*) OVER (PARTITION BY category) / 10)"""

@@ -1,5 +1,6 @@
 """Files written by whole jobs: report text, size file, score maps, per-run files, raw-file runs."""
 
+import hashlib
 import json
 import os
 
@@ -144,6 +145,20 @@ def test_raw_file_jobs(spark):
 
 
 
+def test_a_devset_has_every_label_and_can_be_scored(spark):
+    # Made-up raw lines: one label with most records, one with a single record, bad and blank lines.
+    values = ['{"category": "Tea", "reviewText": "mint"}'] * 995 + ['{"category": "Toys", "reviewText": "kite"}', "{oops", " ", "{}"]
+    lines = spark.createDataFrame([(i, "a.jsonl", i, v) for i, v in enumerate(values)], "line_id long, file_name string, line_no long, value string")
+    root = work_path(spark, "tests", "devset", unique=True)
+    drawn = jobs.run_devset(spark, lines, root).collect()
+    ordered = sorted(range(995), key=lambda i: hashlib.sha256(str(i).encode()).hexdigest())
+    assert {r.line_id for r in drawn} == {*ordered[:100], 995, 998} and len(drawn) == 102
+    out = current_version(spark, root)
+    assert read_corpus_size(spark, f"{out}/corpus_size") == 102
+    assert sorted(_lines(spark, f"{out}/reviews.jsonl")) == sorted(r.value for r in drawn)
+    assert jobs.raw_records(spark, f"{out}/reviews.jsonl").count() == 102
+
+
 def test_raw_records_name_the_first_malformed_line(spark):
     # Made-up raw lines: malformed lines in two files, a blank line before one of them.
     lines = [
