@@ -60,7 +60,7 @@ TEMPLATES = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     *((path.stem, path.read_text("utf-8")) for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))),
 )
-#: Windows of long templates begin at every hundredth of their length.
+#: Windows of long templates first begin at every hundredth of their length; if none matches, at every place.
 STARTS = 100
 
 
@@ -98,10 +98,15 @@ def _windows(pairs: Column, against: Column, ratio: float, most: float) -> Colum
         # A window that begins at a shared pair and has enough of them before its end.
         hits = F.filter(F.transform(pairs, lambda x, i: F.when(F.array_contains(t["pairs"], x), i)), lambda i: i.isNotNull())
         starts = _let(hits, lambda h: F.filter(h, lambda i, k: F.get(h, k + least(t) - 1) < i + t["length"]))
-        some = F.filter(starts, lambda i, k: k % F.greatest(F.lit(1), F.floor(size(t) / STARTS)) == 0)
-        scored = F.transform(some, lambda i: F.struct(
-            (-dice(i)).alias("less"), t["license"].alias("license"), i.alias("start"), (i + t["length"]).alias("end")))
-        return F.filter(scored, lambda x: x["less"] <= most)
+
+        def good(some: Column) -> Column:
+            scored = F.transform(some, lambda i: F.struct(
+                (-dice(i)).alias("less"), t["license"].alias("license"), i.alias("start"), (i + t["length"]).alias("end")))
+            return F.filter(scored, lambda x: x["less"] <= most)
+
+        step = F.greatest(F.lit(1), F.floor(size(t) / STARTS))
+        spaced = lambda every: good(F.filter(every, lambda i, k: k % step == 0))
+        return _let(starts, lambda every: _let(spaced(every), lambda x: F.when((F.size(x) > 0) | (step == 1), x).otherwise(good(every))))
 
     near = _let(F.array_distinct(pairs), lambda own: F.filter(against, lambda t: F.size(F.array_intersect(t["pairs"], own)) >= least(t)))
     return F.flatten(F.transform(near, matching))

@@ -50,3 +50,13 @@ def test_notices_inside_other_text(spark):
     }
     got = find_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     assert {r["text"]: sorted({x["license"] for x in r["licenses"]}) for r in got} == texts
+
+
+def test_a_long_licence_that_only_one_or_two_windows_match_is_found(spark):
+    """Made-up licence of 450 words, changed until it is only just close enough at its very start."""
+    words = [f"w{i}" for i in range(450)]
+    for changed, names in ((44, ["Long"]), (45, [])):
+        quoted = [f"x{i}" if i % 10 == 5 and i < 10 * changed else w for i, w in enumerate(words)]
+        text = " ".join(["prose"] * 99 + words[:3] + ["more", "prose"] * 4 + quoted + ["end"] * 99)
+        got = find_licenses(spark.createDataFrame([(text,)], "text string"), templates=(("Long", " ".join(words)),)).first()
+        assert [x["license"] for x in got["licenses"]] == names
