@@ -1,4 +1,4 @@
-"""Reviewer drill-down: the wording that sets a prolific reviewer apart from everyone else."""
+"""Reviewers: the wording that sets a prolific one apart, and rings that post the same texts."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termrank.functions.chi import chi_square
+from termrank.functions.text import tokenize
+from termrank.operators.components import connected_components
 from termrank.operators.counts import category_docs, corpus_size, document_frequency, term_totals
 from termrank.operators.joins import broadcast_if_small
 from termrank.operators.scoring import top_terms
@@ -48,3 +50,26 @@ def top_terms_by_reviewer(
         "docs",
         (F.col("docs") / F.col("reviews")).alias("share"),
     )
+
+
+def reviewer_rings(records: DataFrame, min_tokens: int = 10) -> DataFrame:
+    """Reviewers who post the same texts, directly or through others: ``ring, reviewer_id, reviewers, copied``.
+
+    ``records`` holds one row per review: ``reviewer_id, text``. Texts are the same if their words are,
+    and count from ``min_tokens`` words on. ``ring`` is the smallest reviewer id of the ring and
+    ``copied`` the number of the reviewer's reviews whose text another one posted too. Every poster of
+    a text is linked to its smallest one, so a text posted by very many adds one link for each.
+    """
+    worded = records.select("reviewer_id", tokenize("text").alias("tokens")).where(F.size("tokens") >= min_tokens)
+    digest = F.sha2(F.array_join("tokens", " "), 256).alias("digest")
+    posted = worded.select("reviewer_id", digest).groupBy("digest", "reviewer_id").agg(F.count(F.lit(1)).alias("copied"))
+    posted = materialize(posted, "posted_texts")
+    shared = posted.groupBy("digest").agg(F.min("reviewer_id").alias("first"), F.count(F.lit(1)).alias("posters"))
+    shared = materialize(shared.where("posters > 1").select("digest", "first"), "shared_texts")
+    copies = materialize(posted.join(broadcast_if_small(shared), "digest"), "copied_texts")
+    rings = materialize(connected_components(copies.select(F.col("reviewer_id").alias("a"), F.col("first").alias("b"))), "reviewer_rings")
+    sizes = rings.groupBy("component").agg(F.count(F.lit(1)).alias("reviewers"))
+    copied = copies.groupBy(F.col("reviewer_id").alias("node")).agg(F.sum("copied").alias("copied"))
+    return copied.join(rings, "node").join(broadcast_if_small(sizes), "component").select(
+        F.col("component").alias("ring"), F.col("node").alias("reviewer_id"), "reviewers", "copied"
+    )

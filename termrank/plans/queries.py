@@ -316,6 +316,25 @@ def term_sentiment_by_rating_shift(spark: SparkSession, data_dir: str) -> DataFr
     return sentiment.term_shift(corpus, stop, top)
 
 
+def selection_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected terms of each label, and in how many of ten runs, each leaving out a tenth of the
+    reviews, they are selected too; repeated records stay in one tenth."""
+    from termrank.operators.stability import selection_stability as stability
+
+    part = F.pmod("review_id", F.lit(10)).alias("part")
+    return stability(_corpus(spark, data_dir, extra_cols=(part,)), _stop(spark, data_dir), k=TOP_K)
+
+
+def term_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three short quotes for each selected term, from the reviews that readers found most helpful."""
+    from termrank.operators.quotes import term_quotes as quoted
+
+    votes = F.coalesce(F.try_element_at("helpful", F.lit(1)), F.lit(0)).alias("votes")
+    reviews = _reviews(spark, data_dir).select("review_id", "arrival_time", "category", "review_text", "helpful")
+    records = corpus_ops.project_corpus(profile.dedupe_reviews(reviews), extra_cols=(votes,))
+    return quoted(materialize(records, "distinct_reviews"), materialize(top_terms(spark, data_dir), "top_terms"))
+
+
 def selected_term_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label pairs sharing selected terms, with overlap size and Jaccard similarity."""
     return scoring.selected_term_overlap(top_terms(spark, data_dir))
@@ -490,6 +509,29 @@ def repeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.repeated_texts(read_table(spark, data_dir, "reviews"))
 
 
+def label_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review with its product's label in place of a missing, misspelt or stray one; the
+    repaired reviews are written for scoring."""
+    reviews = materialize(profile.dedupe_reviews(_reviews(spark, data_dir)), "distinct_reviews")
+    repaired = jobs.run_label_repair(spark, reviews, _job_folder(spark, data_dir, "label_repair"))
+    return repaired.select("review_id", "asin", "old_category", "category")
+
+
+def misspelt_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare terms one typing slip away from a word at least 20 times as common."""
+    from termrank.operators.spelling import misspelt_terms as misspelt
+
+    return misspelt(_corpus(spark, data_dir), _stop(spark, data_dir))
+
+
+def reviewer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers who post the same texts as others, directly or through further reviewers."""
+    from termrank.operators.reviewers import reviewer_rings as rings
+
+    reviews = _reviews(spark, data_dir).select("review_id", "arrival_time", "reviewer_id", "review_text")
+    return rings(profile.dedupe_reviews(reviews).select("reviewer_id", F.col("review_text").alias("text")))
+
+
 def late_arrivals_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per month and label arriving more than a day after they were written."""
     return profile.late_arrivals_by_category(read_table(spark, data_dir, "reviews"))

@@ -636,3 +636,81 @@ SELECT line_id, category, value FROM ({QUARANTINE_REVIEW_LINES}) JOIN review_lin
 WHERE status = 'ok'
 QUALIFY row_number() OVER (PARTITION BY category ORDER BY sha256(CAST(line_id AS VARCHAR)))
   <= ceil(count(*) OVER (PARTITION BY category) / 10)"""
+
+SELECTION_STABILITY = _with(STOP_DEFAULT, CORPUS) + f"""
+, parts AS (SELECT r.run, c.* FROM corpus c JOIN (SELECT unnest(range(-1, 10)) AS run) r ON r.run <> c.review_id % 10),
+terms AS (SELECT run, category, unnest(list_distinct({_TOKENS})) AS term FROM parts),
+pairs AS (
+  SELECT run, category, term, count(*) AS a FROM terms WHERE term NOT IN (SELECT term FROM stop) GROUP BY ALL
+),
+sizes AS (SELECT run, category, count(*) AS m, sum(count(*)) OVER (PARTITION BY run) AS n FROM parts GROUP BY run, category),
+abc AS (
+  SELECT run, category, term, a, CAST(sum(a) OVER (PARTITION BY run, term) - a AS BIGINT) AS b,
+         m - a AS c, CAST(n AS BIGINT) AS n
+  FROM pairs JOIN sizes USING (run, category)
+),
+cells AS (SELECT *, n - a - b - c AS d FROM abc),
+scored AS (
+  SELECT run, category, term, CAST(a * d - b * c AS DOUBLE) AS x, n,
+         CAST(a + b AS DOUBLE) * (a + c) * (b + d) * (c + d) AS den
+  FROM cells
+),
+ranked AS (
+  SELECT run, category, term, row_number() OVER (
+    PARTITION BY run, category ORDER BY CASE WHEN x = 0 OR den = 0 THEN 0.0 ELSE n * x * x / den END DESC, term) AS rank
+  FROM scored QUALIFY rank <= 75
+)
+SELECT category, term, CAST(max(rank) FILTER (run = -1) AS INTEGER) AS rank,
+       CAST(count(*) FILTER (run >= 0) AS INTEGER) AS runs,
+       CAST(min(rank) FILTER (run >= 0) AS INTEGER) AS best_rank,
+       CAST(max(rank) FILTER (run >= 0) AS INTEGER) AS worst_rank
+FROM ranked GROUP BY category, term"""
+
+# A space before the text lets every word follow a character that is not a letter.
+TERM_QUOTES = _with(*_DOC_BASE, SCORES, _ranked(75)) + f"""
+, records AS (
+  SELECT review_id, coalesce(category, '') AS category, coalesce(review_text, '') AS text, coalesce(helpful[1], 0) AS votes
+  FROM ({DEDUPE_REVIEWS})
+),
+uses AS (SELECT *, unnest(list_distinct({_TOKENS})) AS term FROM records),
+chosen AS (
+  SELECT u.*, row_number() OVER (PARTITION BY category, term ORDER BY votes DESC, review_id) AS pos
+  FROM uses u SEMI JOIN ranked USING (category, term) QUALIFY pos <= 3
+)
+SELECT category, term, CAST(pos AS INTEGER) AS pos, review_id, regexp_extract(' ' || text,
+       '[^A-Za-z]((?:[A-Za-z]+[^A-Za-z]+){{0,5}}?(?i:' || term || ')(?:[^A-Za-z]+[A-Za-z]+){{0,5}})(?:[^A-Za-z]|$)', 1) AS quote
+FROM chosen"""
+
+LABEL_REPAIR_JOB = f"""
+WITH deduped AS ({DEDUPE_REVIEWS}),
+labelled AS (SELECT asin, category, lower({_strip('category')}) AS normal FROM deduped WHERE {_strip('category')} <> ''),
+product AS (
+  SELECT asin, normal FROM labelled GROUP BY asin, normal
+  QUALIFY row_number() OVER (PARTITION BY asin ORDER BY count(*) DESC, normal) = 1
+),
+spelt AS (
+  SELECT normal, category FROM labelled GROUP BY normal, category
+  QUALIFY row_number() OVER (PARTITION BY normal ORDER BY count(*) DESC, category) = 1
+)
+SELECT d.review_id, d.asin, d.category AS old_category, coalesce(s.category, '') AS category
+FROM deduped d LEFT JOIN product p USING (asin) LEFT JOIN spelt s ON s.normal = p.normal"""
+
+MISSPELT_TERMS = _with(STOP_DEFAULT, CORPUS) + f"""
+, tokens AS (SELECT unnest(list_distinct({_TOKENS})) AS term FROM corpus),
+words AS (SELECT term, count(*) AS docs FROM tokens GROUP BY term)
+SELECT t.term, t.docs, u.term AS correction, u.docs AS correction_docs
+FROM words t JOIN words u ON u.docs >= 20 * t.docs AND abs(length(t.term) - length(u.term)) <= 1
+WHERE length(t.term) >= 5 AND t.term NOT IN (SELECT term FROM stop) AND damerau_levenshtein(t.term, u.term) = 1
+QUALIFY row_number() OVER (PARTITION BY t.term ORDER BY u.docs DESC, u.term) = 1"""
+
+REVIEWER_RINGS = f"""
+WITH RECURSIVE posted AS (
+  SELECT reviewer_id, list_transform(regexp_extract_all(review_text, '[A-Za-z]+'), lambda t: lower(t)) AS words
+  FROM ({DEDUPE_REVIEWS}) WHERE len(words) >= 10
+),
+shared AS (SELECT words, list(DISTINCT reviewer_id) AS posters FROM posted GROUP BY words HAVING len(posters) > 1),
+links AS (SELECT DISTINCT a, unnest(posters) AS b FROM (SELECT posters, unnest(posters) AS a FROM shared)),
+reach AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b),
+rings AS (SELECT a AS reviewer_id, min(b) AS ring, count(*) AS reviewers FROM reach GROUP BY a),
+copied AS (SELECT reviewer_id, count(*) AS copied FROM posted SEMI JOIN shared USING (words) GROUP BY reviewer_id)
+SELECT ring, reviewer_id, reviewers, copied FROM rings JOIN copied USING (reviewer_id)"""
