@@ -36,6 +36,35 @@ ALPHABETS = {
     64: ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 }
 PLACEHOLDER = "[secret]"
+BLOCK = 256
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of :data:`BLOCK` items; one empty block if it has none."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.greatest(F.size(items), F.lit(1)) - 1) / BLOCK).cast("int")),
+                       lambda k: F.slice(items, k * BLOCK + 1, F.lit(BLOCK)))
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each integer of an array, all up to it merged: a running sum or maximum, from 0.
+
+    Appending copies an array, so totals are first taken within blocks, then over the blocks.
+    """
+    def append(done: Column, x: Column) -> Column:
+        return F.concat(done, F.array(merge(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)), x)))
+
+    def joined(within: Column) -> Column:
+        ends = F.transform(within, lambda b: F.coalesce(F.try_element_at(b, F.lit(-1)), F.lit(0)))
+        return _let(F.aggregate(ends, F.array(F.lit(0)), append),
+                    lambda before: F.flatten(F.transform(within, lambda b, k: F.transform(b, lambda x: merge(before[k], x)))))
+
+    none = F.array().cast("array<int>")
+    return _let(values, lambda v: _let(F.transform(_blocks(v), lambda b: F.aggregate(b, none, append)), joined))
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -44,14 +73,16 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     found = F.regexp_extract_all(text, expression, F.lit(0))
     parts = F.arrays_zip(found.alias("found"), F.regexp_extract_all(text, expression, F.lit(group)).alias("value"),
                          F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("gap"))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
-    def add(done: Column, part: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(part["gap"])
-        one = F.struct(start.alias("start"), (start + F.length(part["found"])).alias("end"), part["value"].alias("value"))
-        return F.concat(done, F.array(one))
+    def placed(part: Column, end: Column) -> Column:
+        return F.struct((end - F.length(part["found"])).alias("start"), end.alias("end"), part["value"].alias("value"))
+
+    def place(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda x: F.length(x["gap"]) + F.length(x["found"]))
+        return F.zip_with(parts, running(lengths, lambda a, b: a + b), placed)
 
-    return F.when(text.rlike(pattern), F.aggregate(F.when(text.rlike(pattern), parts), none, add)).otherwise(none)
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return F.when(text.rlike(pattern), _let(parts, place)).otherwise(none)
 
 
 def _each(items: Column, **fields: Callable[[Column], Column]) -> Column:
@@ -152,10 +183,15 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     mixed = lambda x: x["value"].rlike("[0-9]") & x["value"].rlike("[A-Za-z]")
     candidates = F.filter(matches(text, CANDIDATE), mixed)
     random = F.filter(randomness(candidates), lambda x: x["p"] >= F.try_element_at(least, F.concat_ws(":", x["size"], x["band"])))
-    inside = lambda x: F.exists(F.col("secrets"), lambda y: (y["start"] <= x["start"]) & (y["end"] >= x["end"]))
-    new = F.filter(F.col("_random"), lambda x: ~inside(x))
-    found = docs.withColumns({"secrets": known, "_random": of("random", random)})
-    return found.withColumn("secrets", F.array_sort(F.concat("secrets", new))).drop("_random")
+    found = docs.withColumn("secrets", F.array_sort(F.concat(known, of("random", random))))
+    return found.withColumn("secrets", F.when(F.size("secrets") > 0, _let(F.col("secrets"), _uncovered)).otherwise(F.col("secrets")))
+
+
+def _uncovered(finds: Column) -> Column:
+    """Ordered finds without the random ones that lie inside a find of another kind."""
+    chance = lambda x: x["rank"] == KINDS.index("random")
+    reach = running(F.transform(finds, lambda x: F.when(chance(x), 0).otherwise(x["end"])), F.greatest)
+    return _let(reach, lambda ends: F.filter(finds, lambda x, i: ~chance(x) | (ends[i] < x["end"])))
 
 
 def written(secrets: Column) -> Column:
@@ -165,9 +201,17 @@ def written(secrets: Column) -> Column:
 
 def redacted(text: Column, secrets: Column) -> Column:
     """The text with each find, or run of overlapping finds, replaced by ``[secret]``."""
-    def cut(done: Column, x: Column) -> Column:
-        more = F.concat(done["out"], F.substring(text, done["at"] + 1, x["start"] - done["at"]), F.lit(PLACEHOLDER))
-        return F.struct(F.greatest(done["at"], x["end"]).alias("at"), F.when(x["start"] >= done["at"], more).otherwise(done["out"]).alias("out"))
-
-    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut, rest)).otherwise(text)
+    def between(block: Column) -> Column:
+        """The kept text before each find of a block; cut from the block's own text, as places are counted from its start."""
+        first = block[0]["from"]
+        own = F.substring(text, first + 1, F.element_at(block, -1)["to"] - first)
+        return _let(own, lambda t: F.array_join(F.transform(block, lambda x: F.substring(t, x["from"] - first + 1, x["to"] - x["from"])), PLACEHOLDER))
+
+    def cut(ends: Column) -> Column:
+        """``ends`` holds how far the finds up to each one reach."""
+        before = lambda i: F.when(i > 0, ends[F.greatest(i - 1, F.lit(0))]).otherwise(0)
+        gaps = F.filter(F.transform(secrets, lambda x, i: F.struct(before(i).alias("from"), x["start"].alias("to"))), lambda x: x["from"] <= x["to"])
+        kept = _let(gaps, lambda g: F.array_join(F.transform(_blocks(g), between), PLACEHOLDER))
+        return F.concat(kept, F.lit(PLACEHOLDER), F.substring(text, F.element_at(ends, -1) + 1, F.length(text)))
+
+    return F.when(F.size(secrets) > 0, _let(running(F.transform(secrets, lambda x: x["end"]), F.greatest), cut)).otherwise(text)

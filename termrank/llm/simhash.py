@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from termrank.llm.components import connected_components
 from termrank.llm.tokens import bounded_slices
+from termrank.operators.components import connected_components
 from termrank.session import materialize
 
 SHINGLE_WORDS = 4
@@ -159,7 +159,9 @@ def simhash_components(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int
     parts = connected_components(linked_fingerprints(distinct.select("fp"), radius))
     joined = distinct.join(parts.withColumnRenamed("node", "fp"), "fp", "left")
     named = joined.select("fp", "least", F.coalesce("component", "fp").alias("component"))
-    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
+    # Written, so that the join isn't bound to the grouping by component: a large one can be split.
+    named = materialize(named, "fingerprint_components")
+    least = materialize(named.groupBy("component").agg(F.min("least").alias("component_id")), "component_ids")
     label = named.join(least, "component").select("fp", "component_id")
     hexed = F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint")
     return prints.join(label, "fp").select("doc_id", hexed, "component_id")
