@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from termrank.functions.chi import chi_square, chi_square_denominator
 
 
+#: Labels that select one term are paired in blocks of about this many.
+LABEL_BLOCK = 1000
+
+
 def chi_square_scores(
     cells: DataFrame,
     on_zero_denominator: str = "zero",
@@ -84,14 +88,19 @@ def selected_term_overlap(top: DataFrame, label: str = "category") -> DataFrame:
     """Pairs of labels ``cat_a < cat_b`` sharing selected terms: ``shared`` and ``jaccard``.
 
     Each label selects at most k terms, so the term self-join emits at most k rows per
-    label pair it reports; its work is bounded by the size of its own answer.
+    label pair it reports; its work is bounded by the size of its own answer. The labels of a
+    term are dealt into blocks, and each pair of blocks is a join key of its own, so a term
+    that every label selects is spread over many tasks.
     """
     sel = top.select(F.col(label).alias("cat"), "term").distinct()
     sizes = sel.groupBy("cat").agg(F.count(F.lit(1)).alias("size"))
-    left = sel.select(F.col("cat").alias("cat_a"), "term")
-    right = sel.select(F.col("cat").alias("cat_b"), "term")
+    blocks = F.ceil(F.count(F.lit(1)) / LABEL_BLOCK).cast("int").alias("blocks")
+    dealt = sel.join(sel.groupBy("term").agg(blocks), "term").withColumn("own", F.pmod(F.xxhash64("cat"), "blocks").cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = dealt.select(F.col("cat").alias("cat_a"), "term", F.col("own").alias("block_a"), other.alias("block_b"))
+    right = dealt.select(F.col("cat").alias("cat_b"), "term", other.alias("block_a"), F.col("own").alias("block_b"))
     shared = (
-        left.join(right, "term")
+        left.join(right, ["term", "block_a", "block_b"])
         .where(F.col("cat_a") < F.col("cat_b"))
         .groupBy("cat_a", "cat_b")
         .agg(F.count(F.lit(1)).alias("shared"))

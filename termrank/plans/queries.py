@@ -337,7 +337,7 @@ def term_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selected_term_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label pairs sharing selected terms, with overlap size and Jaccard similarity."""
-    return scoring.selected_term_overlap(top_terms(spark, data_dir))
+    return scoring.selected_term_overlap(materialize(top_terms(spark, data_dir), "top_terms"))
 
 
 def score_summary_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Quotes, misspellings, reviewer rings, repaired labels and left-out parts on made-up reviews."""
+"""Quotes, misspellings, reviewer rings, repaired labels, left-out parts and shared terms on made-up reviews."""
 
 import random
 import re
 
 from pyspark.sql import functions as F
 
+from termrank.operators import scoring
 from termrank.operators.corpus import project_corpus
 from termrank.operators.counts import contingency_table
 from termrank.operators.quotes import quote, term_quotes
@@ -113,3 +114,11 @@ def test_leaving_out_nothing_changes_nothing(spark):
         ranks = [run[key] for run in runs if key in run]
         assert (got[key].runs, got[key].best_rank, got[key].worst_rank) == (len(ranks), min(ranks), max(ranks))
     assert got["C", "rare"].runs == 3
+
+
+def test_a_term_that_every_label_selects_is_paired_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "LABEL_BLOCK", 7)
+    picks = {f"c{i:02d}": {"all", f"t{i % 5}"} for i in range(40)}
+    top = spark.createDataFrame([(c, t) for c, terms in picks.items() for t in terms], "category string, term string")
+    got = {(r.cat_a, r.cat_b): (r.shared, r.jaccard) for r in scoring.selected_term_overlap(top).collect()}
+    assert got == {(a, b): (len(picks[a] & picks[b]), len(picks[a] & picks[b]) / len(picks[a] | picks[b])) for a in picks for b in picks if a < b}
