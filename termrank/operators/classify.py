@@ -6,12 +6,18 @@ logistic model is trained by Spark ML's iterative optimiser on sparse term-count
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termrank.functions.text import tokenize
 from termrank.operators.corpus import occurrence_terms
 from termrank.operators import joins
-from termrank.operators.joins import broadcast_if_small
+from termrank.operators.joins import broadcast_if_small, drop_stop_words, has_at_most
 from termrank.session import materialize
 
 
@@ -67,16 +73,53 @@ def naive_bayes_model(
     )
 
 
+#: A model of at most so many log-probabilities goes to every task; a larger one is joined.
+MODEL_CELLS = 2_000_000
+
+
 def naive_bayes_predict(model: DataFrame, records: DataFrame, stop: DataFrame) -> DataFrame:
     """``review_id, label, predicted`` for records with unique ``review_id``.
 
     A record's score for label c is the prior plus ``log_prob(c, t)`` for each of its kept
     tokens in V, repeats counted. The best score wins, ties going to the lowest label by code
-    point; a record with no token in V gets the label of highest prior. The model (labels
-    times V rows) is broadcast after its size check, so a term used by a third of all
-    records does not gather those records in one join partition. Pass a materialized model
-    (a written table): it is read several times, and its size is checked.
+    point; a record with no token in V gets the label of highest prior. Every task gets the
+    model and scores its records where they are, so no scores are shuffled; only a model above
+    :data:`MODEL_CELLS` is joined to the tokens. Pass a materialized model (a written table): it
+    is read several times, and its size is checked.
     """
+    if not has_at_most(model, MODEL_CELLS):
+        return _predict_by_join(model, materialize(records, "records_to_label"), stop)
+    priors = dict(model.select("category", "prior").distinct().collect())
+    by_label = F.array_sort(F.collect_list(F.struct("category", "log_prob")))["log_prob"]
+    rows = drop_stop_words(model.select("category", "term", "log_prob"), stop).groupBy("term").agg(by_label).collect()
+    labels = sorted(priors)
+    weights = np.array([r[1] for r in rows], float).reshape(len(rows), len(labels))
+    predicted = best_label(tokenize("text"), labels, np.array([priors[c] for c in labels]), [r[0] for r in rows], weights)
+    return records.select("review_id", F.col("category").alias("label"), predicted.alias("predicted"))
+
+
+def best_label(tokens: Column, labels: list[str], prior: np.ndarray, terms: list[str], weights: np.ndarray) -> Column:
+    """The first label whose ``prior`` plus ``weights`` (a row per term) of all tokens is highest."""
+
+    @F.arrow_udf("string")
+    def best(tokens: pa.Array) -> pa.Array:
+        places = pc.fill_null(pc.index_in(tokens.flatten(), value_set=pa.array(terms, pa.string())), -1).to_numpy()
+        edges = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0).to_numpy()))
+        edges = np.append(0, np.cumsum(places >= 0))[edges]
+        places, found = places[places >= 0], []
+        for own in (places[a:b] for a, b in pairwise(edges)):
+            if len(own) > len(terms):  # a long text takes no more memory than the model
+                score = (np.bincount(own, minlength=len(terms))[:, None] * weights).sum(axis=0)
+            else:
+                score = weights.take(own, axis=0).sum(axis=0)
+            found.append(labels[(score + prior).argmax()] if labels else None)
+        return pa.array(found, pa.string())
+
+    return best(tokens)
+
+
+def _predict_by_join(model: DataFrame, records: DataFrame, stop: DataFrame) -> DataFrame:
+    """:func:`naive_bayes_predict` for a model of any size."""
     priors = model.select("category", "prior").distinct()
     weights = broadcast_if_small(model.select("category", "term", "log_prob"))
     # A record's tokens are in one task, so their weights are summed before the shuffle.

@@ -599,8 +599,7 @@ def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     from termrank.operators.classify import naive_bayes_predict
 
     model = materialize(naive_bayes_term_model(spark, data_dir), "naive_bayes_model")
-    records = materialize(_distinct_reviews(spark, data_dir), "distinct_reviews")
-    return naive_bayes_predict(model, records, _stop(spark, data_dir))
+    return naive_bayes_predict(model, _distinct_reviews(spark, data_dir), _stop(spark, data_dir))
 
 
 def naive_bayes_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from termrank.operators import classify
 from termrank.operators.classify import (
     classification_quality,
     logistic_category_classifier,
@@ -23,6 +24,7 @@ from termrank.operators.sketches import (
     approx_length_quantiles,
     approx_term_document_counts,
 )
+from termrank.session import materialize
 from termrank.sources.stop_lists import stop_terms
 
 
@@ -117,6 +119,19 @@ def test_naive_bayes_matches_brute_force(spark):
         assert predictions[rid] == best
 
 
+def test_predictions_need_no_shuffle_and_equal_those_by_join(spark, monkeypatch):
+    rows = [*NB_ROWS, (9, "toys", None), (10, "tea", "unknown words"), (11, "tools", "drill tea " * 50)]
+    corpus = project_corpus(spark.createDataFrame(rows, "review_id long, category string, review_text string"))
+    stop = spark.createDataFrame([("the",), ("hammer",)], "term string")
+    top = top_terms(chi_square_scores(contingency_table(corpus, stop)), k=2)
+    model = materialize(naive_bayes_model(corpus, stop, top), "model")
+    predictions = naive_bayes_predict(model, corpus, stop)
+    assert "Exchange" not in predictions._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(classify, "MODEL_CELLS", 1)
+    joined = naive_bayes_predict(model, corpus, stop)
+    assert sorted(predictions.collect()) == sorted(joined.collect()) and joined.count() == len(rows)
+
+
 def test_quality_counts(spark):
     preds = spark.createDataFrame([(1, "a", "a"), (2, "a", "b"), (3, "b", "b"), (4, "c", "b")], "review_id long, label string, predicted string")
     got = {r.category: tuple(r)[1:] for r in classification_quality(preds).collect()}
