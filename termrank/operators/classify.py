@@ -150,20 +150,14 @@ def _predict_by_join(model: DataFrame, records: DataFrame, stop: DataFrame) -> D
 
 def classification_quality(predictions: DataFrame) -> DataFrame:
     """Per label seen as label or prediction: support, predicted, correct, recall, precision."""
-    support = predictions.groupBy(F.col("label").alias("category")).agg(
-        F.count(F.lit(1)).alias("support"),
-        F.count(F.when(F.col("label") == F.col("predicted"), 1)).alias("correct"),
-    )
-    predicted = predictions.groupBy(F.col("predicted").alias("category")).agg(
-        F.count(F.lit(1)).alias("predicted")
-    )
-    joined = support.join(predicted, "category", "full_outer").select(
-        "category",
-        F.coalesce("support", F.lit(0)).alias("support"),
-        F.coalesce("predicted", F.lit(0)).alias("predicted"),
-        F.coalesce("correct", F.lit(0)).alias("correct"),
-    )
-    return joined.select(
+    # Predictions are read once; what follows has at most a row for each pair of labels.
+    pairs = predictions.groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    right, none = F.when(F.col("label") == F.col("predicted"), F.col("n")).otherwise(0), F.lit(0).cast("long")
+    names = ("support", "predicted", "correct")
+    row = lambda name, *sums: F.struct(F.col(name).alias("category"), *(x.alias(y) for x, y in zip(sums, names)))
+    sides = F.array(row("label", F.col("n"), none, right), row("predicted", none, F.col("n"), none))
+    totals = pairs.select(F.inline(sides)).groupBy("category").agg(*(F.sum(x).alias(x) for x in names))
+    return totals.select(
         "*",
         F.when(F.col("support") > 0, F.col("correct") / F.col("support")).alias("recall"),
         F.when(F.col("predicted") > 0, F.col("correct") / F.col("predicted")).alias("precision"),

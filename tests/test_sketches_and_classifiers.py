@@ -140,6 +140,12 @@ def test_quality_counts(spark):
     assert got["c"] == (1, 0, 0, 0.0, None)
 
 
+def test_quality_reads_predictions_once(spark):
+    path = materialize(spark.createDataFrame([(1, "a", "b")], "review_id long, label string, predicted string"), "predictions")
+    plan = classification_quality(path)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+
+
 def test_logistic_classifier_beats_majority(corpus_and_stop):
     corpus, stop = corpus_and_stop
     top = top_terms(chi_square_scores(contingency_table(corpus, stop)))
