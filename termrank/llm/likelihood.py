@@ -37,6 +37,16 @@ SHAPES = {"words": (CLASSES + 1, WIDTH), "mix": (2 * SIDE * WIDTH, HIDDEN), "ben
 SIZE = sum(int(np.prod(s)) for s in SHAPES.values())
 
 
+#: Scores below this have exponentials whose sum is a 32-bit number.
+LARGEST = 80
+
+
+def grow(scores: np.ndarray) -> np.ndarray:
+    """Replaces scores by their exponentials and returns the sum of each row."""
+    np.exp(scores, out=scores)
+    return scores @ np.ones((scores.shape[1], 1), np.float32)
+
+
 class Network:
     """The network over one flat array of parameters; word class 0 marks the edge of a text."""
 
@@ -55,28 +65,30 @@ class Network:
 
     def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs, hidden values and log-probabilities for rows of surrounding word classes."""
-        seen, hidden, scores, _, sums = self._scored(around)
-        scores -= np.log(sums)
-        return seen, hidden, scores
+        seen, hidden, scores = self._scored(around)
+        return seen, hidden, scores - np.log(grow(scores.copy()))
 
-    def _scored(self, around: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Inputs, hidden values, scores, and their exponentials with the sum of each row."""
+    def _scored(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Inputs, hidden values and scores small enough for their exponentials."""
         seen = self.words.take(around.ravel(), axis=0).reshape(len(around), -1)
         hidden = np.tanh(seen @ self.mix + self.bend)
         scores = hidden @ self.out
         scores += self.base
-        scores -= scores.max(axis=1, keepdims=True)
-        grown = np.exp(scores)
-        return seen, hidden, scores, grown, grown @ np.ones((grown.shape[1], 1), np.float32)
+        # Hidden values lie between -1 and 1, so the parameters alone tell how large a score can be.
+        if not (np.abs(self.out).sum(axis=0) + np.abs(self.base)).max() < LARGEST:
+            scores -= scores.max(axis=1, keepdims=True)
+        return seen, hidden, scores
 
     def chances(self, around: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Log-probability of each given word class between its surrounding ones."""
-        _, _, scores, _, sums = self._scored(around)
-        return scores[np.arange(len(word)), word] - np.log(sums[:, 0])
+        _, _, scores = self._scored(around)
+        own = scores[np.arange(len(word)), word]
+        return own - np.log(grow(scores)[:, 0])
 
     def slope(self, around: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Gradient of the mean loss, flat."""
-        seen, hidden, _, wrong, sums = self._scored(around)
+        seen, hidden, wrong = self._scored(around)
+        sums = grow(wrong)
         grown = Network(np.zeros(SIZE, np.float32))
         wrong /= sums * np.float32(len(word))
         wrong[np.arange(len(word)), word] -= np.float32(1 / len(word))
@@ -92,20 +104,21 @@ class Network:
         return grown.flat
 
 
-def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct words, the place among them of every word of all texts, and where each text begins, plus the end."""
     words = pc.ascii_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
     words = pa.ListArray.from_arrays(words.offsets, words.values)
     coded = words.flatten().dictionary_encode()
-    distinct, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    distinct, places = coded.dictionary, coded.indices.to_numpy()
     edges = words.offsets.to_numpy() - words.offsets[0].as_py()
-    real = np.array([w != "" for w in distinct], bool)[places]  # leading and trailing white space leaves empty words
+    real = pc.not_equal(distinct, "").to_numpy(zero_copy_only=False)[places]  # leading and trailing white space leaves empty words
     return distinct, places[real], np.append(0, np.cumsum(real))[edges]
 
 
-def classes_of(distinct: list[str]) -> np.ndarray:
+def classes_of(distinct: pa.Array) -> np.ndarray:
     """The class (from 1) of each word."""
-    return np.array([crc32(w.encode()) % CLASSES + 1 for w in distinct], np.int64)
+    words = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(crc32, words), np.int64, len(words)) % CLASSES + 1
 
 
 def word_classes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +133,7 @@ def vocabulary(docs: DataFrame) -> DataFrame:
         for part in (p for b in batches for p in bounded_slices(b.column(0))):
             distinct, places, _ = split_words(part)
             counts = np.bincount(places, minlength=len(distinct))
-            yield pa.record_batch({"word": pa.array(distinct, pa.string()), "n": pa.array(counts, pa.int64())})
+            yield pa.record_batch({"word": distinct, "n": pa.array(counts, pa.int64())})
 
     counted = docs.select("text").mapInArrow(count, "word string, n long").where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
     counted = materialize(counted, "word_counts").withColumn("class", F.crc32(F.col("word").cast("binary")) % CLASSES)
@@ -133,13 +146,12 @@ def vocabulary(docs: DataFrame) -> DataFrame:
 
 def surroundings(classes: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """For every word the classes of its neighbours on both sides, 0 beyond its text."""
-    text = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
-    at, out = np.arange(len(classes)), np.zeros((len(classes), 2 * SIDE), np.int64)
+    # Every text is followed by SIDE zeros, and the first one has them before it too.
+    at = np.arange(len(classes)) + np.repeat(np.arange(1, len(edges)) * SIDE, np.diff(edges))
+    spaced, out = np.zeros(len(classes) + len(edges) * SIDE, np.int64), np.empty((len(classes), 2 * SIDE), np.int64)
+    spaced[at] = classes
     for k, step in enumerate([*range(-SIDE, 0), *range(1, SIDE + 1)]):
-        other = at + step
-        inside = (other >= 0) & (other < len(classes))
-        inside[inside] = text[other[inside]] == text[at[inside]]
-        out[inside, k] = classes[other[inside]]
+        out[:, k] = spaced[at + step]
     return out
 
 
@@ -192,14 +204,14 @@ def log_likelihood(text: Column, network: Network, shares: dict[str, float] | No
         own, out = Network(flat), []
         for part in bounded_slices(texts):
             distinct, places, edges = split_words(part)
-            classes, share = classes_of(distinct)[places], np.array([shares.get(w, np.nan) for w in distinct], float)[places]
+            classes, share = classes_of(distinct)[places], np.array([shares.get(w, np.nan) for w in distinct.to_numpy(zero_copy_only=False)], float)[places]
             around, logs = surroundings(classes, edges), np.zeros(len(classes) + 1)
             for i in range(0, len(classes), BATCH):
                 some = classes[i : i + BATCH]
                 logs[i + 1 : i + 1 + len(some)] = own.chances(around[i : i + BATCH], some)
             missing = np.isnan(share)
             logs[1:] += np.where(missing, 0, share)
-            rest = pa.array(distinct, pa.string()).take(pa.array(places[missing]))
+            rest = distinct.take(pa.array(places[missing]))
             ends = pa.array(np.append(0, np.cumsum(missing))[edges], pa.int32())
             sums = pa.array(np.diff(np.cumsum(logs)[edges]), pa.float64())
             columns = [pa.array(np.diff(edges), pa.int64()), sums, pa.ListArray.from_arrays(ends, rest)]

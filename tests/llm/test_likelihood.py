@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from termrank.llm import likelihood
-from termrank.llm.likelihood import SIZE, Network, log_likelihood, masked_in, score_documents, surroundings, train, word_classes
+from termrank.llm.likelihood import SIZE, Network, log_likelihood, masked_in, score_documents, split_words, surroundings, train, word_classes
 
 
 def test_slope_is_the_gradient():
@@ -22,6 +22,21 @@ def test_slope_is_the_gradient():
         assert abs((loss(net.flat + step) - loss(net.flat - step)) / 2e-2 - slope[i]) < 1e-3
 
 
+def test_large_scores_keep_their_chances():
+    rng, net = np.random.default_rng(0), Network.fresh()
+    around, word = rng.integers(0, 200, (50, 4)), rng.integers(1, 200, 50)
+    before = net.chances(around, word)
+    net.base += 500  # the same for every class, so no chance changes
+    assert np.allclose(net.chances(around, word), before, atol=1e-3)
+    assert np.allclose(np.exp(net.forward(around)[2]).sum(axis=1), 1, atol=1e-3)
+
+
+def test_distinct_words_stay_in_arrow():
+    distinct, places, edges = split_words(pa.array(["B a b", None, " \u00c9 "]))
+    assert isinstance(distinct, pa.Array) and distinct.take(pa.array(places)).to_pylist() == ["b", "a", "b", "\u00e9"]
+    assert edges.tolist() == [0, 3, 3, 4]
+
+
 def test_neighbours_end_with_their_text():
     classes, edges = word_classes(pa.array([" a b\nc ", None, "", "d"]))
     assert edges.tolist() == [0, 3, 3, 3, 4]
