@@ -266,7 +266,6 @@ def logistic_category_classifier(
     predictions = model.transform(test).select(
         "review_id", F.col("category").alias("label"), label_of.alias("predicted")
     )
-    accuracy = predictions.select(
-        F.count(F.when(F.col("label") == F.col("predicted"), 1)) / F.count(F.lit(1))
-    ).scalar()
-    return classification_quality(predictions).withColumn("accuracy", accuracy)
+    # Written, as the overall accuracy would otherwise predict all held-out records again.
+    quality = materialize(classification_quality(predictions), "classifier_quality")
+    return quality.withColumn("accuracy", quality.select(F.try_divide(F.sum("correct"), F.sum("support"))).scalar())

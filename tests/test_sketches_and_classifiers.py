@@ -153,3 +153,4 @@ def test_logistic_classifier_beats_majority(corpus_and_stop):
     accuracy = quality[0]["accuracy"]
     majority = max(r.support for r in quality) / sum(r.support for r in quality)
     assert accuracy > majority
+    assert accuracy == pytest.approx(sum(r.correct for r in quality) / sum(r.support for r in quality))
