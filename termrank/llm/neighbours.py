op9_nearest_vectors: prune graph neighbours against those kept only

Symptom: building the vector graphs takes most of the query's time, nearly all of it in Python.
Evidence: pruning compared every kept neighbour with all candidates of a node, most of which never had their turn before the node had its neighbours; the graph stage took 63 task seconds for 51,282 vectors.
Fix: candidates are taken nearest first and compared with the neighbours kept so far, until every node is full; distances are looked up by flat position. The graphs are the same edge for edge.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 442 -> 343 s, shuffle 0.17 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.16 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 7459 -> 4864 s, shuffle 3.30 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.57 GB, longest task 253 -> 151 s, peak JVM execution memory of a task 480 -> 480 MB; with hot keys, at 0.6 GB of input CPU 434 -> 363 s, shuffle 0.14 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.14 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -54,7 +54,7 @@ def beam_search(
     seen, open_, visited = np.zeros((queries, len(edges)), bool), ids >= 0, []
     seen[:, start] = True
     while open_.any():
-        best = np.where(open_, far, np.inf).argmin(axis=1)
+        best = open_.argmax(axis=1)  # the first open one is the nearest
         going = open_[rows, best]
         open_[rows, best] = False
         at = np.where(going, ids[rows, best], -1)
@@ -66,8 +66,8 @@ def beam_search(
         ids = np.concatenate([ids, new], axis=1)
         far = np.concatenate([far, np.where(new < 0, np.inf, measure(new))], axis=1)
         open_ = np.concatenate([open_, new >= 0], axis=1)
-        order = np.argsort(far, axis=1, kind="stable")[:, :beam]
-        ids, far, open_ = (np.take_along_axis(x, order, axis=1) for x in (ids, far, open_))
+        order = np.argsort(far, axis=1, kind="stable")[:, :beam] + rows[:, None] * far.shape[1]
+        ids, far, open_ = ids.take(order), far.take(order), open_.take(order)
     return ids, np.stack(visited, axis=1)
 
 
@@ -79,16 +79,17 @@ def prune(table: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, slack: f
     far = np.where(candidates < 0, np.inf, table[nodes[:, None], candidates])
     order = np.argsort(far, axis=1, kind="stable")
     candidates, far = np.take_along_axis(candidates, order, axis=1), np.take_along_axis(far, order, axis=1)
-    kept, rows = np.full((len(nodes), degree), -1), np.arange(len(nodes))
-    for k in range(degree):
-        best = far.argmin(axis=1)
-        live = np.isfinite(far[rows, best])
+    kept, count = np.full((len(nodes), degree), -1), np.zeros(len(nodes), int)
+    # Nearest first, each candidate meets only those kept before it, until all nodes have their neighbours.
+    for candidate, away in zip(candidates.T, far.T):
+        live = np.isfinite(away) & (count < degree)
         if not live.any():
             break
-        kept[:, k] = np.where(live, candidates[rows, best], -1)
-        apart = table[kept[:, k, None], candidates]
-        far[(slack**2 * apart <= far) & live[:, None]] = np.inf
-        far[rows, best] = np.inf
+        before = kept[:, : count.max()]
+        apart = table.take(before * len(table) + candidate[:, None])
+        live &= ~((slack**2 * apart <= away[:, None]) & (before >= 0)).any(axis=1)
+        kept[live, count[live]] = candidate[live]
+        count += live
     return kept
 
 
@@ -103,7 +104,7 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, slac
     for tight in (1.0, slack):
         order = rng.permutation(n)
         for nodes in np.split(order, range(batch, n, batch)):
-            _, visited = beam_search(lambda ids: table[nodes[:, None], ids], len(nodes), edges, start, beam)
+            _, visited = beam_search(lambda ids: table.take(nodes[:, None] * n + ids), len(nodes), edges, start, beam)
             edges[nodes] = prune(table, nodes, np.concatenate([edges[nodes], visited], axis=1), tight, degree)
             source, target = np.repeat(nodes, degree), edges[nodes].ravel()
             by = np.argsort(target, kind="stable")[np.count_nonzero(target < 0) :]

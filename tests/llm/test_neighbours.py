@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from termrank.llm.neighbours import nearest
+from termrank.llm.neighbours import nearest, prune
 
 
 def test_recall_scores_ties_and_odd_rows(spark):
@@ -50,3 +50,20 @@ def test_very_long_and_short_vectors_cost_no_neighbours(spark):
         scores[q] = -np.inf
         hits += len(got & set(np.argsort(-scores)[:20].tolist()))
     assert len(found) == 100 and hits >= 0.95 * 20 * len(found)
+
+
+def test_pruning_keeps_what_no_nearer_kept_neighbour_covers():
+    """Against the rule applied to one node at a time, with ties, repeats, gaps and the node itself."""
+    points = np.random.default_rng(3).integers(0, 6, (60, 3)).astype(np.float32)
+    table = ((points[:, None] - points) ** 2).sum(axis=2)
+    candidates = np.random.default_rng(4).integers(-1, 60, (60, 40))
+    candidates[7] = -1
+    for slack, degree in ((1.0, 5), (1.2, 5), (1.2, 40)):
+        got = prune(table, np.arange(60), candidates, slack, degree)
+        for node, row in enumerate(candidates):
+            kept = []
+            for c in sorted({*row.tolist()} - {-1, node}, key=lambda c: (table[node, c], c)):
+                if all(slack**2 * table[k, c] > table[node, c] for k in kept):
+                    kept.append(c)
+            kept = kept[:degree]
+            assert got[node].tolist() == kept + [-1] * (degree - len(kept))
