op9_nearest_vectors: build search results per block of queries

Symptom: searching the vector graphs costs more in assembling results than its walks explain.
Evidence: in a profile of one shard, a data frame for each query and shard took about 40 % of the search; the search stage took 30 task seconds for 36,000 searches.
Fix: the results of 256 queries become one data frame, and scores are read as plain numbers; results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 442 -> 343 s, shuffle 0.17 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.16 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 7459 -> 4864 s, shuffle 3.30 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.57 GB, longest task 253 -> 151 s, peak JVM execution memory of a task 480 -> 480 MB; with hot keys, at 0.6 GB of input CPU 434 -> 363 s, shuffle 0.14 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.14 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -181,7 +181,7 @@ def nearest(embeddings: DataFrame, queries: DataFrame, most: int = 20, beam: int
         out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if len(nodes) and len(asked):
             nodes = nodes.sort_values("node")
-            vectors, ids = np.stack(nodes["embedding"]), nodes["ids"].tolist()
+            vectors, ids = np.stack(nodes["embedding"]), [i.tolist() for i in nodes["ids"]]
             points, edges = unit_points(vectors, nodes["lift"]), np.stack(nodes["edges"])
             for i in range(0, len(asked), 256):
                 some = asked[i : i + 256]
@@ -189,10 +189,11 @@ def nearest(embeddings: DataFrame, queries: DataFrame, most: int = 20, beam: int
                 flat = unit_points(wanted, np.zeros(len(wanted)))  # a query's length doesn't change the order
                 found, _ = beam_search(from_queries(points, flat), len(flat), edges, int(nodes["start"].iloc[0]), max(beam, most + 1))
                 scores = np.einsum("qmd,qd->qm", vectors[found].astype(np.float64), wanted.astype(np.float64))
-                for query, near, score in zip(some["vec_id"], found, scores):
+                best = []
+                for query, near, score in zip(some["vec_id"], found.tolist(), scores.tolist()):
                     pairs = [(-s, v) for k, s in zip(near, score) if k >= 0 for v in ids[k] if v != query]
-                    top = sorted(pairs)[:most]
-                    out.append(pd.DataFrame({"query_id": query, "vec_id": [v for _, v in top], "score": [-s for s, _ in top]}))
+                    best += [(query, v, -s) for s, v in sorted(pairs)[:most]]
+                out.append(pd.DataFrame(best, columns=["query_id", "vec_id", "score"]))
         return pd.concat(out)
 
     found = copies.groupBy("shard", "block").cogroup(sent.groupBy("shard", "block")).applyInPandas(

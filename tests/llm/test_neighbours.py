@@ -31,6 +31,8 @@ def test_few_vectors_return_all_others_and_none_nothing(spark):
     got = nearest(df, df.where("vec_id = 0")).collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 0.5), (0, 2, 2, 0.5)]
     assert nearest(df.limit(0), df).collect() == []
+    alone = df.where("vec_id = 0")
+    assert nearest(alone.union(alone), alone).collect() == []
 
 
 def test_very_long_and_short_vectors_cost_no_neighbours(spark):
