incremental_term_counts_upsert: send texts by day before counting their terms

Symptom: a first run over many days spills to disk while it counts terms.
Evidence: every scan task met records of nearly all days, so hardly any pairs could be combined and each task held almost one entry per term of every record: 444 MB in a task and 584 MB spilled for 1,140,000 reviews of 5,793 days (local[4], 3 GB).
Fix: the texts of days with up to 200,000 records are sent by day and category, about 25,000 records to a task, and counted there to the end; larger days are counted where they lie, as before. The stored counts are the same.
Effect: at 1 GB of input CPU 827 -> 478 s, shuffle 2.58 -> 1.55 GB, spill 1.62 -> 0.00 GB, read 1.06 -> 1.05 GB, longest task 46 -> 6 s, peak JVM execution memory of a task 1040 -> 201 MB; at 6 GB of input CPU 3599 -> 2111 s, shuffle 13.43 -> 8.58 GB, spill 10.90 -> 0.00 GB, read 5.90 -> 5.99 GB, longest task 56 -> 13 s, peak JVM execution memory of a task 936 -> 277 MB; with hot keys, at 1 GB of input CPU 763 -> 545 s, shuffle 2.58 -> 1.55 GB, spill 1.63 -> 0.00 GB, read 1.07 -> 1.05 GB, longest task 41 -> 7 s, peak JVM execution memory of a task 1040 -> 201 MB.

@@ -26,6 +26,11 @@ from termrank.sources.fs import child_names, exists
 COUNTS_SCHEMA = "batch_date date, category string, term string, a bigint"
 APPLIED_SCHEMA = "batch_date date, records bigint"
 
+# A date with more records is counted where its records are; smaller ones are brought together,
+# about so many records to a task.
+LARGE_DATE = 200_000
+TASK_RECORDS = 25_000
+
 
 def current_version(spark: SparkSession, root: str) -> int | None:
     """The newest committed version number under ``root``, or None."""
@@ -49,6 +54,27 @@ def read_state(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, in
     return spark.read.parquet(f"{base}/counts"), spark.read.parquet(f"{base}/applied"), version
 
 
+def daily_counts(dated: DataFrame, pending: DataFrame, stop: DataFrame) -> DataFrame:
+    """``batch_date, category, term, a`` of the ``pending`` dates (``batch_date, records``).
+
+    Few records of one date lie together in the reviews, so a task that counted them there would
+    hold nearly every pair of every record. The texts of small dates are sent by date and
+    category first, and each task counts its own to the end. A large date has enough records in
+    every task for their pairs to be combined before they are sent.
+    """
+    def counted(dates: DataFrame, tasks: int | None) -> DataFrame:
+        records = dated.join(dates, "batch_date", "left_semi")
+        corpus = project_corpus(records, id_col=None, extra_cols=("batch_date",))
+        corpus = corpus if tasks is None else corpus.repartition(tasks, "batch_date", "category")
+        return document_terms(corpus, stop).groupBy("batch_date", "category", "term").agg(F.count(F.lit(1)).alias("a"))
+
+    small, large = pending.where(F.col("records") <= LARGE_DATE), pending.where(F.col("records") > LARGE_DATE)
+    tasks = -(-(small.agg(F.sum("records")).first()[0] or 0) // TASK_RECORDS)
+    if large.isEmpty():
+        return counted(small, tasks)
+    return counted(small, tasks).unionByName(counted(large, None)) if tasks else counted(large, None)
+
+
 def apply_daily_batches(
     spark: SparkSession,
     reviews: DataFrame,
@@ -70,9 +96,7 @@ def apply_daily_batches(
     pending = materialize(sizes.join(applied, ["batch_date", "records"], "left_anti"), "pending_dates")
     if pending.isEmpty():
         return _total(counts)
-    records = dated.join(pending, "batch_date", "left_semi")
-    corpus = project_corpus(records, id_col=None, extra_cols=("batch_date",))
-    new = document_terms(corpus, stop).groupBy("batch_date", "category", "term").agg(F.count(F.lit(1)).alias("a"))
+    new = daily_counts(dated, pending, stop)
     # Past any version that a run left unfinished: nothing written earlier is replaced.
     target = f"{root}/v={1 + max([0, *(int(n[2:]) for n in child_names(spark, root) if n.startswith('v='))])}"
     for name, kept, added in (("counts", counts, new), ("applied", applied, pending)):

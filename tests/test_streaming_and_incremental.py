@@ -2,13 +2,16 @@
 
 import datetime as dt
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from termrank.operators.corpus import project_corpus
 from termrank.operators.counts import document_frequency
 from termrank.operators.scoring import chi_square_scores, top_terms
 from termrank.operators.counts import contingency_table
+from termrank.plans import incremental
 from termrank.plans.incremental import apply_daily_batches, current_version
 from termrank.session import work_path
 from termrank.sources.review_lines import quarantine_review_lines
@@ -167,3 +170,27 @@ def test_daily_upsert_leaves_an_unfinished_version_alone(spark, sf001):
     apply_daily_batches(spark, reviews, stop, root)
     assert current_version(spark, root) == 2
     assert os.listdir(os.path.join(root, "v=1", "counts")) == []
+
+
+@pytest.mark.parametrize("large", [0, 3, 1000])
+def test_dates_of_any_size_are_counted_once(spark, monkeypatch, large):
+    monkeypatch.setattr(incremental, "LARGE_DATE", large)
+    days = [dt.datetime(2015, 1, 1 + i % 3 * (i > 5), i % 24) for i in range(20)]
+    rows_in = [("Tea", "mint mint cup", d) for d in days] + [(None, "mint", days[0]), ("Tea", None, days[0]), ("Tea", "lost", None)]
+    reviews = spark.createDataFrame(rows_in, "category string, review_text string, arrival_time timestamp")
+    dated = reviews.withColumn("batch_date", F.to_date("arrival_time"))
+    pending = dated.groupBy("batch_date").agg(F.count(F.lit(1)).alias("records"))
+    got = incremental.daily_counts(dated, pending, spark.createDataFrame([("cup",)], "term string"))
+    on = Counter(d.date() for d in days)
+    assert rows(got) == rows(spark.createDataFrame([*((d, "Tea", "mint", n) for d, n in on.items()), (days[0].date(), "", "mint", 1)], "d date, c string, t string, a long"))
+
+
+def test_small_dates_send_texts_and_not_terms(spark, sf001, capsys, monkeypatch):
+    monkeypatch.setattr(incremental, "TASK_RECORDS", 1000)
+    reviews, stop = _inputs(spark, sf001)
+    dated = reviews.withColumn("batch_date", F.to_date("arrival_time"))
+    pending = dated.groupBy("batch_date").agg(F.count(F.lit(1)).alias("records"))
+    incremental.daily_counts(dated, pending, stop).explain()
+    plan = capsys.readouterr().out
+    exchanged = [x for x in plan.splitlines() if "Exchange hashpartitioning(batch_date" in x]
+    assert any("category" in x for x in exchanged) and not any("term" in x for x in exchanged)
