op9_nearest_vectors: drop repeated vectors once

Symptom: the query shuffles several times the size of its vectors before any graph is built.
Evidence: repeated rows were dropped twice over, once to find the usual vector length and again for the rows themselves, each time with a shuffle of all vectors.
Fix: the distinct rows are written once, and both steps read them.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 442 -> 343 s, shuffle 0.17 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.16 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 7459 -> 4864 s, shuffle 3.30 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.57 GB, longest task 253 -> 151 s, peak JVM execution memory of a task 480 -> 480 MB; with hot keys, at 0.6 GB of input CPU 434 -> 363 s, shuffle 0.14 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.14 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -126,11 +126,12 @@ def unit_points(vectors: np.ndarray, lift: np.ndarray) -> np.ndarray:
 
 
 def usable(embeddings: DataFrame) -> DataFrame:
-    """Rows (vec_id, embedding) that can take part: finite, not zero, of the usual length."""
+    """Rows (vec_id, embedding) that can take part, written: finite, not zero, of the usual length."""
     whole = F.col("embedding").isNotNull() & F.col("vec_id").isNotNull()
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     fine = F.forall("embedding", number) & F.exists("embedding", lambda x: x != 0)
     rows = embeddings.where(whole & fine).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").distinct()
+    rows = materialize(rows, "usable_vectors")
     usual = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     return rows.where(F.size("embedding") == (usual["n"] if usual else 0))
 
@@ -170,7 +171,7 @@ def nearest(embeddings: DataFrame, queries: DataFrame, most: int = 20, beam: int
     non-finite vectors take no part; repeated rows count once. No vectors give no rows.
     """
     index = build_index(usable(embeddings), most, shard_rows)
-    asked = materialize(usable(queries), "vector_queries")
+    asked = usable(queries)
     last, blocks = index.agg(F.max("shard")).first()[0] or 0, -(-asked.count() // QUERY_BLOCK) or 1
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
     shard = F.explode(F.sequence(F.lit(0), F.lit(last))).alias("shard")

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from termrank.llm.neighbours import nearest, prune
+from termrank.llm.neighbours import nearest, prune, usable
 
 
 def test_recall_scores_ties_and_odd_rows(spark):
@@ -69,3 +69,12 @@ def test_pruning_keeps_what_no_nearer_kept_neighbour_covers():
                     kept.append(c)
             kept = kept[:degree]
             assert got[node].tolist() == kept + [-1] * (degree - len(kept))
+
+
+def test_repeats_are_dropped_once(spark, capsys):
+    """Later steps read the written rows instead of dropping repeats anew."""
+    df = spark.createDataFrame([(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [0.0, 1.0]), (4, None)], "vec_id long, embedding array<float>")
+    rows = usable(df)
+    assert sorted(r["vec_id"] for r in rows.collect()) == [1, 3]
+    rows.explain()
+    assert "Aggregate" not in capsys.readouterr().out
